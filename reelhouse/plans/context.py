@@ -112,15 +112,17 @@ class Warehouse:
         return G.unkeyed(self.silver_catalog, G.CONTENT_COLUMNS, "content_key")
 
     # facts ----------------------------------------------------------------------------------
-    def fact_viewing_sessions(self, keyed: bool = True) -> DataFrame:
+    def fact_viewing_sessions(self, keyed: bool = True, carry: list[str] | None = None) -> DataFrame:
         cust = self.dim_customer if keyed else self.customer_rows
         cont = self.dim_content if keyed else self.content_rows
-        return G.fact_viewing_sessions(self.silver_logs, self.silver_history, cust, cont, self.silver_catalog, keyed)
+        return G.fact_viewing_sessions(self.silver_logs, self.silver_history, cust, cont, self.silver_catalog,
+                                       keyed, carry)
 
-    def fact_sessions_one(self, keyed: bool = True) -> DataFrame:
+    def fact_sessions_one(self, keyed: bool = True, carry: list[str] | None = None) -> DataFrame:
         cust = self.dim_customer if keyed else self.customer_rows
         cont = self.dim_content if keyed else self.content_rows
-        return G.fact_viewing_sessions_one_per_session(self.silver_logs, self.silver_history, cust, cont, keyed)
+        return G.fact_viewing_sessions_one_per_session(self.silver_logs, self.silver_history, cust, cont, keyed,
+                                                       carry)
 
     def fact_subscriptions(self, keyed: bool = True) -> DataFrame:
         cust = self.dim_customer if keyed else self.customer_rows

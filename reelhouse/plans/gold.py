@@ -126,15 +126,18 @@ def _session_measures() -> list:
     ]
 
 
-def _finish_sessions(df: DataFrame, keyed: bool) -> DataFrame:
+def _finish_sessions(df: DataFrame, keyed: bool, carry: list[str] | None = None) -> DataFrame:
+    """Fact columns in order; ``carry`` keeps extra columns (such as content attributes)."""
+    carry = list(carry or [])
     out = df.select(
         "customer_key", "customer_id", "content_key", device_key().alias("device_key"),
         M.plan_key(F.col("new_plan")).cast("int").alias("plan_key"), "session_id", "rating", "had_pause",
-        "session_start", *_session_measures(),
+        "session_start", *_session_measures(), *carry,
     )
-    cols = [c for c in FACT_SESSION_COLUMNS if c != "viewing_session_key"]
+    cols = [c for c in FACT_SESSION_COLUMNS if c != "viewing_session_key"] + carry
     if keyed:
-        return with_surrogate_key(out.select(*cols), ["session_id"], "viewing_session_key").select(*FACT_SESSION_COLUMNS)
+        keyed_df = with_surrogate_key(out.select(*cols), ["session_id"], "viewing_session_key")
+        return keyed_df.select(*FACT_SESSION_COLUMNS, *carry)
     return out.select(F.lit(None).cast("bigint").alias("viewing_session_key"), *cols)
 
 
@@ -146,7 +149,8 @@ def with_plan_in_force(sessions: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def fact_viewing_sessions(logs: DataFrame, history: DataFrame, customer_dim: DataFrame,
-                          content_dim: DataFrame, catalog: DataFrame, keyed: bool = True) -> DataFrame:
+                          content_dim: DataFrame, catalog: DataFrame, keyed: bool = True,
+                          carry: list[str] | None = None) -> DataFrame:
     """Valid sessions with dimension keys, the plan in force and the watch measures.
 
     Multiplicities follow the assembly: plays x valid stops x max(1, ratings), times the rows of
@@ -160,7 +164,7 @@ def fact_viewing_sessions(logs: DataFrame, history: DataFrame, customer_dim: Dat
     lengths = catalog.select("content_id", "avg_episode_duration_min")
     contents = content_dim.select("content_id", "content_key").join(lengths, "content_id", "inner")
     full = with_plan.join(contents, "content_id", "inner")
-    return _finish_sessions(full, keyed)
+    return _finish_sessions(full, keyed, carry)
 
 
 def first_rows(dim: DataFrame, id_col: str, key_col: str, columns: list[str], hash_columns: list[str]) -> DataFrame:
@@ -179,15 +183,24 @@ def first_rows(dim: DataFrame, id_col: str, key_col: str, columns: list[str], ha
 
 
 def fact_viewing_sessions_one_per_session(logs: DataFrame, history: DataFrame, customer_dim: DataFrame,
-                                          content_dim: DataFrame, keyed: bool = True) -> DataFrame:
-    """Exactly one row per valid session; repeated customer or content ids do not multiply."""
+                                          content_dim: DataFrame, keyed: bool = True,
+                                          carry: list[str] | None = None) -> DataFrame:
+    """Exactly one row per valid session; repeated customer or content ids do not multiply.
+
+    ``carry`` names extra columns to keep: ``content_id``, any dim_content attribute or any
+    dim_customer attribute, taken from the same first rows that give the keys.
+    """
+    carry = list(carry or [])
+    cust_extra = [c for c in carry if c in CUSTOMER_COLUMNS and c != "customer_id"]
+    cont_extra = [c for c in carry if c in CONTENT_COLUMNS and c not in ("content_id", "avg_episode_duration_min")]
     sessions = SX.assemble_one_per_session(logs)
-    customers = first_rows(customer_dim, "customer_id", "customer_key", [], CUSTOMER_COLUMNS)
-    contents = first_rows(content_dim, "content_id", "content_key", ["avg_episode_duration_min"], CONTENT_COLUMNS)
+    customers = first_rows(customer_dim, "customer_id", "customer_key", cust_extra, CUSTOMER_COLUMNS)
+    contents = first_rows(content_dim, "content_id", "content_key", ["avg_episode_duration_min"] + cont_extra,
+                          CONTENT_COLUMNS)
     with_customer = sessions.join(customers, "customer_id", "inner")
     with_plan = with_plan_in_force(with_customer, history)
     full = with_plan.join(contents, "content_id", "inner")
-    return _finish_sessions(full, keyed)
+    return _finish_sessions(full, keyed, carry)
 
 
 def subscription_flags() -> list:
