@@ -190,10 +190,15 @@ def fact_viewing_sessions_one_per_session(logs: DataFrame, history: DataFrame, c
     ``carry`` names extra columns to keep: ``content_id``, any dim_content attribute or any
     dim_customer attribute, taken from the same first rows that give the keys.
     """
+    return sessions_to_fact(SX.assemble_one_per_session(logs), history, customer_dim, content_dim, keyed, carry)
+
+
+def sessions_to_fact(sessions: DataFrame, history: DataFrame, customer_dim: DataFrame, content_dim: DataFrame,
+                     keyed: bool = True, carry: list[str] | None = None) -> DataFrame:
+    """One-row-per-session fact rows from assembled sessions (see ``assemble_one_per_session``)."""
     carry = list(carry or [])
     cust_extra = [c for c in carry if c in CUSTOMER_COLUMNS and c != "customer_id"]
     cont_extra = [c for c in carry if c in CONTENT_COLUMNS and c not in ("content_id", "avg_episode_duration_min")]
-    sessions = SX.assemble_one_per_session(logs)
     customers = first_rows(customer_dim, "customer_id", "customer_key", cust_extra, CUSTOMER_COLUMNS)
     contents = first_rows(content_dim, "content_id", "content_key", ["avg_episode_duration_min"] + cont_extra,
                           CONTENT_COLUMNS)

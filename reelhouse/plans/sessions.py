@@ -82,33 +82,50 @@ def assemble_sessions(logs: DataFrame, min_seconds: int = MIN_STOP_SECONDS) -> D
     return attach_pause_flag(rated, paused_sessions(events))
 
 
-def assemble_one_per_session(logs: DataFrame, min_seconds: int = MIN_STOP_SECONDS) -> DataFrame:
-    """Exactly one row per session having a PLAY and a valid STOP, in one aggregation.
+def session_partials(logs: DataFrame, min_seconds: int = MIN_STOP_SECONDS) -> DataFrame:
+    """Per-session partial state from any subset of the events, mergeable with ``merge_partials``.
 
-    The first PLAY by (event_timestamp, log_id) with NULL times last, the last valid STOP and
-    the last valid RATE by (event_timestamp, log_id). ``min_by``/``max_by`` aggregate partially
-    map-side, so a session with very many events is reduced before the shuffle.
+    ``play`` is the smallest PLAY by (NULL time last, event_timestamp, log_id) with its payload;
+    ``stop`` and ``rate`` are the greatest valid STOP and RATE by (event_timestamp, log_id).
+    Struct minima and maxima aggregate partially map-side and merge associatively, so batches
+    of a stream and tasks of a batch combine the same way.
     """
     ts, lid, et = F.col("event_timestamp"), F.col("log_id"), F.col("event_type")
-    is_play = et == "PLAY"
     is_stop = (et == "STOP") & F.col("duration_seconds").isNotNull() & (F.col("duration_seconds") >= min_seconds)
     is_rate = (et == "RATE") & F.col("rating_given").between(1, 5)
-    play_order = F.when(is_play, F.struct(ts.isNull().alias("n"), ts.alias("t"), lid.alias("l")))
-    last_order = F.struct(ts.alias("t"), lid.alias("l"))
-    play = F.struct("customer_id", "content_id", "device_code", ts.alias("session_start"))
-    sessions = (
+    play = F.when(et == "PLAY", F.struct(
+        ts.isNull().alias("no_time"), ts.alias("t"), lid.alias("l"), F.col("customer_id"), F.col("content_id"),
+        F.col("device_code")))
+    stop = F.when(is_stop, F.struct(ts.alias("t"), lid.alias("l"), F.col("duration_seconds").alias("v")))
+    rate = F.when(is_rate, F.struct(ts.alias("t"), lid.alias("l"), F.col("rating_given").alias("v")))
+    return (
         logs.filter(F.col("session_id").isNotNull() & et.isin("PLAY", "STOP", "RATE", "PAUSE"))
         .groupBy("session_id")
-        .agg(
-            F.min_by(play, play_order).alias("_play"),
-            F.max(is_play.cast("int")).alias("_has_play"),
-            F.max_by(F.col("duration_seconds"), F.when(is_stop, last_order)).alias("duration_seconds"),
-            F.max(is_stop.cast("int")).alias("_has_stop"),
-            F.max_by(F.col("rating_given"), F.when(is_rate, last_order)).alias("rating"),
-            F.max((et == "PAUSE").cast("int")).alias("had_pause"),
-        )
+        .agg(F.min(play).alias("play"), F.max(stop).alias("stop"), F.max(rate).alias("rate"),
+             F.max((et == "PAUSE").cast("int")).alias("had_pause"))
     )
-    return sessions.filter((F.col("_has_play") == 1) & (F.col("_has_stop") == 1)).select(
-        "session_id", "_play.customer_id", "_play.content_id", "_play.device_code", "_play.session_start",
-        "duration_seconds", "rating", "had_pause",
+
+
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Combine partial session states (for example one per stream batch) into one per session."""
+    return partials.groupBy("session_id").agg(
+        F.min("play").alias("play"), F.max("stop").alias("stop"), F.max("rate").alias("rate"),
+        F.max("had_pause").alias("had_pause"))
+
+
+def finish_sessions(states: DataFrame) -> DataFrame:
+    """Sessions with a PLAY and a valid STOP, one row each."""
+    return states.filter(F.col("play").isNotNull() & F.col("stop").isNotNull()).select(
+        "session_id", "play.customer_id", "play.content_id", "play.device_code",
+        F.col("play.t").alias("session_start"), F.col("stop.v").alias("duration_seconds"),
+        F.col("rate.v").alias("rating"), "had_pause",
     )
+
+
+def assemble_one_per_session(logs: DataFrame, min_seconds: int = MIN_STOP_SECONDS) -> DataFrame:
+    """Exactly one row per session having a PLAY and a valid STOP, in one aggregation.
+
+    The first PLAY by (event_timestamp, log_id) with NULL times last, the last valid STOP and
+    the last valid RATE by (event_timestamp, log_id).
+    """
+    return finish_sessions(session_partials(logs, min_seconds))
