@@ -18,24 +18,27 @@ def latest_per_key(df: DataFrame, key: str, order: list[str], payload: list[str]
                    as_of: dt.date | None = None, date_col: str | None = None) -> DataFrame:
     """The row with the greatest ``order`` tuple per ``key``, optionally up to ``as_of``.
 
-    One ``groupBy`` with ``max_by`` over a struct: partial aggregation runs map-side, so a hot
-    key never gathers all of its rows in one task. NULL payload values are kept as they are.
+    One ``groupBy`` taking the maximum of a struct led by the order columns: partial aggregation
+    runs map-side, so a hot key never gathers all of its rows in one task. NULL payload values
+    are kept as they are.
     """
     if as_of is not None:
         df = df.filter(F.col(date_col or order[0]) <= F.lit(as_of))
     df = df.filter(F.col(key).isNotNull())
-    rank = F.struct(*[F.col(c) for c in order])
-    winner = F.max_by(F.struct(*[F.col(c) for c in order + payload if c != key]), rank)
+    # The payload breaks remaining ties, so repeated ids with different content resolve the same
+    # way on every run.
+    cols = [c for c in order + payload if c != key]
+    winner = F.max(F.struct(*[F.col(c) for c in cols]))
     return df.groupBy(key).agg(winner.alias("_w")).select(key, "_w.*")
 
 
 def day_winners(history: DataFrame, key: str, date_col: str, tiebreak: str, payload: list[str]) -> DataFrame:
-    """One change per (key, date): the one with the greatest ``tiebreak``."""
+    """One change per (key, date): the greatest by (``tiebreak``, payload...)."""
     cols = [tiebreak] + [c for c in payload if c not in (key, date_col, tiebreak)]
     return (
         history.filter(F.col(key).isNotNull() & F.col(date_col).isNotNull())
         .groupBy(key, date_col)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(tiebreak)).alias("_w"))
+        .agg(F.max(F.struct(*[F.col(c) for c in cols])).alias("_w"))
         .select(key, date_col, "_w.*")
     )
 
