@@ -16,7 +16,7 @@ from reelhouse.functions.text import clean_text, col_of
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 DAY_FIRST_DATE = r"^\d{1,2}/\d{1,2}/\d{4}$"
 ISO_TIMESTAMP = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
-DAY_FIRST_TIMESTAMP = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(:(\d{2}))?$"
+DAY_FIRST_TIMESTAMP = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})(:\d{2})?$"
 DIGITS = r"^\d+$"
 SIGNED_INTEGER = r"^[+-]?\d+$"
 PLAIN_DECIMAL = r"^[+-]?\d+(\.\d+)?$"
@@ -43,33 +43,21 @@ def null_future_dates(d: Column, as_of: dt.date) -> Column:
     return F.when(d <= F.lit(as_of), d)
 
 
-def _part(s: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(s, pattern, idx).cast("int")
-
-
-def _wall_time(y: Column, mo: Column, d: Column, h: Column, mi: Column, sec: Column) -> Column:
-    valid_clock = (h < 24) & (mi < 60) & (sec < 60)
-    return F.when(valid_clock, F.try_make_timestamp_ntz(y, mo, d, h, mi, sec))
-
-
 def parse_event_timestamp(c: str | Column) -> Column:
     """Read ISO, day-first European or Unix-second text into a zone-free wall-clock time.
 
     ``yyyy-MM-dd HH:mm:ss`` and ``yyyy-MM-ddTHH:mm:ss`` read as given; ``d/M/yyyy H:mm`` and
-    ``d/M/yyyy H:mm:ss`` read day first; digits only are seconds since 1970-01-01 UTC.
+    ``d/M/yyyy H:mm:ss`` read day first; digits only are seconds since 1970-01-01 UTC. The text
+    must match one pattern exactly; European text is rewritten to ISO order with one regular
+    expression, and the zone-free cast rejects impossible dates and times.
     """
     s = clean_text(c)
-    iso = _wall_time(*(_part(s, ISO_TIMESTAMP, i) for i in (1, 2, 3, 4, 5, 6)))
-    eu_sec = F.when(F.regexp_extract(s, DAY_FIRST_TIMESTAMP, 7) != "", _part(s, DAY_FIRST_TIMESTAMP, 7)).otherwise(0)
-    eu = _wall_time(
-        _part(s, DAY_FIRST_TIMESTAMP, 3), _part(s, DAY_FIRST_TIMESTAMP, 2),
-        _part(s, DAY_FIRST_TIMESTAMP, 1), _part(s, DAY_FIRST_TIMESTAMP, 4),
-        _part(s, DAY_FIRST_TIMESTAMP, 5), eu_sec,
-    )
+    iso = F.regexp_replace(s, "T", " ").try_cast("timestamp_ntz")
+    eu = F.regexp_replace(s, DAY_FIRST_TIMESTAMP, "$3-$2-$1 $4:$5$6").try_cast("timestamp_ntz")
     seconds = F.when(F.char_length(s) <= 12, s.try_cast("bigint"))
     epoch = F.when(
         seconds <= F.lit(_MAX_EPOCH_SECONDS),
-        F.timestamp_add("SECOND", seconds, F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")),
+        F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")),
     )
     return (
         F.when(s.rlike(ISO_TIMESTAMP), iso)

@@ -2,8 +2,10 @@
 
 A ``Warehouse`` reads the four raw exports (or takes them as DataFrames), stamps every silver
 table with one load time and memoizes each derived frame, so a job that needs a dimension in
-several places builds it once. Keyed dimensions and facts are materialized by the key operator;
-``persist_silver`` additionally cuts the lineage of the silver tables with a reliable checkpoint.
+several places builds it once. With ``persist_silver`` (the default) each silver table is written
+once as Parquet under the shared work folder and read back: later branches share one cleansing
+pass and get column pruning and filter pushdown. Keyed dimensions and facts are materialized by
+the key operator.
 """
 
 from __future__ import annotations
@@ -17,18 +19,30 @@ from pyspark.sql import functions as F
 from reelhouse import schemas as S
 from reelhouse.plans import gold as G
 from reelhouse.plans import silver as SV
-from reelhouse.session import ensure_checkpoint_dir
+from reelhouse.session import scratch_path
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the cluster has cores.
+
+    Cleansing is CPU-bound; a file written as a single row group is read by one task. At scale
+    the scan already has many splits and this is a no-op.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_raw_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     """A raw export stored as Parquet, projected onto its fixed all-text layout."""
     df = spark.read.parquet(f"{source_dir.rstrip('/')}/{table}.parquet")
-    return df.select(*[F.col(c).cast("string").alias(c) for c in S.RAW_COLUMNS[table]])
+    return spread(df.select(*[F.col(c).cast("string").alias(c) for c in S.RAW_COLUMNS[table]]))
 
 
 class Warehouse:
     def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], at: dt.datetime | None = None,
-                 as_of: dt.date = SV.DEFAULT_AS_OF, persist_silver: bool = False):
+                 as_of: dt.date = SV.DEFAULT_AS_OF, persist_silver: bool = True):
         self.spark = spark
         self.raw = raw
         self.at = at or dt.datetime.now().replace(microsecond=0)
@@ -50,20 +64,21 @@ class Warehouse:
         })
         return wh
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
         if not self.persist_silver:
             return df
-        ensure_checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+        path = scratch_path(self.spark, f"silver-{name}")
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     # silver ---------------------------------------------------------------------------------
     @cached_property
     def silver_customers(self) -> DataFrame:
-        return self._keep(SV.silver_customers(self.raw[S.CUSTOMERS], self.at, self.as_of))
+        return self._keep(SV.silver_customers(self.raw[S.CUSTOMERS], self.at, self.as_of), S.CUSTOMERS)
 
     @cached_property
     def silver_catalog(self) -> DataFrame:
-        return self._keep(SV.silver_content_catalog(self.raw[S.CATALOG], self.at))
+        return self._keep(SV.silver_content_catalog(self.raw[S.CATALOG], self.at), S.CATALOG)
 
     @cached_property
     def history_split(self) -> tuple[DataFrame, DataFrame]:
@@ -71,7 +86,7 @@ class Warehouse:
 
     @cached_property
     def silver_history(self) -> DataFrame:
-        return self._keep(self.history_split[0])
+        return self._keep(self.history_split[0], S.HISTORY)
 
     @cached_property
     def logs_split(self) -> tuple[DataFrame, DataFrame]:
@@ -79,7 +94,7 @@ class Warehouse:
 
     @cached_property
     def silver_logs(self) -> DataFrame:
-        return self._keep(self.logs_split[0])
+        return self._keep(self.logs_split[0], S.LOGS)
 
     # dimensions -----------------------------------------------------------------------------
     @cached_property

@@ -31,7 +31,8 @@ TEST_ACCOUNT_PATTERN = r"(?i)^test($|[^\p{L}])"
 
 def load_stamp(at: dt.datetime | None = None) -> Column:
     """One load time for every row of a load: ``at``, or the driver's clock once."""
-    return F.lit(at or dt.datetime.now().replace(microsecond=0)).cast("timestamp_ntz")
+    when = at or dt.datetime.now()
+    return F.lit(when.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
 
 
 def email_local_part(email: str | Column) -> Column:
