@@ -14,7 +14,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOG_SCHEMA = (
@@ -76,7 +76,7 @@ class TableStore:
 
     def write(self, run_id: str, layer: str, table: str, df: DataFrame, id_column: str | None = None,
               partition_by: list[str] | None = None) -> LoadResult:
-        """Write a new version, count its rows during the write, and commit it in the log.
+        """Write a new version, count its committed rows, and commit it in the log.
 
         On failure the error is logged with status FAILED and re-raised; the current version
         stays as it was.
@@ -85,15 +85,14 @@ class TableStore:
         path = f"{self.root}/{layer}/{table}/v={version}"
         start = time.monotonic()
         try:
-            obs = Observation(f"{layer}_{table}_{version}".replace("-", "_"))
-            writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+            writer = df.write.mode("errorifexists")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
-            rows = int(obs.get["rows"])
-            repeated = None
-            if id_column:
-                repeated = repeated_id_count(self.spark.read.parquet(path), id_column)
+            written = self.spark.read.parquet(path)
+            # A count with no columns reads only the Parquet footers.
+            rows = written.count()
+            repeated = repeated_id_count(written, id_column) if id_column else None
             result = LoadResult(layer, table, path, rows, repeated, "OK", time.monotonic() - start)
         except Exception as exc:
             failed = LoadResult(layer, table, None, 0, None, "FAILED", time.monotonic() - start, str(exc)[:2000])
