@@ -231,3 +231,13 @@ APPROX_TOP_TITLES_SQL = """
 WITH c AS (SELECT upper(nullif(trim(content_id), '')) AS content_id FROM erp_viewing_logs),
 n AS (SELECT content_id, count(*) AS approx_events FROM c WHERE content_id IS NOT NULL GROUP BY content_id)
 SELECT * FROM n WHERE approx_events > 0.01 * (SELECT sum(approx_events) FROM n)"""
+
+REPEATED_ID_REPORT_SQL = with_silver("""
+, ids AS (
+  SELECT 'crm_customers' AS table_name, customer_id AS id, to_json(s_customers)::VARCHAR AS body FROM s_customers
+  UNION ALL SELECT 'erp_content_catalog', content_id, to_json(s_catalog)::VARCHAR FROM s_catalog
+  UNION ALL SELECT 'crm_subscription_history', record_id, to_json(s_history)::VARCHAR FROM s_history
+  UNION ALL SELECT 'erp_viewing_logs', log_id, to_json(s_logs)::VARCHAR FROM s_logs
+)
+SELECT table_name, id, count(*) AS rows, CASE WHEN count(DISTINCT body) = 1 THEN 1 ELSE 0 END AS identical
+FROM ids WHERE id IS NOT NULL GROUP BY table_name, id HAVING count(*) > 1""")

@@ -76,7 +76,7 @@ def repeated_ids(tables: list[tuple[str, DataFrame, str]]) -> DataFrame:
     """Ids on more than one row of a table, with their count and whether all rows are equal.
 
     Rows are compared on every column except the load stamp: a repeated id is "identical" when
-    its rows hash to a single value.
+    its rows form a single distinct struct (NULLs compare equal).
     """
     out = None
     for name, df, id_col in tables:
@@ -86,7 +86,7 @@ def repeated_ids(tables: list[tuple[str, DataFrame, str]]) -> DataFrame:
             .groupBy(F.col(id_col).alias("id"))
             .agg(
                 F.count(F.lit(1)).alias("rows"),
-                F.count_distinct(F.xxhash64(*[F.col(c) for c in body]), F.hash(*[F.col(c) for c in body])).alias("_versions"),
+                F.count_distinct(F.struct(*[F.col(c) for c in body])).alias("_versions"),
             )
             .filter(F.col("rows") > 1)
             .select(F.lit(name).alias("table_name"), "id", "rows",

@@ -9,7 +9,7 @@ pass and keeps the estimate exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.functions.calendar import month_start
@@ -51,6 +51,6 @@ def approx_top_titles(raw_logs: DataFrame, share: float = 0.01) -> DataFrame:
     """Titles with more than ``share`` of all counted events, with their event counts."""
     counts = raw_logs.select(clean_upper("content_id").alias("content_id")).filter(
         F.col("content_id").isNotNull()).groupBy("content_id").agg(F.count(F.lit(1)).alias("approx_events"))
-    total = F.sum("approx_events").over(Window.partitionBy())
-    return counts.withColumn("_total", total).filter(F.col("approx_events") > F.col("_total") * share).select(
-        "content_id", "approx_events")
+    # N is one number; reading it on the driver keeps the per-title table distributed.
+    total = counts.agg(F.sum("approx_events").alias("n")).first()["n"] or 0
+    return counts.filter(F.col("approx_events") > F.lit(total * share))
