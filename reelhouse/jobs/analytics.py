@@ -110,3 +110,12 @@ def session_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 def paused_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     logs = _wh(spark, source_dir).silver_logs.filter(F.col("session_id").isNotNull())
     return SX.paused_sessions(logs).select("session_id", "pauses", "had_pause")
+
+
+def title_engagement_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    facts = _wh(spark, source_dir).fact_sessions_one(keyed=False, carry=["content_id", "title"])
+    return A.title_engagement_summary(facts)
+
+
+def stream_quality_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return A.stream_quality_mix(_wh(spark, source_dir).silver_logs)

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from reelhouse import schemas as S
 from reelhouse.functions.calendar import month_start, ratio
+from reelhouse.functions.mappings import lookup
 from reelhouse.operators.history import as_of_lookup, day_winners, latest_per_key, validity_intervals
 from reelhouse.plans import kpis as K
 from reelhouse.plans import sessions as SX
-from reelhouse.plans.gold import device_category, plan_intervals
+from reelhouse.plans.gold import DEVICE_CATEGORIES, device_category, device_key, plan_intervals
 
 DECIMAL_SUM = "decimal(20,2)"
 
@@ -223,10 +224,47 @@ def plan_as_of_sessions(logs: DataFrame, history: DataFrame) -> DataFrame:
                         F.col("new_plan").alias("plan_name"))
 
 
+def title_engagement_summary(sessions: DataFrame) -> DataFrame:
+    """Per title: sessions, viewers, completion rate, average minutes and rating (one row per session)."""
+    agg = sessions.groupBy("content_id").agg(
+        F.first("title", ignorenulls=True).alias("title"),
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_distinct("customer_id").alias("viewers"),
+        F.count_if(F.col("is_completed") == 1).alias("_completed"),
+        F.count(F.col("is_completed")).alias("_known"),
+        exact_sum("watch_time_minutes").alias("minutes"),
+        F.avg(F.col("rating").cast("double")).alias("avg_rating"),
+        F.count(F.col("rating")).alias("ratings"),
+    )
+    return agg.select(
+        "content_id", "title", "sessions", "viewers",
+        ratio(F.col("_completed"), F.col("_known")).alias("completion_rate"),
+        "minutes", ratio(F.col("minutes"), F.col("sessions")).alias("avg_minutes"), "avg_rating", "ratings",
+    )
+
+
+def stream_quality_mix(logs: DataFrame) -> DataFrame:
+    """Share of PLAY events per stream quality, by month and device category (unknown quality kept)."""
+    plays = logs.filter((F.col("event_type") == "PLAY") & F.col("event_timestamp").isNotNull())
+    keyed = plays.select(
+        month_start(F.col("event_timestamp")).alias("month"),
+        device_category_of_code().alias("device_category"),
+        F.coalesce(F.col("quality_stream"), F.lit("UNKNOWN")).alias("quality"),
+    )
+    counts = keyed.groupBy("month", "device_category", "quality").agg(F.count(F.lit(1)).alias("plays"))
+    total = F.sum("plays").over(Window.partitionBy("month", "device_category"))
+    return counts.withColumn("share", ratio(F.col("plays"), total))
+
+
+def device_category_of_code():
+    """Device category of the row's ``device_code``; unknown codes fall in the UNKNOWN member."""
+    return lookup(device_key(), DEVICE_CATEGORIES)
+
+
 __all__ = [
     "plan_transition_matrix", "payment_failure_rates", "revenue_by_month", "top_titles_by_month",
     "genre_watch_share", "watch_time_by_country", "daily_active_viewers", "hot_title_viewing_profile",
     "signup_cohort_retention", "rating_summary_by_content", "customer_revenue_history",
     "customer_engagement_summary", "session_funnel", "latest_plan_per_customer", "customer_plan_intervals",
-    "plan_as_of_sessions", "day_winners", "validity_intervals",
+    "plan_as_of_sessions", "title_engagement_summary", "stream_quality_mix", "day_winners", "validity_intervals",
 ]
