@@ -28,10 +28,12 @@ def spread(df: DataFrame) -> DataFrame:
     Cleansing is CPU-bound; a file written as a single row group is read by one task. At scale
     the scan already has many splits and this is a no-op.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as it is
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
 def read_raw_table(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
