@@ -44,6 +44,6 @@ def stream_session_facts(spark: SparkSession, source_dir: str, out_root: str | N
 def stream_hourly_viewing(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
     _, known = _static(spark, source_dir)
     root = out_root or scratch_path(spark, "stream-hourly")
-    E.run_to_end(E.hourly_stream(E.raw_event_stream(spark, event_export(source_dir)), known, root,
-                                 f"{root}/_checkpoint"))
-    return E.current_hourly_viewing(spark, root)
+    E.run_to_end(E.hourly_state_stream(E.raw_event_stream(spark, event_export(source_dir)), known, root,
+                                       f"{root}/_checkpoint"))
+    return E.latest_hourly_viewing(spark, root)

@@ -1,0 +1,55 @@
+"""The per-day state function of the hourly viewing stream.
+
+It runs in Python workers, so it depends on pandas only and is pickled by value: workers do not
+need this library installed. State is kept per calendar day (a bounded number of keys), holding
+one cell per (hour, event type) of that day: the event count and the distinct sessions and
+customers seen.
+"""
+
+from __future__ import annotations
+
+import sys
+
+from pyspark import cloudpickle
+
+DAY_MS = 86_400_000
+
+
+def day_counts(key, batches, state):
+    """Merge a day's new events into its cells and emit the changed cells' current totals.
+
+    The state is dropped once the watermark passes the day's end; later events for that day are
+    no longer accepted.
+    """
+    import pandas as pd
+
+    if state.hasTimedOut:
+        state.remove()
+        return
+    cells = {}
+    if state.exists:
+        hours, types, events, sessions, customers = state.get
+        for h, t, n, s, c in zip(hours, types, events, sessions, customers):
+            cells[(pd.Timestamp(h), t)] = [n, set(s), set(c)]
+    touched = set()
+    for pdf in batches:
+        for (h, t), grp in pdf.groupby(["hour_start", "event_type"], sort=False):
+            cell = cells.setdefault((pd.Timestamp(h), t), [0, set(), set()])
+            cell[0] += len(grp)
+            cell[1].update(grp["session_id"].dropna().tolist())
+            cell[2].update(grp["customer_id"].dropna().tolist())
+            touched.add((pd.Timestamp(h), t))
+    keys = sorted(cells)
+    state.update(([k[0].to_pydatetime() for k in keys], [k[1] for k in keys], [cells[k][0] for k in keys],
+                  [sorted(cells[k][1]) for k in keys], [sorted(cells[k][2]) for k in keys]))
+    day_end_ms = int(pd.Timestamp(key[0]).value // 1_000_000) + DAY_MS
+    state.setTimeoutTimestamp(max(day_end_ms, state.getCurrentWatermarkMs() + 1))
+    out = sorted(touched)
+    yield pd.DataFrame({
+        "hour_start": [k[0] for k in out], "event_type": [k[1] for k in out],
+        "events": [cells[k][0] for k in out], "sessions": [len(cells[k][1]) for k in out],
+        "customers": [len(cells[k][2]) for k in out],
+    })
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
