@@ -23,16 +23,19 @@ RECOMMENDED_CONF: dict[str, str] = {
 
 def build_session(app_name: str = "reelhouse", master: str | None = None, checkpoint_dir: str | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings, for the command line and tests."""
+    """A session with the recommended settings, for the command line and tests.
+
+    ``checkpoint_dir`` is a fallback: it is used only when the cluster's configuration names no
+    ``spark.checkpoint.dir``.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     for k, v in {**RECOMMENDED_CONF, **(extra_conf or {})}.items():
         builder = builder.config(k, v)
-    if checkpoint_dir:
-        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
-    if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if checkpoint_dir and not configured:
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
