@@ -241,3 +241,136 @@ REPEATED_ID_REPORT_SQL = with_silver("""
 )
 SELECT table_name, id, count(*) AS rows, CASE WHEN count(DISTINCT body) = 1 THEN 1 ELSE 0 END AS identical
 FROM ids WHERE id IS NOT NULL GROUP BY table_name, id HAVING count(*) > 1""")
+
+# Month bounds of the data period for the point-in-time revenue reports.
+_PERIOD_MONTHS = """,
+period AS (SELECT unnest(generate_series(DATE '2021-01-01', DATE '2024-12-01', INTERVAL 1 MONTH))::DATE AS month),
+ranked AS (
+  SELECT p.month, h.customer_id, h.new_plan, h.change_reason,
+         row_number() OVER (PARTITION BY p.month, h.customer_id
+                            ORDER BY h.change_date DESC, h.record_id DESC, h.new_plan DESC, h.change_reason DESC) AS rn
+  FROM period p JOIN s_history h ON h.change_date <= last_day(p.month) AND h.customer_id IS NOT NULL
+),
+paid_month AS (
+  SELECT month, customer_id, new_plan FROM ranked
+  WHERE rn = 1 AND new_plan IN ('BASIC', 'STANDARD', 'PREMIUM') AND coalesce(change_reason, '') <> 'CANCEL'
+)"""
+
+MRR_BY_MONTH_SQL = with_silver(_PERIOD_MONTHS + """
+SELECT month, new_plan AS plan_name, count(*) AS paying_customers,
+       sum(CASE new_plan WHEN 'BASIC' THEN 7.99 WHEN 'STANDARD' THEN 13.99 ELSE 17.99 END)::DECIMAL(20,2) AS mrr
+FROM paid_month WHERE customer_id IN (SELECT customer_id FROM s_customers WHERE is_active = 1)
+GROUP BY month, new_plan""")
+
+CUSTOMER_REVENUE_HISTORY_SQL = with_silver(_PERIOD_MONTHS + """
+SELECT h.customer_id, min(h.change_date) AS first_change, max(h.change_date) AS last_change, count(*) AS changes,
+       coalesce(sum(h.amount_charged) FILTER (WHERE coalesce(h.payment_status, '') <> 'FAILED'), 0)::DECIMAL(20,2) AS charged,
+       coalesce((SELECT count(*) FROM paid_month pm WHERE pm.customer_id = h.customer_id), 0)::INTEGER AS paying_months
+FROM s_history h WHERE h.customer_id IS NOT NULL GROUP BY h.customer_id""")
+
+MONTHLY_KPI_BOARD_SQL = with_silver(_SESSION_CTES + _MONTH_CTES + """
+, per AS (
+  SELECT date_trunc('month', session_start)::DATE AS month, count(DISTINCT customer_id) AS active_customers,
+         count(*) AS sessions, count(*) FILTER (WHERE is_completed = 1) AS completed,
+         sum(watch_time_minutes)::DOUBLE AS minutes
+  FROM fvs WHERE session_start IS NOT NULL GROUP BY 1
+),
+ret AS (
+  SELECT m.month,
+         (SELECT count(*) FROM act a WHERE a.month = m.month - INTERVAL 1 MONTH) AS prev,
+         (SELECT count(*) FROM act a JOIN act b ON a.customer_id = b.customer_id AND b.month = m.month
+           WHERE a.month = m.month - INTERVAL 1 MONTH) AS kept
+  FROM months m
+),
+chn AS (
+  SELECT m.month,
+         (SELECT count(*) FROM paying p WHERE p.month = m.month - INTERVAL 1 MONTH) AS prev,
+         (SELECT count(*) FROM paying p WHERE p.month = m.month - INTERVAL 1 MONTH
+            AND NOT EXISTS (SELECT 1 FROM act a WHERE a.customer_id = p.customer_id AND a.month = m.month)) AS lost
+  FROM months m
+)
+SELECT m.month, coalesce(per.active_customers, 0) AS active_customers, coalesce(per.sessions, 0) AS sessions,
+       per.completed / nullif(per.sessions, 0)::DOUBLE AS completion_rate,
+       per.minutes / nullif(per.sessions, 0) AS avg_watch_time,
+       CASE WHEN m.month > (SELECT lo FROM bounds) THEN ret.kept / nullif(ret.prev, 0)::DOUBLE END AS retention_rate,
+       CASE WHEN m.month > (SELECT lo FROM bounds) THEN chn.lost / nullif(chn.prev, 0)::DOUBLE END AS churn_rate
+FROM months m LEFT JOIN per ON per.month = m.month LEFT JOIN ret ON ret.month = m.month
+LEFT JOIN chn ON chn.month = m.month""")
+
+CHURN_INACTIVITY_LABELS_SQL = with_silver(_SESSION_CTES + """
+, latest AS (
+  SELECT customer_id, new_plan, change_reason FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id
+                                 ORDER BY change_date DESC, record_id DESC, new_plan DESC, change_reason DESC) AS rn
+    FROM s_history WHERE change_date <= DATE '2024-05-31' AND customer_id IS NOT NULL) WHERE rn = 1
+)
+SELECT customer_id, plan_name, sessions_in_month, CASE WHEN sessions_in_month = 0 THEN 1 ELSE 0 END AS is_churn
+FROM (
+  SELECT l.customer_id, l.new_plan AS plan_name,
+         (SELECT count(*) FROM fvs f WHERE f.customer_id = l.customer_id
+            AND f.session_start >= TIMESTAMP '2024-06-01' AND f.session_start < TIMESTAMP '2024-07-01') AS sessions_in_month
+  FROM latest l WHERE l.new_plan IN ('BASIC', 'STANDARD', 'PREMIUM') AND coalesce(l.change_reason, '') <> 'CANCEL')""")
+
+SESSION_FUNNEL_SQL = with_silver(_SESSION_CTES + """
+, s AS (
+  SELECT session_id, min(event_timestamp) FILTER (WHERE event_type = 'PLAY') AS first_play,
+         bool_or(event_type = 'STOP' AND duration_seconds >= 120) AS stopped,
+         bool_or(event_type = 'RATE' AND rating_given BETWEEN 1 AND 5) AS rated
+  FROM s_logs WHERE session_id IS NOT NULL GROUP BY session_id
+)
+SELECT date_trunc('month', first_play)::DATE AS month, count(*) AS started,
+       count(*) FILTER (WHERE stopped) AS stopped, count(*) FILTER (WHERE rated) AS rated,
+       count(*) FILTER (WHERE session_id IN (SELECT session_id FROM fvs)) AS in_fact
+FROM s WHERE first_play IS NOT NULL GROUP BY 1""")
+
+RATING_SUMMARY_BY_CONTENT_SQL = with_silver("""
+, r AS (SELECT DISTINCT * FROM s_logs WHERE event_type = 'RATE' AND rating_given BETWEEN 1 AND 5)
+SELECT content_id, count(*) AS ratings, avg(rating_given::DOUBLE) AS avg_rating,
+       count(*) FILTER (WHERE rating_given = 1) AS r1, count(*) FILTER (WHERE rating_given = 2) AS r2,
+       count(*) FILTER (WHERE rating_given = 3) AS r3, count(*) FILTER (WHERE rating_given = 4) AS r4,
+       count(*) FILTER (WHERE rating_given = 5) AS r5, count(DISTINCT customer_id) AS raters
+FROM r GROUP BY content_id""")
+
+CUSTOMER_PLAN_INTERVALS_SQL = with_silver("""
+, c AS (SELECT DISTINCT customer_id, record_id, new_plan, change_reason, change_date FROM s_history
+        WHERE customer_id IS NOT NULL AND change_date IS NOT NULL),
+w AS (
+  SELECT customer_id, change_date, record_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, change_date
+                                 ORDER BY record_id DESC, new_plan DESC, change_reason DESC) AS rn FROM c) WHERE rn = 1
+)
+SELECT c.customer_id, c.record_id, c.new_plan AS plan_name, c.change_reason, c.change_date AS valid_from,
+       CASE WHEN c.record_id = w.record_id
+            THEN (SELECT min(x.change_date) FROM c x WHERE x.customer_id = c.customer_id AND x.change_date > c.change_date)
+            ELSE c.change_date END AS valid_to
+FROM c JOIN w ON w.customer_id = c.customer_id AND w.change_date = c.change_date""")
+
+SESSION_RATINGS_SQL = with_silver(_SESSION_CTES + """
+SELECT p.session_id, p.session_start, s.duration_seconds, r.rating
+FROM plays p JOIN stops s ON p.session_id = s.session_id LEFT JOIN rates r ON p.session_id = r.session_id""")
+
+SIGNUP_COHORT_RETENTION_SQL = with_silver(_SESSION_CTES + """
+, members AS (SELECT customer_id, date_trunc('month', min(signup_date))::DATE AS cohort FROM s_customers
+              WHERE customer_id IS NOT NULL AND signup_date IS NOT NULL GROUP BY customer_id),
+one AS (
+  SELECT s.session_id, s.customer_id, s.session_start FROM (
+    SELECT session_id,
+           arg_min(customer_id, (event_timestamp IS NULL, event_timestamp, log_id)) AS customer_id,
+           arg_min(event_timestamp, (event_timestamp IS NULL, event_timestamp, log_id)) AS session_start
+    FROM s_logs WHERE event_type = 'PLAY' AND session_id IS NOT NULL GROUP BY session_id) s
+  WHERE s.session_id IN (SELECT session_id FROM stops)
+    AND EXISTS (SELECT 1 FROM day_change d WHERE d.customer_id = s.customer_id
+                  AND d.change_date <= CAST(s.session_start AS DATE)
+                  AND d.change_date = (SELECT max(change_date) FROM day_change e WHERE e.customer_id = s.customer_id
+                                         AND e.change_date <= CAST(s.session_start AS DATE))
+                  AND d.new_plan IS NOT NULL)
+),
+act1 AS (SELECT DISTINCT customer_id, date_trunc('month', session_start)::DATE AS month FROM one),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM members GROUP BY cohort),
+spine AS (SELECT cohort, cohort_size, unnest(range(0, datediff('month', cohort, DATE '2024-12-01') + 1)) AS months_after
+          FROM sizes WHERE cohort <= DATE '2024-12-01')
+SELECT cohort, months_after, cohort_size, active, active / cohort_size::DOUBLE AS rate FROM (
+  SELECT sp.cohort, sp.months_after::INTEGER AS months_after, sp.cohort_size,
+         (SELECT count(*) FROM members m JOIN act1 a ON a.customer_id = m.customer_id
+           WHERE m.cohort = sp.cohort AND a.month = sp.cohort + to_months(sp.months_after::INTEGER)) AS active
+  FROM spine sp)""")
