@@ -374,3 +374,65 @@ SELECT cohort, months_after, cohort_size, active, active / cohort_size::DOUBLE A
          (SELECT count(*) FROM members m JOIN act1 a ON a.customer_id = m.customer_id
            WHERE m.cohort = sp.cohort AND a.month = sp.cohort + to_months(sp.months_after::INTEGER)) AS active
   FROM spine sp)""")
+
+# One row per session: first PLAY (NULL times last), last valid STOP and RATE by (time, log id).
+_ONE_CTES = _SESSION_CTES + """,
+one_play AS (
+  SELECT session_id,
+         arg_min(struct_pack(customer_id := customer_id, content_id := content_id, device_code := device_code,
+                             t := event_timestamp),
+                 (event_timestamp IS NULL, event_timestamp, log_id)) AS p
+  FROM s_logs WHERE event_type = 'PLAY' AND session_id IS NOT NULL GROUP BY session_id
+),
+one_stop AS (
+  SELECT session_id, arg_max(duration_seconds, (event_timestamp IS NOT NULL, event_timestamp, log_id)) AS duration_seconds
+  FROM s_logs WHERE event_type = 'STOP' AND duration_seconds >= 120 AND session_id IS NOT NULL GROUP BY session_id
+),
+one_rate AS (
+  SELECT session_id, arg_max(rating_given, (event_timestamp IS NOT NULL, event_timestamp, log_id)) AS rating
+  FROM s_logs WHERE event_type = 'RATE' AND rating_given BETWEEN 1 AND 5 AND session_id IS NOT NULL GROUP BY session_id
+),
+one_base AS (
+  SELECT p.session_id, p.p.customer_id AS customer_id, p.p.content_id AS content_id, p.p.device_code AS device_code,
+         p.p.t AS session_start, s.duration_seconds, r.rating,
+         CASE WHEN p.session_id IN (SELECT session_id FROM paused) THEN 1 ELSE 0 END AS had_pause
+  FROM one_play p JOIN one_stop s ON s.session_id = p.session_id LEFT JOIN one_rate r ON r.session_id = p.session_id
+),
+one_fact AS (
+  SELECT b.*, pl.plan_key, pl.plan_name, coalesce(dv.device_key, 11) AS device_key,
+         coalesce(dv.device_category, 'Inconnu') AS device_category,
+         round(b.duration_seconds / 60.0, 2)::DECIMAL(10,2) AS watch_time_minutes, hour(b.session_start) AS peak_hour,
+         (year(b.session_start) * 10000 + month(b.session_start) * 100 + day(b.session_start))::INTEGER AS date_key
+  FROM one_base b
+  JOIN LATERAL (SELECT new_plan FROM day_change d WHERE d.customer_id = b.customer_id
+                  AND d.change_date <= CAST(b.session_start AS DATE) ORDER BY d.change_date DESC LIMIT 1) w ON TRUE
+  JOIN plans pl ON pl.plan_name = w.new_plan
+  LEFT JOIN devices dv ON dv.device_code = b.device_code
+  WHERE b.customer_id IN (SELECT customer_id FROM s_customers) AND b.content_id IN (SELECT content_id FROM s_catalog)
+)"""
+
+TOP_TITLES_BY_MONTH_SQL = with_silver(_ONE_CTES + """
+, per AS (
+  SELECT date_trunc('month', session_start)::DATE AS month, content_id, sum(watch_time_minutes)::DECIMAL(20,2) AS minutes,
+         count(*) AS sessions, count(DISTINCT customer_id) AS viewers
+  FROM one_fact GROUP BY 1, 2
+)
+SELECT month, rank, content_id, minutes, sessions, viewers FROM (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY minutes DESC, sessions DESC, content_id) AS rank FROM per)
+WHERE rank <= 10""")
+
+WATCH_TIME_BY_COUNTRY_SQL = with_silver(_ONE_CTES + """
+, cust AS (SELECT customer_id, min(country) AS country FROM s_customers GROUP BY customer_id)
+SELECT c.country, f.plan_name, count(DISTINCT f.customer_id) AS viewers, count(*) AS sessions,
+       sum(f.watch_time_minutes)::DECIMAL(20,2) AS minutes, sum(f.watch_time_minutes)::DOUBLE / count(*) AS avg_minutes
+FROM one_fact f JOIN cust c ON c.customer_id = f.customer_id GROUP BY 1, 2""")
+
+DAILY_ACTIVE_VIEWERS_SQL = with_silver(_ONE_CTES + """
+SELECT date_key, CASE WHEN dayofweek(session_start::DATE) IN (0, 6) THEN 1 ELSE 0 END AS is_weekend,
+       count(DISTINCT customer_id) AS viewers, count(*) AS sessions, sum(watch_time_minutes)::DECIMAL(20,2) AS minutes
+FROM one_fact GROUP BY 1, 2""")
+
+HOT_TITLE_VIEWING_PROFILE_SQL = with_silver(_ONE_CTES + """
+SELECT content_id, device_category, peak_hour, count(*) AS sessions, sum(watch_time_minutes)::DECIMAL(20,2) AS minutes,
+       count(*) FILTER (WHERE had_pause = 1) AS paused
+FROM one_fact GROUP BY 1, 2, 3""")
