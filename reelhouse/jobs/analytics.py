@@ -16,8 +16,9 @@ PERIOD_FIRST = dt.date(2021, 1, 1)
 PERIOD_LAST = dt.date(2024, 12, 1)
 
 
-def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
-    return Warehouse.from_parquet(spark, source_dir)
+def _wh(spark: SparkSession, source_dir: str, persist_silver: bool = True) -> Warehouse:
+    """Silver tables read by several branches are written once; single-use jobs skip that."""
+    return Warehouse.from_parquet(spark, source_dir, persist_silver=persist_silver)
 
 
 def plan_transition_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,11 +63,11 @@ def signup_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def rating_summary_by_content(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.rating_summary_by_content(_wh(spark, source_dir).silver_logs)
+    return A.rating_summary_by_content(_wh(spark, source_dir, persist_silver=False).silver_logs)
 
 
 def customer_revenue_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.customer_revenue_history(_wh(spark, source_dir).silver_history, PERIOD_FIRST, PERIOD_LAST)
+    return A.customer_revenue_history(_wh(spark, source_dir, persist_silver=False).silver_history, PERIOD_FIRST, PERIOD_LAST)
 
 
 def customer_engagement_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,15 +83,15 @@ def session_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def latest_plan_per_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.latest_plan_per_customer(_wh(spark, source_dir).silver_history, LATEST_AS_OF)
+    return A.latest_plan_per_customer(_wh(spark, source_dir, persist_silver=False).silver_history, LATEST_AS_OF)
 
 
 def customer_plan_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.customer_plan_intervals(_wh(spark, source_dir).silver_history)
+    return A.customer_plan_intervals(_wh(spark, source_dir, persist_silver=False).silver_history)
 
 
 def plan_as_of_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = _wh(spark, source_dir)
+    wh = _wh(spark, source_dir, persist_silver=False)
     return A.plan_as_of_sessions(wh.silver_logs, wh.silver_history)
 
 
@@ -118,4 +119,4 @@ def title_engagement_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_quality_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.stream_quality_mix(_wh(spark, source_dir).silver_logs)
+    return A.stream_quality_mix(_wh(spark, source_dir, persist_silver=False).silver_logs)

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from reelhouse import schemas as S
 from reelhouse.functions import mappings as M
-from reelhouse.functions.parsing import digits_int, in_range, null_future_dates, parse_event_timestamp, parse_mixed_date, positive, signed_int
+from reelhouse.functions.parsing import (
+    age_in_years, digits_int, in_range, null_future_dates, parse_event_timestamp, parse_mixed_date, plain_decimal,
+    positive, signed_int,
+)
 from reelhouse.functions.text import clean_text, clean_upper, title_case
 from reelhouse.plans import profiles as P
 from reelhouse.plans import silver as SV
@@ -30,27 +33,27 @@ def _raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 # silver tables ------------------------------------------------------------------------------
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse.from_parquet(spark, source_dir).silver_customers
+    return Warehouse.from_parquet(spark, source_dir, persist_silver=False).silver_customers
 
 
 def silver_content_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse.from_parquet(spark, source_dir).silver_catalog
+    return Warehouse.from_parquet(spark, source_dir, persist_silver=False).silver_catalog
 
 
 def silver_subscription_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse.from_parquet(spark, source_dir).silver_history
+    return Warehouse.from_parquet(spark, source_dir, persist_silver=False).silver_history
 
 
 def silver_viewing_logs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse.from_parquet(spark, source_dir).silver_logs
+    return Warehouse.from_parquet(spark, source_dir, persist_silver=False).silver_logs
 
 
 def orphan_subscription_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse.from_parquet(spark, source_dir).history_split[1]
+    return Warehouse.from_parquet(spark, source_dir, persist_silver=False).history_split[1]
 
 
 def orphan_viewing_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return Warehouse.from_parquet(spark, source_dir).logs_split[1]
+    return Warehouse.from_parquet(spark, source_dir, persist_silver=False).logs_split[1]
 
 
 def test_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,7 +70,7 @@ def conform_and_stamp(spark: SparkSession, source_dir: str) -> DataFrame:
 def align_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw(spark, source_dir, S.HISTORY)
     amount = M.plan_price(M.standardize_plan("new_plan"))
-    raw_value = SV.plain_decimal("amount_charged")
+    raw_value = plain_decimal("amount_charged")
     return raw.select(
         clean_upper("record_id").alias("record_id"),
         F.col("amount_charged").alias("raw_amount"),
@@ -105,7 +108,7 @@ def derive_customer_age(spark: SparkSession, source_dir: str) -> DataFrame:
     values = P.distinct_values([(_raw(spark, source_dir, S.CUSTOMERS), "birth_date")])
     birth = SV.parse_birth_date(F.col("raw_value"))
     return values.select("raw_value", birth.alias("birth_date"),
-                         SV.age_in_years(birth, AS_OF).alias("age"))
+                         age_in_years(birth, AS_OF).alias("age"))
 
 
 def null_future_logins(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -197,7 +200,7 @@ def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def repeated_id_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = Warehouse.from_parquet(spark, source_dir)
+    wh = Warehouse.from_parquet(spark, source_dir, persist_silver=False)
     return P.repeated_ids([
         (S.CUSTOMERS, wh.silver_customers, "customer_id"),
         (S.CATALOG, wh.silver_catalog, "content_id"),

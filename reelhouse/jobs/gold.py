@@ -21,8 +21,9 @@ MRR_AS_OF = dt.date(2024, 12, 31)
 DATA_PERIOD = (dt.date(2021, 1, 1), dt.date(2024, 12, 1))
 
 
-def warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
-    return Warehouse.from_parquet(spark, source_dir)
+def warehouse(spark: SparkSession, source_dir: str, persist_silver: bool = True) -> Warehouse:
+    """Silver tables read by several branches are written once; single-use jobs skip that."""
+    return Warehouse.from_parquet(spark, source_dir, persist_silver=persist_silver)
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -87,12 +88,12 @@ def kpi_churn_rate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_mrr(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = warehouse(spark, source_dir)
+    wh = warehouse(spark, source_dir, persist_silver=False)
     return K.mrr(wh.silver_customers, wh.silver_history, MRR_AS_OF)
 
 
 def mrr_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = warehouse(spark, source_dir)
+    wh = warehouse(spark, source_dir, persist_silver=False)
     return K.mrr_by_month(wh.silver_customers, wh.silver_history, *DATA_PERIOD)
 
 
