@@ -33,34 +33,42 @@ def _raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 # silver tables ------------------------------------------------------------------------------
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed, cleansed customers with age; test accounts removed."""
     return Warehouse.from_parquet(spark, source_dir, persist_silver=False).silver_customers
 
 
 def silver_content_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed, standardized catalog rows."""
     return Warehouse.from_parquet(spark, source_dir, persist_silver=False).silver_catalog
 
 
 def silver_subscription_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed plan changes with official amounts; changes of unknown customers removed."""
     return Warehouse.from_parquet(spark, source_dir, persist_silver=False).silver_history
 
 
 def silver_viewing_logs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed player events with valid measures; events of unknown customers or titles removed."""
     return Warehouse.from_parquet(spark, source_dir, persist_silver=False).silver_logs
 
 
 def orphan_subscription_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plan changes set apart because their customer is unknown."""
     return Warehouse.from_parquet(spark, source_dir, persist_silver=False).history_split[1]
 
 
 def orphan_viewing_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Player events set apart because their customer or title is unknown, with the reason."""
     return Warehouse.from_parquet(spark, source_dir, persist_silver=False).logs_split[1]
 
 
 def test_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw customer rows recognised as test accounts, by id or e-mail."""
     return SV.test_accounts(_raw(spark, source_dir, S.CUSTOMERS))
 
 
 def conform_and_stamp(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer text in fixed order and widths with one load stamp (the conforming step alone)."""
     raw = _raw(spark, source_dir, S.CUSTOMERS)
     columns = ["customer_id", "first_name", "last_name", "email", "country", "city", "gender", "plan_name"]
     trimmed = raw.select(*[(clean_upper(c) if c == "customer_id" else clean_text(c)).alias(c) for c in columns])
@@ -68,6 +76,7 @@ def conform_and_stamp(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def align_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each change's charged amount replaced by its plan's price, flagging raw amounts that differed."""
     raw = _raw(spark, source_dir, S.HISTORY)
     amount = M.plan_price(M.standardize_plan("new_plan"))
     raw_value = plain_decimal("amount_charged")
@@ -87,6 +96,7 @@ def _profile(spark, source_dir, sources, name, rule) -> DataFrame:
 
 
 def clean_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw value of every date column and the date it reads as."""
     cust = _raw(spark, source_dir, S.CUSTOMERS)
     hist = _raw(spark, source_dir, S.HISTORY)
     cat = _raw(spark, source_dir, S.CATALOG)
@@ -101,10 +111,12 @@ def clean_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def clean_event_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw event time and the wall-clock time it reads as."""
     return _profile(spark, source_dir, [(S.LOGS, "event_timestamp")], "event_time", parse_event_timestamp)
 
 
 def derive_customer_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw birth date, the cleansed date and the age at the reference date."""
     values = P.distinct_values([(_raw(spark, source_dir, S.CUSTOMERS), "birth_date")])
     birth = SV.parse_birth_date(F.col("raw_value"))
     return values.select("raw_value", birth.alias("birth_date"),
@@ -112,6 +124,7 @@ def derive_customer_age(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def null_future_logins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw last-login value, kept only when not after the load date."""
     values = P.distinct_values([(_raw(spark, source_dir, S.CUSTOMERS), "last_login")])
     parsed = parse_mixed_date(F.col("raw_value"))
     return values.select(
@@ -121,20 +134,24 @@ def null_future_logins(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def normalize_booleans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw active/original flag and its 0/1 value."""
     return _profile(spark, source_dir, [(S.CUSTOMERS, "is_active"), (S.CATALOG, "is_original")],
                     "flag", M.normalize_boolean)
 
 
 def standardize_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw country and its two-letter code."""
     return _profile(spark, source_dir, [(S.CUSTOMERS, "country"), (S.CATALOG, "country_of_origin")],
                     "country_code", M.standardize_country)
 
 
 def standardize_genders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw gender and its standard form."""
     return _profile(spark, source_dir, [(S.CUSTOMERS, "gender")], "gender", M.standardize_gender)
 
 
 def standardize_plans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw plan name and its standard name and key."""
     pairs = [(_raw(spark, source_dir, S.CUSTOMERS), "plan_name"), (_raw(spark, source_dir, S.HISTORY), "old_plan"),
              (_raw(spark, source_dir, S.HISTORY), "new_plan")]
     values = P.distinct_values(pairs)
@@ -143,15 +160,18 @@ def standardize_plans(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw monthly price and the official price it stands for, if any."""
     return _profile(spark, source_dir, [(S.CUSTOMERS, "monthly_price")], "monthly_price", SV.validate_price)
 
 
 def validate_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw duration and the positive whole seconds it stands for, if any."""
     return _profile(spark, source_dir, [(S.LOGS, "duration_seconds")], "duration_seconds",
                     lambda c: positive(digits_int(c)))
 
 
 def validate_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct (event type, raw rating) pair and the valid rating, if any."""
     raw = _raw(spark, source_dir, S.LOGS)
     pairs = raw.select("event_type", "rating_given").distinct()
     return pairs.select("event_type", "rating_given",
@@ -159,47 +179,57 @@ def validate_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def standardize_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw stream quality and its standard label."""
     return _profile(spark, source_dir, [(S.LOGS, "quality_stream")], "quality", M.standardize_quality)
 
 
 def title_case_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw title in title case."""
     return _profile(spark, source_dir, [(S.CATALOG, "title")], "title", lambda c: title_case(c, 100))
 
 
 def standardize_content_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw content type as Series or Movie."""
     return _profile(spark, source_dir, [(S.CATALOG, "content_type")], "content_type", M.standardize_content_type)
 
 
 def standardize_genres(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw genre mapped to the closed genre list."""
     return _profile(spark, source_dir, [(S.CATALOG, "genre")], "genre", M.standardize_genre)
 
 
 def standardize_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw language and its ISO code."""
     return _profile(spark, source_dir, [(S.CATALOG, "original_language")], "language", M.standardize_language)
 
 
 def validate_release_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw release year, kept when in range."""
     return _profile(spark, source_dir, [(S.CATALOG, "release_year")], "release_year",
                     lambda c: in_range(digits_int(c), *SV.RELEASE_YEARS))
 
 
 def validate_episode_durations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw episode length, kept when in range."""
     return _profile(spark, source_dir, [(S.CATALOG, "avg_episode_duration_min")], "avg_episode_duration_min",
                     lambda c: in_range(signed_int(c), *SV.EPISODE_MINUTES))
 
 
 def standardize_maturity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct raw maturity rating and its standard label."""
     return _profile(spark, source_dir, [(S.CATALOG, "maturity_rating")], "maturity_rating", M.standardize_maturity)
 
 
 # quality reports ----------------------------------------------------------------------------
 
 def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw column: rows, missing, invalid and valid values under the silver rules."""
     raw = {t: _raw(spark, source_dir, t) for t in S.SOURCE_TABLES}
     return P.data_quality_report(raw)
 
 
 def repeated_id_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ids repeated in the silver tables, how often, and whether the copies are identical."""
     wh = Warehouse.from_parquet(spark, source_dir, persist_silver=False)
     return P.repeated_ids([
         (S.CUSTOMERS, wh.silver_customers, "customer_id"),

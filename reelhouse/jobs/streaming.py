@@ -26,6 +26,7 @@ def _static(spark: SparkSession, source_dir: str) -> tuple[Warehouse, dict]:
 
 
 def stream_viewing_logs_to_silver(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    """Player events read as a stream into the silver event table, once per event."""
     _, known = _static(spark, source_dir)
     root = out_root or scratch_path(spark, "stream-silver")
     E.run_to_end(E.ingest_events(E.raw_event_stream(spark, event_export(source_dir)), known, root,
@@ -34,6 +35,7 @@ def stream_viewing_logs_to_silver(spark: SparkSession, source_dir: str, out_root
 
 
 def stream_session_facts(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    """The one-row-per-session fact kept current from the event stream, late events included."""
     wh, known = _static(spark, source_dir)
     root = out_root or scratch_path(spark, "stream-sessions")
     E.run_to_end(E.session_state_stream(E.raw_event_stream(spark, event_export(source_dir)), known, root,
@@ -42,6 +44,7 @@ def stream_session_facts(spark: SparkSession, source_dir: str, out_root: str | N
 
 
 def stream_hourly_viewing(spark: SparkSession, source_dir: str, out_root: str | None = None) -> DataFrame:
+    """Hourly events, sessions and customers per event type from the event stream."""
     _, known = _static(spark, source_dir)
     root = out_root or scratch_path(spark, "stream-hourly")
     E.run_to_end(E.hourly_state_stream(E.raw_event_stream(spark, event_export(source_dir)), known, root,
