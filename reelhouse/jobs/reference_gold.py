@@ -436,3 +436,7 @@ HOT_TITLE_VIEWING_PROFILE_SQL = with_silver(_ONE_CTES + """
 SELECT content_id, device_category, peak_hour, count(*) AS sessions, sum(watch_time_minutes)::DECIMAL(20,2) AS minutes,
        count(*) FILTER (WHERE had_pause = 1) AS paused
 FROM one_fact GROUP BY 1, 2, 3""")
+
+FACT_ONE_PER_SESSION_SQL = with_silver(_ONE_CTES + """
+SELECT session_id, date_key, customer_id, device_key, plan_key, watch_time_minutes, rating, had_pause,
+       session_start, peak_hour FROM one_fact""")
