@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelhouse.functions.text import clean_text, col_of
+from reelhouse.functions.text import clean_text
 
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 DAY_FIRST_DATE = r"^\d{1,2}/\d{1,2}/\d{4}$"
@@ -108,7 +108,7 @@ def age_in_years(birth: Column, as_of: dt.date) -> Column:
 
 
 __all__ = [
-    "col_of", "parse_mixed_date", "null_sentinel_dates", "null_future_dates",
+    "parse_mixed_date", "null_sentinel_dates", "null_future_dates",
     "parse_event_timestamp", "digits_int", "signed_int", "plain_decimal", "positive", "in_range",
     "age_in_years",
 ]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelhouse import schemas as S
 from reelhouse.functions.calendar import month_start, ratio
 from reelhouse.functions.mappings import lookup
-from reelhouse.operators.history import as_of_lookup, day_winners, latest_per_key, validity_intervals
+from reelhouse.operators.history import as_of_lookup, latest_per_key
 from reelhouse.plans import kpis as K
 from reelhouse.plans import sessions as SX
 from reelhouse.plans.gold import DEVICE_CATEGORIES, device_category, device_key, plan_intervals
@@ -266,5 +266,5 @@ __all__ = [
     "genre_watch_share", "watch_time_by_country", "daily_active_viewers", "hot_title_viewing_profile",
     "signup_cohort_retention", "rating_summary_by_content", "customer_revenue_history",
     "customer_engagement_summary", "session_funnel", "latest_plan_per_customer", "customer_plan_intervals",
-    "plan_as_of_sessions", "title_engagement_summary", "stream_quality_mix", "day_winners", "validity_intervals",
+    "plan_as_of_sessions", "title_engagement_summary", "stream_quality_mix",
 ]
