@@ -66,6 +66,18 @@ class Warehouse:
         })
         return wh
 
+    @classmethod
+    def from_store(cls, spark: SparkSession, root: str, **kwargs) -> "Warehouse":
+        """A warehouse over the silver tables last committed by a refresh under ``root``.
+
+        Reports built this way read stored, column-pruned silver tables and never re-cleanse the
+        raw exports; this is how the jobs run at scale once the nightly refresh has run.
+        """
+        from reelhouse.sources.store import TableStore
+
+        store = TableStore(spark, root)
+        return cls.from_silver(spark, {t: store.read("silver", t) for t in S.SOURCE_TABLES}, **kwargs)
+
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         if not self.persist_silver:
             return df

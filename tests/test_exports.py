@@ -105,3 +105,15 @@ def test_refresh_publishes_fifteen_tables_and_resumes(spark):
     published = {r.name: r.row_count for r in R.publish_gold(spark, TableStore(spark, root), namespace="gold_test").collect()}
     assert published["fact_viewing_sessions"] == 1 and len(published) == 7
     assert spark.table("gold_test.dim_customer").count() == 2
+
+
+def test_reports_from_a_stored_refresh_match_reports_from_exports(spark, data_root):
+    from reelhouse.plans import kpis as K
+    from reelhouse.plans.context import Warehouse, read_raw_table
+
+    source = os.path.join(data_root, "sf0.001")
+    root = tempfile.mkdtemp(prefix="wh-")
+    R.refresh_from_tables(spark, {t: read_raw_table(spark, source, t) for t in S.SOURCE_TABLES}, root)
+    stored = K.plan_engagement_summary(Warehouse.from_store(spark, root).fact_viewing_sessions(keyed=False))
+    direct = K.plan_engagement_summary(Warehouse.from_parquet(spark, source).fact_viewing_sessions(keyed=False))
+    assert sorted(stored.collect()) == sorted(direct.collect())
