@@ -1,4 +1,4 @@
-"""Table contracts: the raw export layouts and the typed silver layouts.
+"""Table layouts: the raw export columns and the typed silver schemas.
 
 Raw exports bind columns by position and hold every value as text. Silver tables are typed, keep
 the raw column names, and end with the load stamp ``dwh_create_date``.
