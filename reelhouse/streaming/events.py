@@ -95,10 +95,49 @@ def session_state_stream(stream: DataFrame, known: dict[str, DataFrame], out_roo
             .trigger(availableNow=True).start())
 
 
+def _compactions(spark: SparkSession, out_root: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(f"{out_root}/compacted")
+    except Exception as exc:  # no compaction has run yet
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
+
+
+def session_states(spark: SparkSession, out_root: str) -> DataFrame:
+    """Current partial state per session: the latest compaction merged with later batches.
+
+    Merging partial states is associative, so a compaction up to batch K plus the batches after
+    K equals the merge of every batch.
+    """
+    partials = spark.read.parquet(f"{out_root}/partials")
+    compacted = _compactions(spark, out_root)
+    if compacted is None:
+        return SX.merge_partials(partials.drop("batch_id"))
+    upto = compacted.agg(F.max("upto")).first()[0]
+    base = compacted.filter(F.col("upto") == upto).drop("upto")
+    later = partials.filter(F.col("batch_id") > upto).drop("batch_id")
+    return SX.merge_partials(base.unionByName(later))
+
+
+def compact_session_states(spark: SparkSession, out_root: str) -> int | None:
+    """Merge all session states written so far into ``<out_root>/compacted/upto=<last batch>``.
+
+    Later reads start from that folder and only the batches after it, so read cost stays bounded
+    as the stream grows. Returns the last batch id included, or None when nothing was written.
+    """
+    partials = spark.read.parquet(f"{out_root}/partials")
+    upto = partials.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    session_states(spark, out_root).write.mode("overwrite").parquet(f"{out_root}/compacted/upto={upto}")
+    return upto
+
+
 def current_session_facts(spark: SparkSession, out_root: str, history: DataFrame, customer_dim: DataFrame,
                           content_dim: DataFrame) -> DataFrame:
-    """The one-row-per-session fact as of the batches written so far (merge of all partials)."""
-    states = SX.merge_partials(read_batches(spark, f"{out_root}/partials"))
+    """The one-row-per-session fact as of the batches written so far."""
+    states = session_states(spark, out_root)
     facts = sessions_to_fact(SX.finish_sessions(states), history, customer_dim, content_dim, keyed=False)
     return facts.select(*SESSION_FACT_COLUMNS)
 
@@ -170,6 +209,7 @@ def current_hourly_viewing(spark: SparkSession, out_root: str) -> DataFrame:
 
 __all__ = [
     "raw_event_stream", "known_id_sets", "cleanse_batch", "ingest_events", "session_state_stream",
+    "session_states", "compact_session_states",
     "current_session_facts", "hourly_stream", "current_hourly_viewing", "hourly_state_stream",
     "latest_hourly_viewing", "run_to_end",
 ]

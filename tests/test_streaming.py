@@ -33,6 +33,7 @@ def test_ingest_and_sessions_survive_a_restart(spark, data_root):
     E.run_to_end(E.ingest_events(first, known, out, f"{out}/_ck"))
     E.run_to_end(E.session_state_stream(
         E.raw_event_stream(spark, f"{staging}/chunk[01]/*.parquet", files_per_batch=1), known, out, f"{out}/_ck2"))
+    assert E.compact_session_states(spark, out) is not None
     # Restart with the same checkpoints over all files: only the new file is read.
     E.run_to_end(E.ingest_events(E.raw_event_stream(spark, glob, files_per_batch=1), known, out, f"{out}/_ck"))
     E.run_to_end(E.session_state_stream(E.raw_event_stream(spark, glob, files_per_batch=1), known, out, f"{out}/_ck2"))
