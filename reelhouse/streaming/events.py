@@ -19,7 +19,6 @@ from reelhouse import schemas as S
 from reelhouse.plans import sessions as SX
 from reelhouse.plans import silver as SV
 from reelhouse.plans.gold import sessions_to_fact
-from reelhouse.streaming.hourly_state import day_counts
 
 SILVER_EVENT_COLUMNS = list(S.RAW_COLUMNS[S.LOGS])
 SESSION_FACT_COLUMNS = [
@@ -142,51 +141,13 @@ def current_session_facts(spark: SparkSession, out_root: str, history: DataFrame
     return facts.select(*SESSION_FACT_COLUMNS)
 
 
-HOURLY_OUTPUT = "hour_start timestamp_ntz, event_type string, events long, sessions long, customers long"
-HOURLY_STATE = (
-    "hours array<timestamp_ntz>, types array<string>, events array<long>, sessions array<array<string>>, "
-    "customers array<array<string>>"
-)
-# How late an event may arrive and still count in its hour: 30 days, plus one day of margin for
-# the order in which files arrive.
-LATENESS = "31 days"
-
-
-def hourly_state_stream(stream: DataFrame, known: dict[str, DataFrame], out_root: str, checkpoint: str,
-                        lateness: str = LATENESS) -> StreamingQuery:
-    """Hourly event, session and customer counts kept in streaming state (per day) with a watermark.
+def hourly_stream(stream: DataFrame, known: dict[str, DataFrame], out_root: str, checkpoint: str) -> StreamingQuery:
+    """Per batch: event counts per (hour, type, session, customer) to ``<out_root>/hourly``.
 
-    Cleansing and the orphan check run inside the streaming query (stream-static joins); the
-    per-hour state lives in Spark's state store and survives restarts through the checkpoint.
-    Each batch writes the hours it changed to its own folder; the latest row per hour wins.
+    The distinct sessions and customers of an hour are kept as rows on disk, not as in-memory
+    state of one task, so an hour or day holding a large share of the events is counted by
+    ordinary distributed aggregations; a late event simply adds a row to its own hour.
     """
-    cleansed = SV.apply_rules(stream, SV.log_rules(), stamp=False)
-    kept, _ = SV.split_orphans(cleansed, known, list(cleansed.columns))
-    events = kept.filter(F.col("event_timestamp").isNotNull() & F.col("event_type").isNotNull()).select(
-        F.to_date("event_timestamp").alias("day"), hour_start(F.col("event_timestamp")).alias("hour_start"),
-        "event_type", "session_id", "customer_id", F.col("event_timestamp").cast("timestamp").alias("_event_time"))
-    counted = (events.withWatermark("_event_time", lateness)
-               .groupBy("day")
-               .applyInPandasWithState(day_counts, HOURLY_OUTPUT, HOURLY_STATE, "update", "EventTimeTimeout"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch.withColumn("_batch", F.lit(batch_id)), f"{out_root}/hour_updates", batch_id)
-
-    return (counted.writeStream.foreachBatch(handle).outputMode("update").option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
-
-
-def latest_hourly_viewing(spark: SparkSession, out_root: str) -> DataFrame:
-    """The latest emitted totals per (hour, event type): the current hourly counts."""
-    updates = read_batches(spark, f"{out_root}/hour_updates")
-    latest = updates.groupBy("hour_start", "event_type").agg(
-        F.max_by(F.struct("events", "sessions", "customers"), F.col("_batch")).alias("r"))
-    return latest.select("hour_start", "event_type", F.col("r.events").alias("events"),
-                         F.col("r.sessions").alias("sessions"), F.col("r.customers").alias("customers"))
-
-
-def hourly_stream(stream: DataFrame, known: dict[str, DataFrame], out_root: str, checkpoint: str) -> StreamingQuery:
-    """Per batch: event counts per (hour, type, session, customer) to ``<out_root>/hourly``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         kept, _ = cleanse_batch(batch, known)
         counted = kept.filter(F.col("event_timestamp").isNotNull() & F.col("event_type").isNotNull()).groupBy(
@@ -210,6 +171,5 @@ def current_hourly_viewing(spark: SparkSession, out_root: str) -> DataFrame:
 __all__ = [
     "raw_event_stream", "known_id_sets", "cleanse_batch", "ingest_events", "session_state_stream",
     "session_states", "compact_session_states",
-    "current_session_facts", "hourly_stream", "current_hourly_viewing", "hourly_state_stream",
-    "latest_hourly_viewing", "run_to_end",
+    "current_session_facts", "hourly_stream", "current_hourly_viewing", "run_to_end",
 ]

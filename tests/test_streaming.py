@@ -46,18 +46,18 @@ def test_ingest_and_sessions_survive_a_restart(spark, data_root):
     assert rows_of_spark(facts, E.SESSION_FACT_COLUMNS) == rows_of_spark(expected, E.SESSION_FACT_COLUMNS)
 
 
-def test_hourly_state_over_batches_equals_batch_counts(spark, data_root):
+def test_hourly_counts_over_batches_equal_batch_counts(spark, data_root):
     source = os.path.join(data_root, "sf0.001")
     wh = Warehouse.from_parquet(spark, source)
     known = E.known_id_sets(wh.silver_customers, wh.silver_catalog)
     staging = tempfile.mkdtemp(prefix="chunks-")
     _write_chunks(spark, source, staging, [("", "LOG_00000000002000"), ("LOG_00000000002000", "LOG_99999999999999")])
     out = tempfile.mkdtemp(prefix="hourly-")
-    E.run_to_end(E.hourly_state_stream(E.raw_event_stream(spark, f"{staging}/chunk0/*.parquet", files_per_batch=1),
-                                       known, out, f"{out}/_ck"))
-    E.run_to_end(E.hourly_state_stream(E.raw_event_stream(spark, f"{staging}/chunk*/*.parquet", files_per_batch=1),
-                                       known, out, f"{out}/_ck"))
-    got = E.latest_hourly_viewing(spark, out)
+    E.run_to_end(E.hourly_stream(E.raw_event_stream(spark, f"{staging}/chunk0/*.parquet", files_per_batch=1),
+                                 known, out, f"{out}/_ck"))
+    E.run_to_end(E.hourly_stream(E.raw_event_stream(spark, f"{staging}/chunk*/*.parquet", files_per_batch=1),
+                                 known, out, f"{out}/_ck"))
+    got = E.current_hourly_viewing(spark, out)
     logs = wh.silver_logs.filter(F.col("event_timestamp").isNotNull() & F.col("event_type").isNotNull())
     expected = logs.groupBy(E.hour_start(F.col("event_timestamp")).alias("hour_start"), "event_type").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("session_id").alias("sessions"),
