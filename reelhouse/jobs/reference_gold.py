@@ -440,3 +440,48 @@ FROM one_fact GROUP BY 1, 2, 3""")
 FACT_ONE_PER_SESSION_SQL = with_silver(_ONE_CTES + """
 SELECT session_id, date_key, customer_id, device_key, plan_key, watch_time_minutes, rating, had_pause,
        session_start, peak_hour FROM one_fact""")
+
+_SUBSCRIPTION_FACT_CTE = """,
+fs AS (
+  SELECT h.customer_id, h.change_date, h.new_plan, h.payment_method,
+         CASE WHEN h.change_reason = 'CANCEL' THEN 1 ELSE 0 END AS is_churn,
+         CASE WHEN h.change_reason = 'UPGRADE' THEN 1 ELSE 0 END AS is_upgrade,
+         CASE WHEN h.change_reason = 'DOWNGRADE' THEN 1 ELSE 0 END AS is_downgrade,
+         CASE WHEN h.payment_status = 'FAILED' THEN 1 ELSE 0 END AS is_payment_failed
+  FROM s_history h JOIN s_customers c ON c.customer_id = h.customer_id WHERE h.new_plan IS NOT NULL
+)"""
+
+CUSTOMER_ENGAGEMENT_SUMMARY_SQL = with_silver(_SESSION_CTES + _SUBSCRIPTION_FACT_CTE + """
+, w AS (
+  SELECT customer_id, count(DISTINCT session_id) AS sessions, avg(watch_time_minutes::DOUBLE) AS avg_watch_time,
+         avg(is_completed::DOUBLE) AS completion_rate, avg(rating::DOUBLE) AS avg_rating,
+         sum(had_pause)::BIGINT AS paused_sessions
+  FROM fvs GROUP BY customer_id
+),
+f AS (
+  SELECT customer_id, max(is_upgrade) AS u, max(is_downgrade) AS d, max(is_payment_failed) AS p, max(is_churn) AS c
+  FROM fs GROUP BY customer_id
+)
+SELECT i.customer_id, coalesce(w.sessions, 0) AS sessions, w.avg_watch_time, w.completion_rate, w.avg_rating,
+       coalesce(w.paused_sessions, 0) AS paused_sessions, coalesce(f.u, 0) AS ever_upgraded,
+       coalesce(f.d, 0) AS ever_downgraded, coalesce(f.p, 0) AS ever_failed_payment, coalesce(f.c, 0) AS ever_cancelled
+FROM (SELECT DISTINCT customer_id FROM s_customers WHERE customer_id IS NOT NULL) i
+LEFT JOIN w ON w.customer_id = i.customer_id LEFT JOIN f ON f.customer_id = i.customer_id""")
+
+PAYMENT_FAILURE_RATES_SQL = with_silver(_SUBSCRIPTION_FACT_CTE + """
+SELECT year(change_date) AS year, upper(payment_method) AS payment_method, count(*) AS changes,
+       sum(is_payment_failed) AS failed, sum(is_payment_failed) / count(*)::DOUBLE AS failure_rate
+FROM fs WHERE new_plan <> 'FREE' AND change_date IS NOT NULL GROUP BY 1, 2""")
+
+CHURN_FEATURES_TRUE_PAUSES_SQL = with_silver(_SESSION_CTES + _SUBSCRIPTION_FACT_CTE + """
+, joined AS (
+  SELECT fs.customer_id, count(DISTINCT fv.session_id) AS total_sessions, avg(fv.watch_time_minutes::DOUBLE) AS avg_watch_time,
+         avg(fv.is_completed::DOUBLE) AS completion_rate, avg(fv.rating::DOUBLE) AS avg_rating,
+         max(fs.is_upgrade) AS had_upgrade, max(fs.is_downgrade) AS had_downgrade,
+         max(fs.is_payment_failed) AS had_failed_payment, max(fs.is_churn) AS is_churn
+  FROM fs LEFT JOIN fvs fv ON fs.customer_id = fv.customer_id GROUP BY fs.customer_id
+),
+pauses AS (SELECT customer_id, sum(had_pause)::BIGINT AS total_pauses FROM fvs GROUP BY customer_id)
+SELECT j.customer_id, j.total_sessions, j.avg_watch_time, j.completion_rate, j.avg_rating, p.total_pauses,
+       j.had_upgrade, j.had_downgrade, j.had_failed_payment, j.is_churn
+FROM joined j LEFT JOIN pauses p ON p.customer_id = j.customer_id""")
