@@ -485,3 +485,13 @@ pauses AS (SELECT customer_id, sum(had_pause)::BIGINT AS total_pauses FROM fvs G
 SELECT j.customer_id, j.total_sessions, j.avg_watch_time, j.completion_rate, j.avg_rating, p.total_pauses,
        j.had_upgrade, j.had_downgrade, j.had_failed_payment, j.is_churn
 FROM joined j LEFT JOIN pauses p ON p.customer_id = j.customer_id""")
+
+GENRE_WATCH_SHARE_SQL = with_silver(_ONE_CTES + """
+, attrs AS (SELECT content_id, min(genre) AS genre, min(content_type) AS content_type FROM s_catalog GROUP BY content_id),
+g AS (
+  SELECT year(f.session_start) AS year, a.genre, a.content_type, sum(f.watch_time_minutes)::DECIMAL(20,2) AS minutes,
+         count(*) AS sessions
+  FROM one_fact f JOIN attrs a ON a.content_id = f.content_id GROUP BY 1, 2, 3
+)
+SELECT year, genre, content_type, minutes, sessions,
+       minutes::DOUBLE / sum(minutes::DOUBLE) OVER (PARTITION BY year) AS share FROM g""")
