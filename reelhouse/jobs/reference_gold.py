@@ -416,10 +416,12 @@ TOP_TITLES_BY_MONTH_SQL = with_silver(_ONE_CTES + """
   SELECT date_trunc('month', session_start)::DATE AS month, content_id, sum(watch_time_minutes)::DECIMAL(20,2) AS minutes,
          count(*) AS sessions, count(DISTINCT customer_id) AS viewers
   FROM one_fact GROUP BY 1, 2
-)
-SELECT month, rank, content_id, minutes, sessions, viewers FROM (
-  SELECT *, row_number() OVER (PARTITION BY month ORDER BY minutes DESC, sessions DESC, content_id) AS rank FROM per)
-WHERE rank <= 10""")
+),
+titles AS (SELECT content_id, min(title) AS title FROM s_catalog GROUP BY content_id)
+SELECT r.month, r.rank, r.content_id, t.title, r.minutes, r.sessions, r.viewers FROM (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY minutes DESC, sessions DESC, content_id) AS rank FROM per) r
+JOIN titles t ON t.content_id = r.content_id
+WHERE r.rank <= 10""")
 
 WATCH_TIME_BY_COUNTRY_SQL = with_silver(_ONE_CTES + """
 , cust AS (SELECT customer_id, min(country) AS country FROM s_customers GROUP BY customer_id)
