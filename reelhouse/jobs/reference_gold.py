@@ -497,3 +497,18 @@ g AS (
 )
 SELECT year, genre, content_type, minutes, sessions,
        minutes::DOUBLE / sum(minutes::DOUBLE) OVER (PARTITION BY year) AS share FROM g""")
+
+STREAM_HOURLY_VIEWING_SQL = with_silver("""
+SELECT date_trunc('hour', event_timestamp) AS hour_start, event_type, count(*) AS events,
+       count(DISTINCT session_id) AS sessions, count(DISTINCT customer_id) AS customers
+FROM s_logs WHERE event_timestamp IS NOT NULL AND event_type IS NOT NULL GROUP BY 1, 2""")
+
+STREAM_QUALITY_MIX_SQL = with_silver(_SESSION_CTES + """
+, q AS (
+  SELECT date_trunc('month', l.event_timestamp)::DATE AS month, coalesce(d.device_category, 'Inconnu') AS device_category,
+         coalesce(l.quality_stream, 'UNKNOWN') AS quality, count(*) AS plays
+  FROM s_logs l LEFT JOIN devices d ON d.device_code = l.device_code
+  WHERE l.event_type = 'PLAY' AND l.event_timestamp IS NOT NULL GROUP BY 1, 2, 3
+)
+SELECT month, device_category, quality, plays,
+       plays / sum(plays) OVER (PARTITION BY month, device_category)::DOUBLE AS share FROM q""")
