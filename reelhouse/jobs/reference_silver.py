@@ -213,3 +213,29 @@ SILVER_SUBSCRIPTION_HISTORY_SQL = with_silver("SELECT * FROM s_history")
 SILVER_VIEWING_LOGS_SQL = with_silver("SELECT * FROM s_logs")
 ORPHAN_SUBSCRIPTION_RECORDS_SQL = with_silver("SELECT * FROM h_orphans")
 ORPHAN_VIEWING_EVENTS_SQL = with_silver("SELECT * FROM l_orphans")
+
+
+def _profile(sources: list[tuple[str, str]], expr_of, name: str) -> str:
+    """Distinct raw values of the given (table, column) pairs with one rule applied."""
+    union = " UNION ".join(f"SELECT {col} AS raw_value FROM {table}" for table, col in sources)
+    return f"SELECT raw_value, {expr_of(_t('raw_value'))} AS {name} FROM (SELECT DISTINCT raw_value FROM ({union}))"
+
+
+STANDARDIZE_COUNTRIES_SQL = _profile([("crm_customers", "country"), ("erp_content_catalog", "country_of_origin")],
+                                     _country, "country_code")
+STANDARDIZE_LANGUAGES_SQL = _profile([("erp_content_catalog", "original_language")], _language, "language")
+NORMALIZE_BOOLEANS_SQL = _profile([("crm_customers", "is_active"), ("erp_content_catalog", "is_original")], _bool, "flag")
+STANDARDIZE_GENRES_SQL = _profile([("erp_content_catalog", "genre")], _genre, "genre")
+TITLE_CASE_TITLES_SQL = _profile([("erp_content_catalog", "title")], _title, "title")
+
+CHURN_COMPLETE_CASES_SQL = """
+SELECT * FROM churn_examples
+WHERE total_sessions IS NOT NULL AND avg_watch_time IS NOT NULL AND NOT isnan(avg_watch_time)
+  AND completion_rate IS NOT NULL AND NOT isnan(completion_rate) AND avg_rating IS NOT NULL AND NOT isnan(avg_rating)
+  AND total_pauses IS NOT NULL AND had_upgrade IS NOT NULL AND had_downgrade IS NOT NULL
+  AND had_failed_payment IS NOT NULL AND is_churn IS NOT NULL"""
+
+CHURN_TRAIN_TEST_SPLIT_SQL = f"""
+SELECT customer_id, bucket, CASE WHEN bucket < 20 THEN 'test' ELSE 'train' END AS split FROM (
+  SELECT customer_id, (('0x' || substr(md5('42:' || customer_id), 1, 8))::UBIGINT % 100)::INTEGER AS bucket
+  FROM ({CHURN_COMPLETE_CASES_SQL}))"""
