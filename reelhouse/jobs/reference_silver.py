@@ -239,3 +239,56 @@ CHURN_TRAIN_TEST_SPLIT_SQL = f"""
 SELECT customer_id, bucket, CASE WHEN bucket < 20 THEN 'test' ELSE 'train' END AS split FROM (
   SELECT customer_id, (('0x' || substr(md5('42:' || customer_id), 1, 8))::UBIGINT % 100)::INTEGER AS bucket
   FROM ({CHURN_COMPLETE_CASES_SQL}))"""
+
+
+def _gender(x: str) -> str:
+    return (f"(CASE WHEN lower({x}) IN ('m', 'male', 'homme') THEN 'M' WHEN lower({x}) IN ('f', 'female', 'femme') "
+            f"THEN 'F' WHEN lower({x}) IN ('other', 'autre') THEN 'Other' END)")
+
+
+def _quality(x: str) -> str:
+    return f"(CASE WHEN upper({x}) IN ('SD', 'HD', '4K') THEN upper({x}) END)"
+
+
+def _content_type(x: str) -> str:
+    k = f"lower(strip_accents({x}))"
+    return f"(CASE WHEN {k} IN ('series', 'serie') THEN 'Series' WHEN {k} IN ('movie', 'film') THEN 'Movie' END)"
+
+
+def _maturity(x: str) -> str:
+    k = f"regexp_replace(upper({x}), '[^A-Z0-9]', '', 'g')"
+    return (f"(CASE {k} WHEN 'PG' THEN 'PG' WHEN 'PG13' THEN 'PG-13' WHEN 'TV14' THEN 'TV-14' "
+            f"WHEN 'TVMA' THEN 'TV-MA' WHEN 'TVG' THEN 'TV-G' END)")
+
+
+def _int_in(pattern: str, lo: int | None, hi: int | None):
+    def rule(x: str) -> str:
+        bound = f" AND TRY_CAST({x} AS INTEGER) BETWEEN {lo} AND {hi}" if lo is not None else ""
+        return f"(CASE WHEN regexp_matches({x}, '{pattern}'){bound} THEN TRY_CAST({x} AS INTEGER) END)"
+    return rule
+
+
+def _positive_seconds(x: str) -> str:
+    return f"(CASE WHEN regexp_matches({x}, '^[0-9]+$') AND TRY_CAST({x} AS INTEGER) > 0 THEN TRY_CAST({x} AS INTEGER) END)"
+
+
+def _price(x: str) -> str:
+    return (f"(CASE WHEN regexp_matches({x}, '^[+-]?[0-9]+([.][0-9]+)?$') AND TRY_CAST({x} AS DECIMAL(38,10)) "
+            f"IN (0, 7.99, 13.99, 17.99) THEN TRY_CAST({x} AS DECIMAL(38,10))::DECIMAL(10,2) END)")
+
+
+STANDARDIZE_GENDERS_SQL = _profile([("crm_customers", "gender")], _gender, "gender")
+STANDARDIZE_QUALITY_SQL = _profile([("erp_viewing_logs", "quality_stream")], _quality, "quality")
+STANDARDIZE_CONTENT_TYPES_SQL = _profile([("erp_content_catalog", "content_type")], _content_type, "content_type")
+STANDARDIZE_MATURITY_SQL = _profile([("erp_content_catalog", "maturity_rating")], _maturity, "maturity_rating")
+VALIDATE_RELEASE_YEARS_SQL = _profile([("erp_content_catalog", "release_year")], _int_in("^[0-9]+$", 1920, 2025),
+                                      "release_year")
+VALIDATE_EPISODE_DURATIONS_SQL = _profile([("erp_content_catalog", "avg_episode_duration_min")],
+                                          _int_in("^[+-]?[0-9]+$", 5, 240), "avg_episode_duration_min")
+VALIDATE_DURATIONS_SQL = _profile([("erp_viewing_logs", "duration_seconds")], _positive_seconds, "duration_seconds")
+VALIDATE_PRICES_SQL = _profile([("crm_customers", "monthly_price")], _price, "monthly_price")
+STANDARDIZE_PLANS_SQL = f"""
+SELECT raw_value, plan_name, CASE plan_name WHEN 'FREE' THEN 1 WHEN 'BASIC' THEN 2 WHEN 'STANDARD' THEN 3
+       WHEN 'PREMIUM' THEN 4 END AS plan_key
+FROM ({_profile([("crm_customers", "plan_name"), ("crm_subscription_history", "old_plan"),
+                 ("crm_subscription_history", "new_plan")], _plan, "plan_name")})"""
