@@ -292,3 +292,51 @@ SELECT raw_value, plan_name, CASE plan_name WHEN 'FREE' THEN 1 WHEN 'BASIC' THEN
        WHEN 'PREMIUM' THEN 4 END AS plan_key
 FROM ({_profile([("crm_customers", "plan_name"), ("crm_subscription_history", "old_plan"),
                  ("crm_subscription_history", "new_plan")], _plan, "plan_name")})"""
+
+
+def _timestamp(x: str) -> str:
+    return f"""(CASE
+      WHEN regexp_matches({x}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[ T][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}$')
+        THEN try_strptime(replace({x}, 'T', ' '), '%Y-%m-%d %H:%M:%S')
+      WHEN regexp_matches({x}, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}$')
+        THEN try_strptime({x}, '%d/%m/%Y %H:%M')
+      WHEN regexp_matches({x}, '^[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}}$')
+        THEN try_strptime({x}, '%d/%m/%Y %H:%M:%S')
+      WHEN regexp_matches({x}, '^[0-9]+$') AND length({x}) <= 12 THEN make_timestamp(TRY_CAST({x} AS BIGINT) * 1000000)
+    END)"""
+
+
+def _birth(x: str) -> str:
+    return f"(CASE WHEN {_date(x)} <> DATE '1900-01-01' THEN {_date(x)} END)"
+
+
+CLEAN_EVENT_TIMESTAMPS_SQL = _profile([("erp_viewing_logs", "event_timestamp")], _timestamp, "event_time")
+
+CLEAN_DATES_SQL = " UNION ALL ".join(
+    f"SELECT '{label}' AS column_name, raw_value, {rule(_t('raw_value'))} AS parsed_date "
+    f"FROM (SELECT DISTINCT {col} AS raw_value FROM {table})"
+    for label, table, col, rule in [
+        ("birth_date", "crm_customers", "birth_date", _birth),
+        ("signup_date", "crm_customers", "signup_date", _date),
+        ("plan_start_date", "crm_customers", "plan_start_date", _date),
+        ("last_login", "crm_customers", "last_login", _date),
+        ("change_date", "crm_subscription_history", "change_date", _date),
+        ("date_added_platform", "erp_content_catalog", "date_added_platform", _date),
+    ])
+
+DERIVE_CUSTOMER_AGE_SQL = f"""
+SELECT raw_value, birth_date,
+       CASE WHEN birth_date <= {_AS_OF} THEN (year({_AS_OF}) - year(birth_date)
+         - CASE WHEN (month(birth_date), day(birth_date)) > (1, 1) THEN 1 ELSE 0 END)::INTEGER END AS age
+FROM (SELECT raw_value, {_birth(_t('raw_value'))} AS birth_date
+      FROM (SELECT DISTINCT birth_date AS raw_value FROM crm_customers))"""
+
+NULL_FUTURE_LOGINS_SQL = f"""
+SELECT raw_value, CASE WHEN d <= {_AS_OF} THEN d END AS last_login, CASE WHEN d > {_AS_OF} THEN 1 ELSE 0 END AS is_future
+FROM (SELECT raw_value, {_date(_t('raw_value'))} AS d FROM (SELECT DISTINCT last_login AS raw_value FROM crm_customers))"""
+
+VALIDATE_RATINGS_SQL = f"""
+SELECT event_type, rating_given,
+       CASE WHEN upper({_t('event_type')}) = 'RATE' AND regexp_matches({_t('rating_given')}, '^[1-5]$')
+            THEN TRY_CAST({_t('rating_given')} AS INTEGER) END AS rating
+FROM (SELECT DISTINCT event_type, rating_given FROM erp_viewing_logs)"""
