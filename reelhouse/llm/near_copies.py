@@ -7,8 +7,8 @@ shingles before a pair is compared; the cheapest length by estimate wins. Estima
 the work: any order and any length give the same links.
 
 Documents with equal shingle sets are one node. Within the list of a shingle, nodes are first compared
-with one of them, which joins most of a large group of near copies; after that only pairs from
-different groups are left to compare.
+with a few heads of the list, then with more, and last with all; each time only pairs from different
+groups are left. So a large group of near copies comes together without comparing all its pairs.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -30,6 +30,7 @@ SIMILAR_PERCENT = 80
 MOST_MATCHES = 4
 COMMON_KEPT = 1 << 18
 COMPARE_COST = 20
+HEADS = (8, 64, None)  # nodes of each list to compare the others with, in turn; the last are all
 
 _SCANNED = pa.schema([("doc_id", pa.int64()), ("text_code", pa.int64()), ("set_key", pa.binary()), ("n", pa.int64()),
                       ("need", pa.int32()), ("prefix", pa.list_(pa.int64()))])
@@ -126,11 +127,41 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch(_PAIR, *(zip(*kept, strict=True) if kept else ([], [])))
 
 
-def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _compare(pairs: DataFrame, texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` whose whole shingle sets are as similar as asked."""
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = nodes.join(ends, "node", "left_semi").select("node", "set_key", "text_code").checkpoint()
+    sets = _shingle_sets(texts, BitTable.of(wanted, "text_code")).join(wanted, "set_key").checkpoint()
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
     other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("other"))
     return pairs.join(other, "b").join(one, "a").select("a", "one", "b", "other").mapInArrow(
-        _similar, "a long, b long")
+        _similar, "a long, b long").checkpoint()
+
+
+def _promising(matches: DataFrame) -> DataFrame:
+    """Pairs that can still be similar, from a row for each shingle that two prefixes share.
+
+    A shared shingle outside the prefixes comes after the last one inside, so what follows that
+    place in the shorter rest bounds the shingles not yet seen.
+    """
+    unseen = F.least(F.col("n_a") - F.max("at_a"), F.col("n_b") - F.max("at_b")) - 1
+    return (
+        matches.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILAR_PERCENT)
+        .groupBy("a", "b", "n_a", "n_b").agg(
+            F.count(F.lit(1)).alias("shared"), F.first(F.least("need_a", "need_b")).alias("need"), unseen.alias("unseen"))
+        .where("shared >= need")
+        .where((F.col("shared") + F.col("unseen")) * (100 + SIMILAR_PERCENT) >= (F.col("n_a") + F.col("n_b")) * SIMILAR_PERCENT)
+        .select("a", "b")
+    )
+
+
+def _side(lists: DataFrame, name: str) -> DataFrame:
+    return lists.select("code", F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("n", "need", "at", "root")))
+
+
+def _turn(node: str) -> Column:
+    """The order of nodes, the same in every list, so that a large group has the same heads in each."""
+    return F.struct(F.xxhash64(node), node)
 
 
 def near_copy_groups(documents: DataFrame) -> DataFrame:
@@ -144,33 +175,28 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
     documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     scanned = _scan(documents)
     nodes = scanned.where("n > 0").groupBy("set_key").agg(F.min("row_id").alias("node"))
-    firsts = scanned.join(nodes.select(F.col("node").alias("row_id")), "row_id", "left_semi")
+    firsts = scanned.join(nodes.select("node"), F.col("row_id") == F.col("node"))
 
-    lists = firsts.select(F.col("row_id").alias("node"), "n", "need", F.explode("prefix").alias("code"))
+    lists = firsts.select("node", F.col("node").alias("root"), "n", "need", F.posexplode("prefix").alias("at", "code"))
     met = lists.groupBy("code").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1").select("code")
     lists = lists.join(met, "code").checkpoint()
 
-    wanted = firsts.join(lists.select(F.col("node").alias("row_id")).distinct(), "row_id", "left_semi").select(
-        "text_code", "set_key", F.col("row_id").alias("node")).checkpoint()
-    sets = _shingle_sets(documents.select("text"), BitTable.of(wanted, "text_code")).join(
-        wanted, "set_key").select("node", "shingles").checkpoint()
-
-    alike_in_size = F.least("n", "n_a") * 100 >= F.greatest("n", "n_a") * SIMILAR_PERCENT
-    heads = lists.groupBy("code").agg(F.min(F.struct("node", "n")).alias("head"))
-    first_pairs = lists.join(heads, "code").withColumn("n_a", F.col("head.n")).where(
-        (F.col("node") != F.col("head.node")) & alike_in_size
-    ).select(F.col("head.node").alias("a"), F.col("node").alias("b")).distinct().checkpoint()
-    links = _compare(first_pairs, sets).checkpoint()
-
-    lists = lists.join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = lists.groupBy("code").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    lists = lists.join(mixed.select("code"), "code").checkpoint()
-    left = lists.select("code", *(F.col(c).alias(f"{c}_a") for c in ("node", "n", "need", "root")))
-    rest = lists.join(left, "code").where((F.col("node_a") < F.col("node")) & (F.col("root_a") != F.col("root")) & alike_in_size)
-    rest = rest.groupBy(F.col("node_a").alias("a"), F.col("node").alias("b")).agg(
-        F.count(F.lit(1)).alias("shared"), F.first(F.least("need_a", "need")).alias("asked")
-    ).where("shared >= asked").join(first_pairs, ["a", "b"], "left_anti").select("a", "b")
-    groups = components(links.union(_compare(rest, sets)))
+    texts = documents.select("text")
+    place = F.row_number().over(Window.partitionBy("code").orderBy(_turn("node")))
+    groups = links = compared = None
+    for heads in HEADS:
+        if groups:
+            lists = lists.drop("root").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+            mixed = lists.groupBy("code").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+            lists = lists.join(mixed.select("code"), "code").checkpoint()
+        first = lists.withColumn("place", place).where(F.col("place") <= heads) if heads else lists
+        pairs = _promising(_side(first, "a").join(_side(lists, "b"), "code").where(
+            (_turn("a") < _turn("b")) & (F.col("root_a") != F.col("root_b"))))
+        pairs = (pairs.join(compared, ["a", "b"], "left_anti") if compared else pairs).checkpoint()
+        found = _compare(pairs, texts, firsts)
+        compared = compared.union(pairs) if compared else pairs
+        links = links.union(found) if links else found
+        groups = components(links)
 
     found = scanned.select("doc_id", "n", "row_id", "set_key").join(nodes, "set_key", "left").join(
         groups, "node", "left").select("doc_id", "n", F.coalesce("root", "node", "row_id").alias("root")).checkpoint()
