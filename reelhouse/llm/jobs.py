@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
+from reelhouse.llm.archives import assemble_captures, capture_report, read_records, write_archives
 from reelhouse.llm.contamination import contamination_report
 from reelhouse.llm.near_copies import near_copy_groups
+from reelhouse.llm.sharding import place_rows
+from reelhouse.llm.url_filter import judge_urls
+from reelhouse.session import checkpoint_root
+
+SHARDS = tuple(f"shard-{k:03}" for k in range(64))
+SITE_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,3 +29,20 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to, so that one of each can stay."""
     return near_copy_groups(_table(spark, folder, "documents"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may enter the corpus, by its address alone."""
+    return judge_urls(_table(spark, folder, "pages"), SITE_RULES)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The training shard of each document; few documents move when the number of shards changes."""
+    return place_rows(_table(spark, folder, "documents").select("doc_id"), "doc_id", SHARDS)
+
+
+def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC files in the shared folder, read them back and report each capture."""
+    archive = f"{checkpoint_root(spark)}/warc-{uuid4().hex}"
+    write_archives(_table(spark, folder, "pages"), archive)
+    return capture_report(assemble_captures(read_records(spark, archive, with_content=False)))
