@@ -14,25 +14,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.bits import BitTable
-from reelhouse.llm.words import WordCodes, batch, runs, signed, utf8
+from reelhouse.llm.words import WordCodes, batch, plain_words, runs, signed, utf8
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 5
 
-_KEPT = bytes(c if c >= 0x80 or 0x30 <= c <= 0x39 or 0x61 <= c <= 0x7A else c + 32 if 0x41 <= c <= 0x5A else 32
-              for c in range(256))
-
 _WINDOWS = pa.schema([("window", pa.string()), ("size", pa.int32()), ("offset", pa.int32()),
                       ("code", pa.int64()), ("shingle", pa.int32()), ("item_id", pa.string())])
 _MATCH = pa.struct([("code", pa.int64()), ("at", pa.int32()), ("lead", pa.int32()), ("around", pa.string())])
 _SCANNED = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("matches", pa.list_(_MATCH))])
 
 
-def plain_words(text: bytes | None) -> list[bytes]:
-    """Runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased."""
-    return text.translate(_KEPT).split() if text else []
-
-
 def _cut_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each shingle of each window of each item."""
     codes = WordCodes()

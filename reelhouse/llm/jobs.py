@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+import os
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelhouse.llm.archives import assemble_captures, capture_report, read_records, write_archives
 from reelhouse.llm.contamination import contamination_report
 from reelhouse.llm.near_copies import near_copy_groups
+from reelhouse.llm.nearest import top_by_inner_product
+from reelhouse.llm.pieces import PieceVocabulary, encode_documents
+from reelhouse.llm.repeated_lines import drop_repeated_lines
 from reelhouse.llm.sharding import place_rows
+from reelhouse.llm.toxicity import toxicity_report
 from reelhouse.llm.url_filter import judge_urls
 from reelhouse.session import checkpoint_root
 
+PIECE_MODEL = "piece_bpe_32k.model"  # in the folder that TOKENIZER_DIR names
 SHARDS = tuple(f"shard-{k:03}" for k in range(64))
 SITE_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
@@ -46,3 +53,24 @@ def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
     archive = f"{checkpoint_root(spark)}/warc-{uuid4().hex}"
     write_archives(_table(spark, folder, "pages"), archive)
     return capture_report(assemble_captures(read_records(spark, archive, with_content=False)))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic and where, so that such text can be kept out."""
+    return toxicity_report(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five most similar vectors for every fiftieth one, to judge approximate indexes by."""
+    return top_by_inner_product(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of each document, with the text decoded from them."""
+    vocabulary = PieceVocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    return encode_documents(_table(spark, folder, "documents"), vocabulary)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that an earlier one already has."""
+    return drop_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "text", "dropped_lines")

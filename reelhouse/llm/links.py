@@ -1,10 +1,14 @@
-"""Groups of linked rows, found by repeatedly pointing each row at its smallest neighbour."""
+"""Links between similar rows, and the groups that links make."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+HEADS = (8, 64, None)  # rows of each list to compare the others with, in turn; the last are all
+
 
 def _hang_larger(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest node next to it."""
@@ -38,3 +42,35 @@ def components(links: DataFrame) -> DataFrame:
         if now == seen:
             return edges.withColumnRenamed("to", "root")
         seen = now
+
+
+def turn(node: str) -> Column:
+    """An order of nodes that is the same in every list, so that a large group has the same heads in each."""
+    return F.struct(F.xxhash64(node), node)
+
+
+def grouped_by_lists(lists: DataFrame, pair_up: Callable[[DataFrame, DataFrame], DataFrame],
+                     compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``(node, root)`` of the groups that similar nodes make, given lists of nodes that may be similar.
+
+    ``lists`` has ``code`` (the list), ``node`` and what ``pair_up`` needs; it gets ``root``, the node's
+    group so far. ``pair_up(heads, lists)`` returns the pairs ``(a, b)`` to compare, of nodes from
+    different groups; ``compare`` keeps the similar ones. All nodes of a list first meet a few heads,
+    then more, then all that are still in other groups: no link between groups is missed, and a large
+    group of copies comes together without comparing all its pairs.
+    """
+    lists = lists.withColumn("root", F.col("node"))
+    place = F.row_number().over(Window.partitionBy("code").orderBy(turn("node")))
+    groups = links = compared = None
+    for heads in HEADS:
+        if groups:
+            lists = lists.drop("root").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
+            mixed = lists.groupBy("code").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+            lists = lists.join(mixed.select("code"), "code").checkpoint()
+        pairs = pair_up(lists.withColumn("place", place).where(F.col("place") <= heads) if heads else lists, lists)
+        pairs = (pairs.join(compared, ["a", "b"], "left_anti") if compared else pairs).checkpoint()
+        found = compare(pairs).checkpoint()
+        compared = compared.union(pairs) if compared else pairs
+        links = links.union(found) if links else found
+        groups = components(links)
+    return groups

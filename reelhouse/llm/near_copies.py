@@ -6,9 +6,8 @@ one. A document whose prefix holds common shingles takes a longer prefix and so
 shingles before a pair is compared; the cheapest length by estimate wins. Estimates only steer
 the work: any order and any length give the same links.
 
-Documents with equal shingle sets are one node. Within the list of a shingle, nodes are first compared
-with a few heads of the list, then with more, and last with all; each time only pairs from different
-groups are left. So a large group of near copies comes together without comparing all its pairs.
+Documents with equal shingle sets are one node, and each shingle lists the nodes that have it in their
+prefix.
 """
 
 from __future__ import annotations
@@ -17,12 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from reelhouse.llm.bits import BitTable
-from reelhouse.llm.links import components
+from reelhouse.llm.links import grouped_by_lists, turn
 from reelhouse.llm.words import WordCodes, batch, shingle_set, signed, spaced_words, utf8
 
 SHINGLE_WORDS = 5
@@ -30,7 +29,6 @@ SIMILAR_PERCENT = 80
 MOST_MATCHES = 4
 COMMON_KEPT = 1 << 18
 COMPARE_COST = 20
-HEADS = (8, 64, None)  # nodes of each list to compare the others with, in turn; the last are all
 
 _SCANNED = pa.schema([("doc_id", pa.int64()), ("text_code", pa.int64()), ("set_key", pa.binary()), ("n", pa.int64()),
                       ("need", pa.int32()), ("prefix", pa.list_(pa.int64()))])
@@ -135,7 +133,7 @@ def _compare(pairs: DataFrame, texts: DataFrame, nodes: DataFrame) -> DataFrame:
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
     other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("other"))
     return pairs.join(other, "b").join(one, "a").select("a", "one", "b", "other").mapInArrow(
-        _similar, "a long, b long").checkpoint()
+        _similar, "a long, b long")
 
 
 def _promising(matches: DataFrame) -> DataFrame:
@@ -159,11 +157,6 @@ def _side(lists: DataFrame, name: str) -> DataFrame:
     return lists.select("code", F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("n", "need", "at", "root")))
 
 
-def _turn(node: str) -> Column:
-    """The order of nodes, the same in every list, so that a large group has the same heads in each."""
-    return F.struct(F.xxhash64(node), node)
-
-
 def near_copy_groups(documents: DataFrame) -> DataFrame:
     """For each row of ``documents(doc_id, text)``: doc_id, n_shingles, component_id.
 
@@ -177,26 +170,15 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
     nodes = scanned.where("n > 0").groupBy("set_key").agg(F.min("row_id").alias("node"))
     firsts = scanned.join(nodes.select("node"), F.col("row_id") == F.col("node"))
 
-    lists = firsts.select("node", F.col("node").alias("root"), "n", "need", F.posexplode("prefix").alias("at", "code"))
+    lists = firsts.select("node", "n", "need", F.posexplode("prefix").alias("at", "code"))
     met = lists.groupBy("code").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1").select("code")
     lists = lists.join(met, "code").checkpoint()
 
-    texts = documents.select("text")
-    place = F.row_number().over(Window.partitionBy("code").orderBy(_turn("node")))
-    groups = links = compared = None
-    for heads in HEADS:
-        if groups:
-            lists = lists.drop("root").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            mixed = lists.groupBy("code").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-            lists = lists.join(mixed.select("code"), "code").checkpoint()
-        first = lists.withColumn("place", place).where(F.col("place") <= heads) if heads else lists
-        pairs = _promising(_side(first, "a").join(_side(lists, "b"), "code").where(
-            (_turn("a") < _turn("b")) & (F.col("root_a") != F.col("root_b"))))
-        pairs = (pairs.join(compared, ["a", "b"], "left_anti") if compared else pairs).checkpoint()
-        found = _compare(pairs, texts, firsts)
-        compared = compared.union(pairs) if compared else pairs
-        links = links.union(found) if links else found
-        groups = components(links)
+    def pair_up(heads: DataFrame, others: DataFrame) -> DataFrame:
+        return _promising(_side(heads, "a").join(_side(others, "b"), "code").where(
+            (turn("a") < turn("b")) & (F.col("root_a") != F.col("root_b"))))
+
+    groups = grouped_by_lists(lists, pair_up, lambda pairs: _compare(pairs, documents.select("text"), firsts))
 
     found = scanned.select("doc_id", "n", "row_id", "set_key").join(nodes, "set_key", "left").join(
         groups, "node", "left").select("doc_id", "n", F.coalesce("root", "node", "row_id").alias("root")).checkpoint()

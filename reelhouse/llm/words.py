@@ -11,6 +11,9 @@ from xxhash import xxh64_intdigest
 _REMEMBERED = 300_000
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
+# Each byte as it stands in a plain word: lower-cased, or a space where it cannot stand in one.
+PLAIN_BYTES = bytes(c if c >= 0x80 or 0x30 <= c <= 0x39 or 0x61 <= c <= 0x7A else c + 32 if 0x41 <= c <= 0x5A else 32
+                    for c in range(256))
 
 
 def utf8(column: pa.Array) -> list[bytes | None]:
@@ -24,6 +27,11 @@ def spaced_words(text: bytes | None) -> list[bytes]:
     return text.lower().split() if text else []
 
 
+def plain_words(text: bytes | None) -> list[bytes]:
+    """Runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased."""
+    return text.translate(PLAIN_BYTES).split() if text else []
+
+
 class WordCodes(dict):
     """Maps a word to its 64-bit code and remembers a bounded number of them."""
 
