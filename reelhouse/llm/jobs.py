@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.llm.archives import assemble_captures, capture_report, read_records, write_archives
 from reelhouse.llm.contamination import contamination_report
+from reelhouse.llm.language_model import held_out_scores
 from reelhouse.llm.near_copies import near_copy_groups
 from reelhouse.llm.nearest import top_by_inner_product
 from reelhouse.llm.pieces import PieceVocabulary, encode_documents
@@ -28,6 +29,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def shared_vocabulary() -> PieceVocabulary:
+    """The public piece vocabulary of the corpus."""
+    return PieceVocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is benchmark text, so that evaluation stays honest."""
     return contamination_report(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
@@ -67,10 +73,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def piece_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of each document, with the text decoded from them."""
-    vocabulary = PieceVocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    return encode_documents(_table(spark, folder, "documents"), vocabulary)
+    return encode_documents(_table(spark, folder, "documents"), shared_vocabulary())
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that an earlier one already has."""
     return drop_repeated_lines(_table(spark, folder, "documents")).select("doc_id", "text", "dropped_lines")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each text is under a model of the others, to find text that reads unlike the corpus."""
+    return held_out_scores(_table(spark, folder, "documents"), f"{checkpoint_root(spark)}/language-model-{uuid4().hex}")

@@ -29,6 +29,7 @@ REJECTED_FROM = 0.7
 _WEIGHTS = 1 << 18
 _BEGINNINGS = (4, 5, 6)  # bytes
 _SURPRISE = 30.0  # likelihood-ratio statistic; chance alone passes it for about one feature in 20 million
+_REMEMBERED = 300_000
 _DOUBT = 0.05  # less likely words do not add up over a long text
 _SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 _SCORED = pa.schema([("doc_id", pa.int64()), ("score", pa.float64()), ("spans", pa.list_(_SPAN))])
@@ -176,6 +177,25 @@ def _spans(text: bytes, toxic: np.ndarray) -> list[dict[str, int]]:
     return spans
 
 
+def _judge(texts: list[bytes | None], model: ToxicWords, known: dict[bytes, float]) -> Iterator[tuple[float, np.ndarray]]:
+    """Score and toxic words of each text; ``known`` remembers what words say."""
+    for text in texts:
+        if len(known) > _REMEMBERED:
+            known.clear()
+        evidence = []
+        for word in plain_words(text):
+            value = known.get(word)
+            if value is None:
+                value = known[word] = model.evidence(word)
+            evidence.append(value)
+        # Far from any evidence the field finds nothing, so clean texts need no pass.
+        if not evidence or max(evidence) < model.bias / 2:
+            yield 0.0, np.zeros(0, bool)
+            continue
+        toxic = model.marginals(_sequences(np.array(evidence), -np.inf))[0].ravel()[:len(evidence)]
+        yield float(1 - np.prod(1 - toxic[toxic > _DOUBT])), toxic > 0.5
+
+
 def score_toxicity(documents: DataFrame, model: ToxicWords) -> DataFrame:
     """``doc_id, score, spans`` for each row of ``documents(doc_id, text)``.
 
@@ -186,33 +206,27 @@ def score_toxicity(documents: DataFrame, model: ToxicWords) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, float] = {}
         for b in batches:
-            texts, evidence = utf8(b["text"]), []
-            for text in texts:
-                if len(known) > 300_000:
-                    known.clear()
-                own = []
-                for word in plain_words(text):
-                    value = known.get(word)
-                    if value is None:
-                        value = known[word] = model.evidence(word)
-                    own.append(value)
-                evidence.append(own)
-            scores, spans = [], []
-            for text, own in zip(texts, evidence, strict=True):
-                # Far from any evidence the field finds nothing, so clean texts need no pass.
-                if not own or max(own) < model.bias / 2:
-                    scores.append(0.0)
-                    spans.append([])
-                    continue
-                toxic = model.marginals(_sequences(np.array(own), -np.inf))[0].ravel()[:len(own)]
-                scores.append(float(1 - np.prod(1 - toxic[toxic > _DOUBT])))
-                spans.append(_spans(text, toxic > 0.5) if (toxic > 0.5).any() else [])
+            texts, scores, spans = utf8(b["text"]), [], []
+            for text, (value, toxic) in zip(texts, _judge(texts, model, known), strict=True):
+                scores.append(value)
+                spans.append(_spans(text, toxic) if toxic.any() else [])
             yield batch(_SCORED, b["doc_id"], scores, spans)
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         score, "doc_id long, score double, spans array<struct<start:int,end:int>>")
 
 
+def without_toxic(documents: DataFrame, model: ToxicWords) -> DataFrame:
+    """The rows of ``documents``, with all columns, whose ``text`` scores below REJECTED_FROM."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[bytes, float] = {}
+        for b in batches:
+            yield b.filter(pa.array([value < REJECTED_FROM for value, _ in _judge(utf8(b["text"]), model, known)], pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def is_held_out(parts: int, part: int):
     """Whether a document's id falls into the part that no label is learned from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part, F.lit(False))
