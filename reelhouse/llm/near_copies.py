@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
 from reelhouse.llm.bits import BitTable
 from reelhouse.llm.links import grouped_by_lists, turn
@@ -30,10 +30,10 @@ MOST_MATCHES = 4
 COMMON_KEPT = 1 << 18
 COMPARE_COST = 20
 
-_SCANNED = pa.schema([("doc_id", pa.int64()), ("text_code", pa.int64()), ("set_key", pa.binary()), ("n", pa.int64()),
+_SCANNED = pa.schema([("doc_id", pa.int64()), ("row_code", pa.int64()), ("set_key", pa.binary()), ("n", pa.int64()),
                       ("need", pa.int32()), ("prefix", pa.list_(pa.int64()))])
 _COUNTED = pa.schema([("code", pa.int64()), ("uses", pa.int64())])
-_SETS = pa.schema([("set_key", pa.binary()), ("shingles", pa.binary())])
+_SETS = pa.schema([("row_code", pa.int64()), ("shingles", pa.binary())])
 _PAIR = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
@@ -83,34 +83,24 @@ def _scan(documents: DataFrame) -> DataFrame:
             for text in utf8(b["text"]):
                 found = shingle_set(codes.of(spaced_words(text)), SHINGLE_WORDS)
                 need, prefix = _prefix(found, common, uses) if len(found) else (0, found)
-                rows.append((np.uint64(xxh3_64_intdigest(text or b"")).astype(np.int64), xxh3_128_digest(found.tobytes()),
-                             len(found), need, signed(prefix)))
-            yield batch(_SCANNED, b["doc_id"], *(zip(*rows, strict=True) if rows else [[]] * 5))
+                rows.append((xxh3_128_digest(found.tobytes()), len(found), need, signed(prefix)))
+            yield batch(_SCANNED, b["doc_id"], b["row_code"], *(zip(*rows, strict=True) if rows else [[]] * 4))
 
     return documents.mapInArrow(
-        scan, "doc_id long, text_code long, set_key binary, n long, need int, prefix array<long>"
+        scan, "doc_id long, row_code long, set_key binary, n long, need int, prefix array<long>"
     ).withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
 
 
-def _shingle_sets(texts: DataFrame, wanted: BitTable) -> DataFrame:
-    """The whole shingle sets of the wanted texts, each set once."""
+def _shingle_sets(documents: DataFrame, wanted: BitTable) -> DataFrame:
+    """The whole shingle sets of the rows that may be wanted."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, sent = WordCodes(), set()
+        codes = WordCodes()
         for b in batches:
-            texts = utf8(b["text"])
-            text_codes = np.fromiter((xxh3_64_intdigest(t or b"") for t in texts), np.uint64, len(texts))
-            keys, sets = [], []
-            for k in wanted.may_hold(text_codes).nonzero()[0]:
-                if text_codes[k] not in sent:
-                    sent.add(text_codes[k])
-                    found = shingle_set(codes.of(spaced_words(texts[k])), SHINGLE_WORDS).tobytes()
-                    keys.append(xxh3_128_digest(found))
-                    sets.append(found)
-            yield batch(_SETS, keys, sets)
+            b = b.filter(pa.array(wanted.may_hold(b["row_code"].to_numpy())))
+            yield batch(_SETS, b["row_code"], [shingle_set(codes.of(spaced_words(t)), SHINGLE_WORDS).tobytes() for t in utf8(b["text"])])
 
-    return texts.mapInArrow(read, "set_key binary, shingles binary").groupBy("set_key").agg(
-        F.first("shingles").alias("shingles"))
+    return documents.select("row_code", "text").mapInArrow(read, "row_code long, shingles binary")
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,11 +115,11 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch(_PAIR, *(zip(*kept, strict=True) if kept else ([], [])))
 
 
-def _compare(pairs: DataFrame, texts: DataFrame, nodes: DataFrame) -> DataFrame:
+def _compare(pairs: DataFrame, documents: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs ``(a, b)`` whose whole shingle sets are as similar as asked."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = nodes.join(ends, "node", "left_semi").select("node", "set_key", "text_code").checkpoint()
-    sets = _shingle_sets(texts, BitTable.of(wanted, "text_code")).join(wanted, "set_key").checkpoint()
+    wanted = nodes.join(ends, "node", "left_semi").select("node", "row_code").checkpoint()
+    sets = _shingle_sets(documents, BitTable.of(wanted, "row_code")).join(wanted, "row_code").checkpoint()
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
     other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("other"))
     return pairs.join(other, "b").join(one, "a").select("a", "one", "b", "other").mapInArrow(
@@ -165,20 +155,21 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
     missing and empty texts have none and link with nothing. Rows without an id take part in links,
     and a group of only such rows has no component_id.
     """
-    documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    documents = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).withColumn(
+        "row_code", F.xxhash64("doc_id", "text"))
     scanned = _scan(documents)
     nodes = scanned.where("n > 0").groupBy("set_key").agg(F.min("row_id").alias("node"))
     firsts = scanned.join(nodes.select("node"), F.col("row_id") == F.col("node"))
 
-    lists = firsts.select("node", "n", "need", F.posexplode("prefix").alias("at", "code"))
+    lists = firsts.select("node", "n", "need", F.posexplode("prefix").alias("at", "code")).repartition("code")
     met = lists.groupBy("code").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1").select("code")
-    lists = lists.join(met, "code").checkpoint()
+    lists = lists.join(met.hint("shuffle_hash"), "code").checkpoint()
 
     def pair_up(heads: DataFrame, others: DataFrame) -> DataFrame:
         return _promising(_side(heads, "a").join(_side(others, "b"), "code").where(
             (turn("a") < turn("b")) & (F.col("root_a") != F.col("root_b"))))
 
-    groups = grouped_by_lists(lists, pair_up, lambda pairs: _compare(pairs, documents.select("text"), firsts))
+    groups = grouped_by_lists(lists, pair_up, lambda pairs: _compare(pairs, documents, firsts))
 
     found = scanned.select("doc_id", "n", "row_id", "set_key").join(nodes, "set_key", "left").join(
         groups, "node", "left").select("doc_id", "n", F.coalesce("root", "node", "row_id").alias("root")).checkpoint()

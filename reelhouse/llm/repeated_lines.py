@@ -2,7 +2,8 @@
 
 A line is cut into one segment more than the edits allowed, so a line within that distance keeps one
 segment whole, near its place. Lines are listed under their segments, by length and number, and look for
-others under the few substrings that can match. Pairs are compared last, with a banded bit-parallel edit
+others under the few substrings that can match. Each line also carries the parity of its character pairs, of which an edit
+changes four at most; pairs of lines that agree in it are compared last, with a banded bit-parallel edit
 distance.
 """
 
@@ -23,7 +24,8 @@ from reelhouse.llm.words import batch, signed, utf8
 MOST_EDITS = 2
 LEAST_CHARACTERS = 30  # shorter lines, such as headings, repeat without being copies
 
-_LISTED = pa.schema([("code", pa.int64()), ("node", pa.int64()), ("own", pa.bool_())])
+_SPARED = np.uint64(16)  # bits of a list's code; if two lists meet, they only have more pairs to compare
+_LISTED = pa.schema([("code", pa.int64()), ("node", pa.int64()), ("own", pa.bool_()), ("parity", pa.int32())])
 _LINES = pa.schema([("node", pa.int64()), ("line", pa.string())])
 _PAIR = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
@@ -87,12 +89,25 @@ def _places(length: int) -> list[tuple[int, int, int, int]]:
     return found
 
 
+def _parities(lines: list[str]) -> np.ndarray:
+    """For each line of two characters or more, 31 bits: whether the pairs that fall on each are odd in number."""
+    characters = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
+    ends = np.cumsum([len(line) for line in lines])
+    pairs = characters[:-1] * np.uint32(0x9E3779B1) ^ characters[1:] * np.uint32(0x85EBCA77)
+    marks = np.uint32(1) << ((pairs * np.uint32(0xC2B2AE3D) >> np.uint32(8)) % np.uint32(31))
+    marks[ends[:-1] - 1] = 0  # pairs across two lines
+    return np.bitwise_xor.reduceat(marks, np.r_[0, ends[:-1]]).view(np.int32)
+
+
 def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """List each line under its segments, ``own``, and under the substrings that can match others'."""
     plans: dict[int, list[tuple[int, bool, int, int]]] = {}
     for b in batches:
-        codes, nodes, own = [], [], []
-        for node, line in dict(zip(b["node"].to_pylist(), b["line"].to_pylist(), strict=True)).items():
+        codes, nodes, own, repeats = [], [], [], []
+        lines = dict(zip(b["node"].to_pylist(), b["line"].to_pylist(), strict=True))
+        if not lines:
+            continue
+        for node, line in lines.items():
             length = len(line)
             if length not in plans:
                 mine = {(k, start) for k, (start, _) in enumerate(_segments(length))}
@@ -101,8 +116,9 @@ def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for seed, is_own, start, end in plans[length]:
                 codes.append(xxh3_64_intdigest(line[start:end], seed))
                 own.append(is_own)
-            nodes += [node] * len(plans[length])
-        yield batch(_LISTED, signed(np.array(codes, np.uint64)), nodes, own)
+            repeats.append(len(plans[length]))
+        nodes = np.repeat(np.fromiter(lines, np.int64, len(lines)), repeats)
+        yield batch(_LISTED, signed(np.array(codes, np.uint64) >> _SPARED), nodes, own, np.repeat(_parities([*lines.values()]), repeats))
 
 
 def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,16 +133,18 @@ def similar_lines(lines: DataFrame) -> DataFrame:
 
     ``lines`` has ``node``, a code of the line, and ``line``; it may hold a line many times.
     """
-    listed = lines.mapInArrow(_list_lines, "code long, node long, own boolean").repartition("code").groupBy(
-        "code", "node").agg(F.max("own").alias("own"))
-    met = listed.groupBy("code").agg(F.count(F.lit(1)).alias("nodes"), F.max("own").alias("any_own")).where("nodes > 1 and any_own")
-    listed = listed.join(met.select("code"), "code").checkpoint()
+    listed = lines.mapInArrow(_list_lines, "code long, node long, own boolean, parity int").repartition("code")
+    met = listed.groupBy("code").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.max("own").alias("any_own")).where(
+        "low < high and any_own")
+    listed = listed.join(met.select("code").hint("shuffle_hash"), "code").groupBy("code", "node", "parity").agg(
+        F.max("own").alias("own")).checkpoint()
 
     def pair_up(heads: DataFrame, others: DataFrame) -> DataFrame:
-        one = heads.select("code", F.col("node").alias("a"), F.col("own").alias("own_a"), F.col("root").alias("root_a"))
-        other = others.select("code", F.col("node").alias("b"), F.col("own").alias("own_b"), F.col("root").alias("root_b"))
+        one, other = (side.select("code", F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("own", "parity", "root")))
+                      for side, name in ((heads, "a"), (others, "b")))
         return one.join(other, "code").where((turn("a") < turn("b")) & (F.col("root_a") != F.col("root_b"))).where(
-            "own_a or own_b").select("a", "b").distinct()
+            (F.col("own_a") | F.col("own_b")) & (F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= 4 * MOST_EDITS)
+        ).select("a", "b").distinct()
 
     def compare(pairs: DataFrame) -> DataFrame:
         wanted = BitTable.of(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node")
