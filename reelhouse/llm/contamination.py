@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse.llm.bits import BitTable
-from reelhouse.llm.words import WordCodes, batch, plain_words, runs, signed, utf8
+from reelhouse.llm.words import WordCodes, batch, pieces_of, plain_words, runs, signed, utf8
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 5
@@ -56,7 +56,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> tuple[DataFrame
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
-        for b in batches:
+        for b in pieces_of(batches):
             counts, matches = [], []
             for text in utf8(b["text"]):
                 words = plain_words(text)

@@ -26,9 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.toxicity import is_held_out
-from reelhouse.llm.words import WordCodes, batch, spaced_words, utf8
+from reelhouse.llm.words import WordCodes, batch, pieces_of, spaced_words, utf8
 
 LEAST_PARTS = 64
+BATCH_TEXTS = 4000
 _END = b""  # ends every text; no word is empty
 _STEPS = 3000  # of the logarithm, for each unit
 _COUNTED = pa.schema([("part", pa.int32()), ("words", pa.binary()), ("uses", pa.binary()), ("followers", pa.binary()),
@@ -58,7 +59,7 @@ def _count(parts: int):
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
-        for b in batches:
+        for b in pieces_of(batches, BATCH_TEXTS):
             tokens, sizes = _tokens(b["text"], codes)
             if not len(tokens):
                 continue
@@ -233,7 +234,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
-        for b in batches:
+        for b in pieces_of(batches, BATCH_TEXTS):
             tokens, sizes = _tokens(b["text"], codes)
             if not len(sizes):
                 continue

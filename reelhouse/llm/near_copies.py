@@ -22,12 +22,13 @@ from xxhash import xxh3_128_digest
 
 from reelhouse.llm.bits import BitTable
 from reelhouse.llm.links import grouped_by_lists, turn
-from reelhouse.llm.words import WordCodes, batch, shingle_set, signed, spaced_words, utf8
+from reelhouse.llm.words import WordCodes, batch, pieces_of, shingle_set, signed, spaced_words, utf8
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 MOST_MATCHES = 4
 COMMON_KEPT = 1 << 18
+COUNTED_TOGETHER = 2500  # documents; what only one of them has is rare
 COMPARE_COST = 20
 
 _SCANNED = pa.schema([("doc_id", pa.int64()), ("row_code", pa.int64()), ("set_key", pa.binary()), ("n", pa.int64()),
@@ -42,10 +43,10 @@ def _common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
-        for b in batches:
+        for b in pieces_of(batches, COUNTED_TOGETHER):
             sets = [shingle_set(codes.of(spaced_words(t)), SHINGLE_WORDS) for t in utf8(b["text"])]
             found, uses = np.unique(np.concatenate(sets), return_counts=True)
-            often = uses > 2
+            often = uses > 1
             yield batch(_COUNTED, signed(found[often]), uses[often])
 
     top = texts.mapInArrow(count, "code long, uses long").groupBy("code").agg(F.sum("uses").alias("uses")).orderBy(
@@ -78,7 +79,7 @@ def _scan(documents: DataFrame) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
-        for b in batches:
+        for b in pieces_of(batches):
             rows = []
             for text in utf8(b["text"]):
                 found = shingle_set(codes.of(spaced_words(text)), SHINGLE_WORDS)
@@ -96,7 +97,7 @@ def _shingle_sets(documents: DataFrame, wanted: BitTable) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = WordCodes()
-        for b in batches:
+        for b in pieces_of(batches):
             b = b.filter(pa.array(wanted.may_hold(b["row_code"].to_numpy())))
             yield batch(_SETS, b["row_code"], [shingle_set(codes.of(spaced_words(t)), SHINGLE_WORDS).tobytes() for t in utf8(b["text"])])
 

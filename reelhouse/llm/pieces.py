@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from reelhouse.llm.words import batch
+from reelhouse.llm.words import batch, pieces_of
 
 _SPACE = "▁"  # stands for a space in pieces
 _REMEMBERED = 200_000
@@ -145,7 +145,7 @@ def encode_documents(documents: DataFrame, vocabulary: PieceVocabulary) -> DataF
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, list[int]] = {}
-        for b in batches:
+        for b in pieces_of(batches):
             ids, ends, texts = array("i"), [0], []
             for text in b["text"]:
                 text = text.as_py()

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from reelhouse.llm.words import PLAIN_BYTES, WordCodes, batch, plain_words, shingle_set, utf8
+from reelhouse.llm.words import PLAIN_BYTES, WordCodes, batch, pieces_of, plain_words, shingle_set, utf8
 
 LABELLED_DOCUMENTS = 6000
 SEQUENCES = 20_000
@@ -205,7 +205,7 @@ def score_toxicity(documents: DataFrame, model: ToxicWords) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, float] = {}
-        for b in batches:
+        for b in pieces_of(batches):
             texts, scores, spans = utf8(b["text"]), [], []
             for text, (value, toxic) in zip(texts, _judge(texts, model, known), strict=True):
                 scores.append(value)
@@ -221,7 +221,7 @@ def without_toxic(documents: DataFrame, model: ToxicWords) -> DataFrame:
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, float] = {}
-        for b in batches:
+        for b in pieces_of(batches):
             yield b.filter(pa.array([value < REJECTED_FROM for value, _ in _judge(utf8(b["text"]), model, known)], pa.bool_()))
 
     return documents.mapInArrow(keep, documents.schema)
