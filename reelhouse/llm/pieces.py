@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 from reelhouse.llm.words import batch, pieces_of
 
 _SPACE = "▁"  # stands for a space in pieces
-_REMEMBERED = 200_000
+_REMEMBERED = 600_000
 _ENCODED = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("token_ids", pa.list_(pa.int32())), ("text", pa.string())])
 
 

@@ -25,7 +25,7 @@ MOST_EDITS = 2
 LEAST_CHARACTERS = 30  # shorter lines, such as headings, repeat without being copies
 
 _SPARED = np.uint64(16)  # bits of a list's code; if two lists meet, they only have more pairs to compare
-_LISTED = pa.schema([("code", pa.int64()), ("node", pa.int64()), ("own", pa.bool_()), ("parity", pa.int32())])
+_LISTED = pa.schema([("code", pa.int64()), ("node", pa.int64()), ("own", pa.bool_()), ("parity", pa.int64())])
 _LINES = pa.schema([("node", pa.int64()), ("line", pa.string())])
 _PAIR = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
@@ -90,13 +90,13 @@ def _places(length: int) -> list[tuple[int, int, int, int]]:
 
 
 def _parities(lines: list[str]) -> np.ndarray:
-    """For each line of two characters or more, 31 bits: whether the pairs that fall on each are odd in number."""
+    """For each line of two characters or more, 63 bits: whether the pairs that fall on each are odd in number."""
     characters = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
     ends = np.cumsum([len(line) for line in lines])
     pairs = characters[:-1] * np.uint32(0x9E3779B1) ^ characters[1:] * np.uint32(0x85EBCA77)
-    marks = np.uint32(1) << ((pairs * np.uint32(0xC2B2AE3D) >> np.uint32(8)) % np.uint32(31))
+    marks = np.uint64(1) << ((pairs * np.uint32(0xC2B2AE3D) >> np.uint32(8)) % np.uint32(63)).astype(np.uint64)
     marks[ends[:-1] - 1] = 0  # pairs across two lines
-    return np.bitwise_xor.reduceat(marks, np.r_[0, ends[:-1]]).view(np.int32)
+    return np.bitwise_xor.reduceat(marks, np.r_[0, ends[:-1]]).view(np.int64)
 
 
 def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +133,7 @@ def similar_lines(lines: DataFrame) -> DataFrame:
 
     ``lines`` has ``node``, a code of the line, and ``line``; it may hold a line many times.
     """
-    listed = lines.mapInArrow(_list_lines, "code long, node long, own boolean, parity int").repartition("code")
+    listed = lines.mapInArrow(_list_lines, "code long, node long, own boolean, parity long").repartition("code")
     met = listed.groupBy("code").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.max("own").alias("any_own")).where(
         "low < high and any_own")
     listed = listed.join(met.select("code").hint("shuffle_hash"), "code").groupBy("code", "node", "parity").agg(
