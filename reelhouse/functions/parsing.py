@@ -54,7 +54,7 @@ def parse_event_timestamp(c: str | Column) -> Column:
     s = clean_text(c)
     iso = F.regexp_replace(s, "T", " ").try_cast("timestamp_ntz")
     eu = F.regexp_replace(s, DAY_FIRST_TIMESTAMP, "$3-$2-$1 $4:$5$6").try_cast("timestamp_ntz")
-    seconds = F.when(F.char_length(s) <= 12, s.try_cast("bigint"))
+    seconds = s.try_cast("bigint")
     epoch = F.when(
         seconds <= F.lit(_MAX_EPOCH_SECONDS),
         F.timestamp_add("SECOND", seconds, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")),

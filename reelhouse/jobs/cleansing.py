@@ -20,6 +20,8 @@ from reelhouse.functions.text import clean_text, clean_upper, title_case
 from reelhouse.plans import profiles as P
 from reelhouse.plans import silver as SV
 from reelhouse.plans.context import Warehouse, read_raw_table
+from reelhouse.session import scratch_path
+from reelhouse.sources.store import TableStore, new_run_id
 
 AS_OF = SV.DEFAULT_AS_OF
 # Load time used where a job must give the same stamp on every run.
@@ -32,34 +34,47 @@ def _raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 # silver tables ------------------------------------------------------------------------------
 
+def _write_silver(spark: SparkSession, source_dir: str, table: str, layer: str = "silver") -> DataFrame:
+    """Write a cleansed table, and its rejected orphans to ``quarantine``; returns the stored ``layer``."""
+    wh = Warehouse.from_parquet(spark, source_dir, persist_silver=False)
+    store, run_id = TableStore(spark, scratch_path(spark, "cleansed")), new_run_id()
+    if table in (S.HISTORY, S.LOGS):
+        clean, orphans = wh.history_split if table == S.HISTORY else wh.logs_split
+        store.write(run_id, "quarantine", table, orphans)
+    else:
+        clean = wh.silver_customers if table == S.CUSTOMERS else wh.silver_catalog
+    store.write(run_id, "silver", table, clean)
+    return store.read(layer, table)
+
+
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed, cleansed customers with age; test accounts removed."""
-    return Warehouse.from_parquet(spark, source_dir, persist_silver=False).silver_customers
+    """Write and return typed, cleansed customers with age; test accounts removed."""
+    return _write_silver(spark, source_dir, S.CUSTOMERS)
 
 
 def silver_content_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed, standardized catalog rows."""
-    return Warehouse.from_parquet(spark, source_dir, persist_silver=False).silver_catalog
+    """Write and return typed, standardized catalog rows."""
+    return _write_silver(spark, source_dir, S.CATALOG)
 
 
 def silver_subscription_history(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed plan changes with official amounts; changes of unknown customers removed."""
-    return Warehouse.from_parquet(spark, source_dir, persist_silver=False).silver_history
+    """Write and return typed plan changes with official amounts; changes of unknown customers are set apart."""
+    return _write_silver(spark, source_dir, S.HISTORY)
 
 
 def silver_viewing_logs(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Typed player events with valid measures; events of unknown customers or titles removed."""
-    return Warehouse.from_parquet(spark, source_dir, persist_silver=False).silver_logs
+    """Write and return typed player events with valid measures; events of unknown customers or titles are set apart."""
+    return _write_silver(spark, source_dir, S.LOGS)
 
 
 def orphan_subscription_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Plan changes set apart because their customer is unknown."""
-    return Warehouse.from_parquet(spark, source_dir, persist_silver=False).history_split[1]
+    """Plan changes written to quarantine because their customer is unknown."""
+    return _write_silver(spark, source_dir, S.HISTORY, "quarantine")
 
 
 def orphan_viewing_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Player events set apart because their customer or title is unknown, with the reason."""
-    return Warehouse.from_parquet(spark, source_dir, persist_silver=False).logs_split[1]
+    """Player events written to quarantine because their customer or title is unknown, with the reason."""
+    return _write_silver(spark, source_dir, S.LOGS, "quarantine")
 
 
 def test_accounts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for gold facts, KPIs and reports, written independently.
+"""Reference SQL (DuckDB dialect) for gold facts, KPIs and reports.
 
 Each constant is a complete statement over the raw tables registered under their own names.
 Surrogate keys are left out where their order among equal ids is open; the tests check keys
@@ -9,119 +9,6 @@ from __future__ import annotations
 
 from reelhouse.jobs.reference_silver import with_silver
 
-# Sessions as the reference assembles them, the plan in force, and the session measures.
-_SESSION_CTES = """,
-ev AS (SELECT * FROM s_logs WHERE session_id IS NOT NULL),
-plays AS (SELECT session_id, customer_id, content_id, device_code, event_timestamp AS session_start
-          FROM ev WHERE event_type = 'PLAY'),
-stops AS (SELECT session_id, duration_seconds FROM ev WHERE event_type = 'STOP' AND duration_seconds >= 120),
-rates AS (SELECT session_id, rating_given AS rating FROM ev WHERE event_type = 'RATE' AND rating_given BETWEEN 1 AND 5),
-paused AS (SELECT DISTINCT session_id FROM ev WHERE event_type = 'PAUSE'),
-cs AS (
-  SELECT p.*, s.duration_seconds, r.rating, CASE WHEN pa.session_id IS NULL THEN 0 ELSE 1 END AS had_pause
-  FROM plays p JOIN stops s ON p.session_id = s.session_id
-  LEFT JOIN rates r ON p.session_id = r.session_id
-  LEFT JOIN paused pa ON p.session_id = pa.session_id
-),
-day_change AS (
-  SELECT customer_id, change_date, new_plan, change_reason, record_id FROM (
-    SELECT *, row_number() OVER (PARTITION BY customer_id, change_date
-                              ORDER BY record_id DESC, new_plan DESC, change_reason DESC) AS rn
-    FROM s_history WHERE change_date IS NOT NULL AND customer_id IS NOT NULL) WHERE rn = 1
-),
-cs_plan AS (
-  SELECT cs.*, d.new_plan FROM cs
-  JOIN LATERAL (SELECT new_plan FROM day_change d WHERE d.customer_id = cs.customer_id
-                  AND d.change_date <= CAST(cs.session_start AS DATE)
-                ORDER BY d.change_date DESC LIMIT 1) d ON TRUE
-  WHERE d.new_plan IS NOT NULL
-),
-devices(device_code, device_key, device_category) AS (VALUES
-  ('MOB_IOS', 1, 'Mobile'), ('MOB_AND', 2, 'Mobile'), ('PC_WIN', 3, 'Desktop'), ('PC_MAC', 4, 'Desktop'),
-  ('TV_AND', 5, 'TV'), ('TV_SAM', 6, 'TV'), ('TV_LG', 7, 'TV'), ('TV_FIRE', 8, 'TV'), ('TAB_IOS', 9, 'Tablet'),
-  ('TAB_AND', 10, 'Tablet'), ('UNKNOWN', 11, 'Inconnu')),
-plans(plan_name, plan_key, price) AS (VALUES ('FREE', 1, 0.00), ('BASIC', 2, 7.99), ('STANDARD', 3, 13.99),
-  ('PREMIUM', 4, 17.99)),
-fvs AS (
-  SELECT (year(cs_plan.session_start) * 10000 + month(cs_plan.session_start) * 100 + day(cs_plan.session_start))::INTEGER AS date_key,
-         cs_plan.customer_id, coalesce(dv.device_key, 11) AS device_key, pl.plan_key, cs_plan.session_id,
-         round(cs_plan.duration_seconds / 60.0, 2)::DECIMAL(10,2) AS watch_time_minutes,
-         CASE WHEN cat.avg_episode_duration_min IS NULL OR cat.avg_episode_duration_min <= 0 THEN NULL
-              WHEN cs_plan.duration_seconds / 60.0 >= cat.avg_episode_duration_min * 0.75 THEN 1 ELSE 0 END AS is_completed,
-         cs_plan.rating, cs_plan.had_pause, cs_plan.session_start, hour(cs_plan.session_start) AS peak_hour,
-         cs_plan.content_id
-  FROM cs_plan
-  JOIN s_customers c ON c.customer_id = cs_plan.customer_id
-  JOIN s_catalog dco ON dco.content_id = cs_plan.content_id
-  LEFT JOIN devices dv ON dv.device_code = cs_plan.device_code
-  JOIN plans pl ON pl.plan_name = cs_plan.new_plan
-  JOIN s_catalog cat ON cat.content_id = cs_plan.content_id
-)"""
-
-FACT_VIEWING_SESSIONS_SQL = with_silver(_SESSION_CTES + """
-SELECT date_key, customer_id, device_key, plan_key, session_id, watch_time_minutes, is_completed, rating,
-       had_pause, session_start, peak_hour FROM fvs""")
-
-KPI_COMPLETION_RATE_SQL = with_silver(_SESSION_CTES + """
-SELECT count(*) AS sessions, count(*) FILTER (WHERE is_completed = 1) AS completed,
-       CASE WHEN count(*) > 0 THEN (count(*) FILTER (WHERE is_completed = 1)) / count(*)::DOUBLE END AS completion_rate
-FROM fvs""")
-
-KPI_AVG_WATCH_TIME_SQL = with_silver(_SESSION_CTES + """
-SELECT count(*) AS sessions, coalesce(sum(watch_time_minutes), 0)::DECIMAL(20,2) AS total_minutes,
-       CASE WHEN count(*) > 0 THEN sum(watch_time_minutes)::DOUBLE / count(*) END AS avg_watch_time
-FROM fvs""")
-
-PLAN_ENGAGEMENT_SUMMARY_SQL = with_silver(_SESSION_CTES + """
-SELECT p.plan_name, count(*) AS sessions,
-       (count(*) FILTER (WHERE f.is_completed = 1)) / count(*)::DOUBLE AS completion_rate,
-       sum(f.watch_time_minutes)::DOUBLE / count(*) AS avg_watch_time
-FROM fvs f JOIN plans p ON p.plan_key = f.plan_key GROUP BY p.plan_name""")
-
-KPIS_BY_DEVICE_CATEGORY_SQL = with_silver(_SESSION_CTES + """
-SELECT d.device_category, f.peak_hour, count(*) AS sessions,
-       (count(*) FILTER (WHERE f.is_completed = 1)) / count(*)::DOUBLE AS completion_rate,
-       sum(f.watch_time_minutes)::DOUBLE / count(*) AS avg_watch_time,
-       count(*) / (SELECT count(*) FROM fvs)::DOUBLE AS share_of_sessions
-FROM fvs f JOIN devices d ON d.device_key = f.device_key GROUP BY d.device_category, f.peak_hour""")
-
-# Months: a customer is active in a month with a fact row starting in it.
-_MONTH_CTES = """,
-act AS (SELECT DISTINCT customer_id, date_trunc('month', session_start)::DATE AS month FROM fvs
-        WHERE session_start IS NOT NULL),
-bounds AS (SELECT min(month) AS lo, max(month) AS hi FROM act),
-months AS (SELECT unnest(generate_series((SELECT lo FROM bounds), (SELECT hi FROM bounds), INTERVAL 1 MONTH))::DATE AS month),
-latest_by_month AS (
-  SELECT m.month, h.customer_id, h.new_plan, h.change_reason
-  FROM months m
-  JOIN LATERAL (
-    SELECT DISTINCT customer_id FROM s_history WHERE customer_id IS NOT NULL) c ON TRUE
-  JOIN LATERAL (
-    SELECT x.customer_id, x.new_plan, x.change_reason FROM s_history x
-    WHERE x.customer_id = c.customer_id AND x.change_date <= last_day(m.month)
-    ORDER BY x.change_date DESC, x.record_id DESC, x.new_plan DESC, x.change_reason DESC LIMIT 1) h ON TRUE
-),
-paying AS (
-  SELECT month, customer_id FROM latest_by_month
-  WHERE new_plan IN ('BASIC', 'STANDARD', 'PREMIUM') AND coalesce(change_reason, '') <> 'CANCEL'
-)"""
-
-KPI_MONTHLY_RETENTION_SQL = with_silver(_SESSION_CTES + _MONTH_CTES + """
-SELECT month, active_prev, retained, retained / nullif(active_prev, 0)::DOUBLE AS retention_rate FROM (
-  SELECT m.month,
-         (SELECT count(*) FROM act a WHERE a.month = m.month - INTERVAL 1 MONTH) AS active_prev,
-         (SELECT count(*) FROM act a JOIN act b ON a.customer_id = b.customer_id AND b.month = m.month
-           WHERE a.month = m.month - INTERVAL 1 MONTH) AS retained
-  FROM months m WHERE m.month > (SELECT lo FROM bounds))""")
-
-KPI_CHURN_RATE_SQL = with_silver(_SESSION_CTES + _MONTH_CTES + """
-SELECT month, paying_prev, churned, churned / nullif(paying_prev, 0)::DOUBLE AS churn_rate FROM (
-  SELECT m.month,
-         (SELECT count(*) FROM paying p WHERE p.month = m.month - INTERVAL 1 MONTH) AS paying_prev,
-         (SELECT count(*) FROM paying p WHERE p.month = m.month - INTERVAL 1 MONTH
-            AND NOT EXISTS (SELECT 1 FROM act a WHERE a.customer_id = p.customer_id AND a.month = m.month)) AS churned
-  FROM months m WHERE m.month > (SELECT lo FROM bounds))""")
-
 KPI_MRR_SQL = with_silver("""
 , latest AS (
   SELECT * FROM (
@@ -135,21 +22,6 @@ FROM latest
 WHERE new_plan IN ('BASIC', 'STANDARD', 'PREMIUM') AND coalesce(change_reason, '') <> 'CANCEL'
   AND customer_id IN (SELECT customer_id FROM s_customers WHERE is_active = 1)""")
 
-FACT_SUBSCRIPTIONS_SQL = with_silver("""
-SELECT (year(h.change_date) * 10000 + month(h.change_date) * 100 + day(h.change_date))::INTEGER AS date_key,
-       h.customer_id,
-       CASE h.new_plan WHEN 'FREE' THEN 1 WHEN 'BASIC' THEN 2 WHEN 'STANDARD' THEN 3 WHEN 'PREMIUM' THEN 4 END AS new_plan_key,
-       CASE h.old_plan WHEN 'FREE' THEN 1 WHEN 'BASIC' THEN 2 WHEN 'STANDARD' THEN 3 WHEN 'PREMIUM' THEN 4 END AS old_plan_key,
-       h.record_id, h.change_date, h.change_reason, h.payment_status, h.amount_charged, h.payment_method,
-       CASE WHEN h.change_reason = 'CANCEL' THEN 1 ELSE 0 END AS is_churn,
-       CASE WHEN h.change_reason = 'UPGRADE' THEN 1 ELSE 0 END AS is_upgrade,
-       CASE WHEN h.change_reason = 'DOWNGRADE' THEN 1 ELSE 0 END AS is_downgrade,
-       CASE WHEN h.change_reason = 'NEW' THEN 1 ELSE 0 END AS is_new_customer,
-       CASE WHEN h.change_reason = 'REACTIVATE' THEN 1 ELSE 0 END AS is_reactivation,
-       CASE WHEN h.payment_status = 'FAILED' THEN 1 ELSE 0 END AS is_payment_failed
-FROM s_history h JOIN s_customers c ON c.customer_id = h.customer_id
-WHERE h.new_plan IS NOT NULL""")
-
 DIM_DATE_SQL = with_silver("""
 , d AS (
   SELECT CAST(event_timestamp AS DATE) AS full_date FROM s_logs WHERE event_timestamp IS NOT NULL
@@ -194,25 +66,6 @@ SELECT date_trunc('month', change_date)::DATE AS month, new_plan AS plan_name, c
        count(*) FILTER (WHERE payment_status = 'FAILED') AS failed_changes
 FROM f GROUP BY ALL""")
 
-CHURN_FEATURES_SQL = with_silver(_SESSION_CTES + """
-, fs AS (
-  SELECT h.customer_id, CASE WHEN h.change_reason = 'CANCEL' THEN 1 ELSE 0 END AS is_churn,
-         CASE WHEN h.change_reason = 'UPGRADE' THEN 1 ELSE 0 END AS is_upgrade,
-         CASE WHEN h.change_reason = 'DOWNGRADE' THEN 1 ELSE 0 END AS is_downgrade,
-         CASE WHEN h.payment_status = 'FAILED' THEN 1 ELSE 0 END AS is_payment_failed
-  FROM s_history h JOIN s_customers c ON c.customer_id = h.customer_id WHERE h.new_plan IS NOT NULL
-)
-SELECT fs.customer_id, count(DISTINCT fv.session_id) AS total_sessions, avg(fv.watch_time_minutes::DOUBLE) AS avg_watch_time,
-       avg(fv.is_completed::DOUBLE) AS completion_rate, avg(fv.rating::DOUBLE) AS avg_rating,
-       sum(fv.had_pause)::BIGINT AS total_pauses, max(fs.is_upgrade) AS had_upgrade, max(fs.is_downgrade) AS had_downgrade,
-       max(fs.is_payment_failed) AS had_failed_payment, max(fs.is_churn) AS is_churn
-FROM fs LEFT JOIN fvs fv ON fs.customer_id = fv.customer_id
-GROUP BY fs.customer_id""")
-
-SESSION_PLAY_STOP_PAIRS_SQL = with_silver(_SESSION_CTES + """
-SELECT p.session_id, p.customer_id, p.content_id, p.device_code, p.session_start, s.duration_seconds
-FROM plays p JOIN stops s ON p.session_id = s.session_id""")
-
 PAUSED_SESSIONS_SQL = with_silver("""
 SELECT session_id, count(*) AS pauses, 1 AS had_pause FROM s_logs
 WHERE event_type = 'PAUSE' AND session_id IS NOT NULL GROUP BY session_id""")
@@ -268,61 +121,6 @@ SELECT h.customer_id, min(h.change_date) AS first_change, max(h.change_date) AS
        coalesce((SELECT count(*) FROM paid_month pm WHERE pm.customer_id = h.customer_id), 0)::INTEGER AS paying_months
 FROM s_history h WHERE h.customer_id IS NOT NULL GROUP BY h.customer_id""")
 
-MONTHLY_KPI_BOARD_SQL = with_silver(_SESSION_CTES + _MONTH_CTES + """
-, per AS (
-  SELECT date_trunc('month', session_start)::DATE AS month, count(DISTINCT customer_id) AS active_customers,
-         count(*) AS sessions, count(*) FILTER (WHERE is_completed = 1) AS completed,
-         sum(watch_time_minutes)::DOUBLE AS minutes
-  FROM fvs WHERE session_start IS NOT NULL GROUP BY 1
-),
-ret AS (
-  SELECT m.month,
-         (SELECT count(*) FROM act a WHERE a.month = m.month - INTERVAL 1 MONTH) AS prev,
-         (SELECT count(*) FROM act a JOIN act b ON a.customer_id = b.customer_id AND b.month = m.month
-           WHERE a.month = m.month - INTERVAL 1 MONTH) AS kept
-  FROM months m
-),
-chn AS (
-  SELECT m.month,
-         (SELECT count(*) FROM paying p WHERE p.month = m.month - INTERVAL 1 MONTH) AS prev,
-         (SELECT count(*) FROM paying p WHERE p.month = m.month - INTERVAL 1 MONTH
-            AND NOT EXISTS (SELECT 1 FROM act a WHERE a.customer_id = p.customer_id AND a.month = m.month)) AS lost
-  FROM months m
-)
-SELECT m.month, coalesce(per.active_customers, 0) AS active_customers, coalesce(per.sessions, 0) AS sessions,
-       per.completed / nullif(per.sessions, 0)::DOUBLE AS completion_rate,
-       per.minutes / nullif(per.sessions, 0) AS avg_watch_time,
-       CASE WHEN m.month > (SELECT lo FROM bounds) THEN ret.kept / nullif(ret.prev, 0)::DOUBLE END AS retention_rate,
-       CASE WHEN m.month > (SELECT lo FROM bounds) THEN chn.lost / nullif(chn.prev, 0)::DOUBLE END AS churn_rate
-FROM months m LEFT JOIN per ON per.month = m.month LEFT JOIN ret ON ret.month = m.month
-LEFT JOIN chn ON chn.month = m.month""")
-
-CHURN_INACTIVITY_LABELS_SQL = with_silver(_SESSION_CTES + """
-, latest AS (
-  SELECT customer_id, new_plan, change_reason FROM (
-    SELECT *, row_number() OVER (PARTITION BY customer_id
-                                 ORDER BY change_date DESC, record_id DESC, new_plan DESC, change_reason DESC) AS rn
-    FROM s_history WHERE change_date <= DATE '2024-05-31' AND customer_id IS NOT NULL) WHERE rn = 1
-)
-SELECT customer_id, plan_name, sessions_in_month, CASE WHEN sessions_in_month = 0 THEN 1 ELSE 0 END AS is_churn
-FROM (
-  SELECT l.customer_id, l.new_plan AS plan_name,
-         (SELECT count(*) FROM fvs f WHERE f.customer_id = l.customer_id
-            AND f.session_start >= TIMESTAMP '2024-06-01' AND f.session_start < TIMESTAMP '2024-07-01') AS sessions_in_month
-  FROM latest l WHERE l.new_plan IN ('BASIC', 'STANDARD', 'PREMIUM') AND coalesce(l.change_reason, '') <> 'CANCEL')""")
-
-SESSION_FUNNEL_SQL = with_silver(_SESSION_CTES + """
-, s AS (
-  SELECT session_id, min(event_timestamp) FILTER (WHERE event_type = 'PLAY') AS first_play,
-         bool_or(event_type = 'STOP' AND duration_seconds >= 120) AS stopped,
-         bool_or(event_type = 'RATE' AND rating_given BETWEEN 1 AND 5) AS rated
-  FROM s_logs WHERE session_id IS NOT NULL GROUP BY session_id
-)
-SELECT date_trunc('month', first_play)::DATE AS month, count(*) AS started,
-       count(*) FILTER (WHERE stopped) AS stopped, count(*) FILTER (WHERE rated) AS rated,
-       count(*) FILTER (WHERE session_id IN (SELECT session_id FROM fvs)) AS in_fact
-FROM s WHERE first_play IS NOT NULL GROUP BY 1""")
-
 RATING_SUMMARY_BY_CONTENT_SQL = with_silver("""
 , r AS (SELECT DISTINCT * FROM s_logs WHERE event_type = 'RATE' AND rating_given BETWEEN 1 AND 5)
 SELECT content_id, count(*) AS ratings, avg(rating_given::DOUBLE) AS avg_rating,
@@ -345,170 +143,8 @@ SELECT c.customer_id, c.record_id, c.new_plan AS plan_name, c.change_reason, c.c
             ELSE c.change_date END AS valid_to
 FROM c JOIN w ON w.customer_id = c.customer_id AND w.change_date = c.change_date""")
 
-SESSION_RATINGS_SQL = with_silver(_SESSION_CTES + """
-SELECT p.session_id, p.session_start, s.duration_seconds, r.rating
-FROM plays p JOIN stops s ON p.session_id = s.session_id LEFT JOIN rates r ON p.session_id = r.session_id""")
-
-SIGNUP_COHORT_RETENTION_SQL = with_silver(_SESSION_CTES + """
-, members AS (SELECT customer_id, date_trunc('month', min(signup_date))::DATE AS cohort FROM s_customers
-              WHERE customer_id IS NOT NULL AND signup_date IS NOT NULL GROUP BY customer_id),
-one AS (
-  SELECT s.session_id, s.customer_id, s.session_start FROM (
-    SELECT session_id,
-           arg_min(customer_id, (event_timestamp IS NULL, event_timestamp, log_id)) AS customer_id,
-           arg_min(event_timestamp, (event_timestamp IS NULL, event_timestamp, log_id)) AS session_start
-    FROM s_logs WHERE event_type = 'PLAY' AND session_id IS NOT NULL GROUP BY session_id) s
-  WHERE s.session_id IN (SELECT session_id FROM stops)
-    AND EXISTS (SELECT 1 FROM day_change d WHERE d.customer_id = s.customer_id
-                  AND d.change_date <= CAST(s.session_start AS DATE)
-                  AND d.change_date = (SELECT max(change_date) FROM day_change e WHERE e.customer_id = s.customer_id
-                                         AND e.change_date <= CAST(s.session_start AS DATE))
-                  AND d.new_plan IS NOT NULL)
-),
-act1 AS (SELECT DISTINCT customer_id, date_trunc('month', session_start)::DATE AS month FROM one),
-sizes AS (SELECT cohort, count(*) AS cohort_size FROM members GROUP BY cohort),
-spine AS (SELECT cohort, cohort_size, unnest(range(0, datediff('month', cohort, DATE '2024-12-01') + 1)) AS months_after
-          FROM sizes WHERE cohort <= DATE '2024-12-01')
-SELECT cohort, months_after, cohort_size, active, active / cohort_size::DOUBLE AS rate FROM (
-  SELECT sp.cohort, sp.months_after::INTEGER AS months_after, sp.cohort_size,
-         (SELECT count(*) FROM members m JOIN act1 a ON a.customer_id = m.customer_id
-           WHERE m.cohort = sp.cohort AND a.month = sp.cohort + to_months(sp.months_after::INTEGER)) AS active
-  FROM spine sp)""")
-
-# One row per session: first PLAY (NULL times last), last valid STOP and RATE by (time, log id).
-_ONE_CTES = _SESSION_CTES + """,
-one_play AS (
-  SELECT session_id,
-         arg_min(struct_pack(customer_id := customer_id, content_id := content_id, device_code := device_code,
-                             t := event_timestamp),
-                 (event_timestamp IS NULL, event_timestamp, log_id)) AS p
-  FROM s_logs WHERE event_type = 'PLAY' AND session_id IS NOT NULL GROUP BY session_id
-),
-one_stop AS (
-  SELECT session_id, arg_max(duration_seconds, (event_timestamp IS NOT NULL, event_timestamp, log_id)) AS duration_seconds
-  FROM s_logs WHERE event_type = 'STOP' AND duration_seconds >= 120 AND session_id IS NOT NULL GROUP BY session_id
-),
-one_rate AS (
-  SELECT session_id, arg_max(rating_given, (event_timestamp IS NOT NULL, event_timestamp, log_id)) AS rating
-  FROM s_logs WHERE event_type = 'RATE' AND rating_given BETWEEN 1 AND 5 AND session_id IS NOT NULL GROUP BY session_id
-),
-one_base AS (
-  SELECT p.session_id, p.p.customer_id AS customer_id, p.p.content_id AS content_id, p.p.device_code AS device_code,
-         p.p.t AS session_start, s.duration_seconds, r.rating,
-         CASE WHEN p.session_id IN (SELECT session_id FROM paused) THEN 1 ELSE 0 END AS had_pause
-  FROM one_play p JOIN one_stop s ON s.session_id = p.session_id LEFT JOIN one_rate r ON r.session_id = p.session_id
-),
-one_fact AS (
-  SELECT b.*, pl.plan_key, pl.plan_name, coalesce(dv.device_key, 11) AS device_key,
-         coalesce(dv.device_category, 'Inconnu') AS device_category,
-         round(b.duration_seconds / 60.0, 2)::DECIMAL(10,2) AS watch_time_minutes, hour(b.session_start) AS peak_hour,
-         (year(b.session_start) * 10000 + month(b.session_start) * 100 + day(b.session_start))::INTEGER AS date_key
-  FROM one_base b
-  JOIN LATERAL (SELECT new_plan FROM day_change d WHERE d.customer_id = b.customer_id
-                  AND d.change_date <= CAST(b.session_start AS DATE) ORDER BY d.change_date DESC LIMIT 1) w ON TRUE
-  JOIN plans pl ON pl.plan_name = w.new_plan
-  LEFT JOIN devices dv ON dv.device_code = b.device_code
-  WHERE b.customer_id IN (SELECT customer_id FROM s_customers) AND b.content_id IN (SELECT content_id FROM s_catalog)
-)"""
-
-TOP_TITLES_BY_MONTH_SQL = with_silver(_ONE_CTES + """
-, per AS (
-  SELECT date_trunc('month', session_start)::DATE AS month, content_id, sum(watch_time_minutes)::DECIMAL(20,2) AS minutes,
-         count(*) AS sessions, count(DISTINCT customer_id) AS viewers
-  FROM one_fact GROUP BY 1, 2
-),
-titles AS (SELECT content_id, min(title) AS title FROM s_catalog GROUP BY content_id)
-SELECT r.month, r.rank, r.content_id, t.title, r.minutes, r.sessions, r.viewers FROM (
-  SELECT *, row_number() OVER (PARTITION BY month ORDER BY minutes DESC, sessions DESC, content_id) AS rank FROM per) r
-JOIN titles t ON t.content_id = r.content_id
-WHERE r.rank <= 10""")
-
-WATCH_TIME_BY_COUNTRY_SQL = with_silver(_ONE_CTES + """
-, cust AS (SELECT customer_id, min(country) AS country FROM s_customers GROUP BY customer_id)
-SELECT c.country, f.plan_name, count(DISTINCT f.customer_id) AS viewers, count(*) AS sessions,
-       sum(f.watch_time_minutes)::DECIMAL(20,2) AS minutes, sum(f.watch_time_minutes)::DOUBLE / count(*) AS avg_minutes
-FROM one_fact f JOIN cust c ON c.customer_id = f.customer_id GROUP BY 1, 2""")
-
-DAILY_ACTIVE_VIEWERS_SQL = with_silver(_ONE_CTES + """
-SELECT date_key, CASE WHEN dayofweek(session_start::DATE) IN (0, 6) THEN 1 ELSE 0 END AS is_weekend,
-       count(DISTINCT customer_id) AS viewers, count(*) AS sessions, sum(watch_time_minutes)::DECIMAL(20,2) AS minutes
-FROM one_fact GROUP BY 1, 2""")
-
-HOT_TITLE_VIEWING_PROFILE_SQL = with_silver(_ONE_CTES + """
-SELECT content_id, device_category, peak_hour, count(*) AS sessions, sum(watch_time_minutes)::DECIMAL(20,2) AS minutes,
-       count(*) FILTER (WHERE had_pause = 1) AS paused
-FROM one_fact GROUP BY 1, 2, 3""")
-
-FACT_ONE_PER_SESSION_SQL = with_silver(_ONE_CTES + """
-SELECT session_id, date_key, customer_id, device_key, plan_key, watch_time_minutes, rating, had_pause,
-       session_start, peak_hour FROM one_fact""")
-
-_SUBSCRIPTION_FACT_CTE = """,
-fs AS (
-  SELECT h.customer_id, h.change_date, h.new_plan, h.payment_method,
-         CASE WHEN h.change_reason = 'CANCEL' THEN 1 ELSE 0 END AS is_churn,
-         CASE WHEN h.change_reason = 'UPGRADE' THEN 1 ELSE 0 END AS is_upgrade,
-         CASE WHEN h.change_reason = 'DOWNGRADE' THEN 1 ELSE 0 END AS is_downgrade,
-         CASE WHEN h.payment_status = 'FAILED' THEN 1 ELSE 0 END AS is_payment_failed
-  FROM s_history h JOIN s_customers c ON c.customer_id = h.customer_id WHERE h.new_plan IS NOT NULL
-)"""
-
-CUSTOMER_ENGAGEMENT_SUMMARY_SQL = with_silver(_SESSION_CTES + _SUBSCRIPTION_FACT_CTE + """
-, w AS (
-  SELECT customer_id, count(DISTINCT session_id) AS sessions, avg(watch_time_minutes::DOUBLE) AS avg_watch_time,
-         avg(is_completed::DOUBLE) AS completion_rate, avg(rating::DOUBLE) AS avg_rating,
-         sum(had_pause)::BIGINT AS paused_sessions
-  FROM fvs GROUP BY customer_id
-),
-f AS (
-  SELECT customer_id, max(is_upgrade) AS u, max(is_downgrade) AS d, max(is_payment_failed) AS p, max(is_churn) AS c
-  FROM fs GROUP BY customer_id
-)
-SELECT i.customer_id, coalesce(w.sessions, 0) AS sessions, w.avg_watch_time, w.completion_rate, w.avg_rating,
-       coalesce(w.paused_sessions, 0) AS paused_sessions, coalesce(f.u, 0) AS ever_upgraded,
-       coalesce(f.d, 0) AS ever_downgraded, coalesce(f.p, 0) AS ever_failed_payment, coalesce(f.c, 0) AS ever_cancelled
-FROM (SELECT DISTINCT customer_id FROM s_customers WHERE customer_id IS NOT NULL) i
-LEFT JOIN w ON w.customer_id = i.customer_id LEFT JOIN f ON f.customer_id = i.customer_id""")
-
-PAYMENT_FAILURE_RATES_SQL = with_silver(_SUBSCRIPTION_FACT_CTE + """
-SELECT year(change_date) AS year, upper(payment_method) AS payment_method, count(*) AS changes,
-       sum(is_payment_failed) AS failed, sum(is_payment_failed) / count(*)::DOUBLE AS failure_rate
-FROM fs WHERE new_plan <> 'FREE' AND change_date IS NOT NULL GROUP BY 1, 2""")
-
-CHURN_FEATURES_TRUE_PAUSES_SQL = with_silver(_SESSION_CTES + _SUBSCRIPTION_FACT_CTE + """
-, joined AS (
-  SELECT fs.customer_id, count(DISTINCT fv.session_id) AS total_sessions, avg(fv.watch_time_minutes::DOUBLE) AS avg_watch_time,
-         avg(fv.is_completed::DOUBLE) AS completion_rate, avg(fv.rating::DOUBLE) AS avg_rating,
-         max(fs.is_upgrade) AS had_upgrade, max(fs.is_downgrade) AS had_downgrade,
-         max(fs.is_payment_failed) AS had_failed_payment, max(fs.is_churn) AS is_churn
-  FROM fs LEFT JOIN fvs fv ON fs.customer_id = fv.customer_id GROUP BY fs.customer_id
-),
-pauses AS (SELECT customer_id, sum(had_pause)::BIGINT AS total_pauses FROM fvs GROUP BY customer_id)
-SELECT j.customer_id, j.total_sessions, j.avg_watch_time, j.completion_rate, j.avg_rating, p.total_pauses,
-       j.had_upgrade, j.had_downgrade, j.had_failed_payment, j.is_churn
-FROM joined j LEFT JOIN pauses p ON p.customer_id = j.customer_id""")
-
-GENRE_WATCH_SHARE_SQL = with_silver(_ONE_CTES + """
-, attrs AS (SELECT content_id, min(genre) AS genre, min(content_type) AS content_type FROM s_catalog GROUP BY content_id),
-g AS (
-  SELECT year(f.session_start) AS year, a.genre, a.content_type, sum(f.watch_time_minutes)::DECIMAL(20,2) AS minutes,
-         count(*) AS sessions
-  FROM one_fact f JOIN attrs a ON a.content_id = f.content_id GROUP BY 1, 2, 3
-)
-SELECT year, genre, content_type, minutes, sessions,
-       minutes::DOUBLE / sum(minutes::DOUBLE) OVER (PARTITION BY year) AS share FROM g""")
-
 STREAM_HOURLY_VIEWING_SQL = with_silver("""
 SELECT date_trunc('hour', event_timestamp) AS hour_start, event_type, count(*) AS events,
        count(DISTINCT session_id) AS sessions, count(DISTINCT customer_id) AS customers
 FROM s_logs WHERE event_timestamp IS NOT NULL AND event_type IS NOT NULL GROUP BY 1, 2""")
 
-STREAM_QUALITY_MIX_SQL = with_silver(_SESSION_CTES + """
-, q AS (
-  SELECT date_trunc('month', l.event_timestamp)::DATE AS month, coalesce(d.device_category, 'Inconnu') AS device_category,
-         coalesce(l.quality_stream, 'UNKNOWN') AS quality, count(*) AS plays
-  FROM s_logs l LEFT JOIN devices d ON d.device_code = l.device_code
-  WHERE l.event_type = 'PLAY' AND l.event_timestamp IS NOT NULL GROUP BY 1, 2, 3
-)
-SELECT month, device_category, quality, plays,
-       plays / sum(plays) OVER (PARTITION BY month, device_category)::DOUBLE AS share FROM q""")

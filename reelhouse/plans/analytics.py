@@ -205,12 +205,13 @@ def customer_plan_intervals(history: DataFrame) -> DataFrame:
     changes = history.filter(F.col("customer_id").isNotNull() & F.col("change_date").isNotNull()).select(
         "customer_id", "record_id", "new_plan", "change_reason", "change_date").distinct()
     winners = plan_intervals(history).select(
-        "customer_id", "change_date", F.col("record_id").alias("_winner"), "valid_to")
+        "customer_id", "change_date", F.struct("record_id", "new_plan", "change_reason").alias("_winner"), "valid_to")
     joined = changes.join(winners, ["customer_id", "change_date"], "left")
     return joined.select(
         "customer_id", "record_id", F.col("new_plan").alias("plan_name"), "change_reason",
         F.col("change_date").alias("valid_from"),
-        F.when(F.col("record_id") == F.col("_winner"), F.col("valid_to")).otherwise(F.col("change_date")).alias("valid_to"),
+        F.when(F.struct("record_id", "new_plan", "change_reason").eqNullSafe(F.col("_winner")), F.col("valid_to"))
+        .otherwise(F.col("change_date")).alias("valid_to"),
     )
 
 

@@ -5,8 +5,8 @@ content, device and start time; a STOP row with at least two minutes carries the
 seconds; a RATE row rated 1..5 carries the rating; any PAUSE sets the pause flag. Durations come
 from the STOP row, never from timestamps.
 
-All joins here are on ``session_id``: the event table is filtered to the four useful event types
-and hash-partitioned on ``session_id`` once, and every branch reads that one exchange.
+All joins here are on ``session_id``, between events of the four useful types. Spark chooses how to
+exchange or broadcast each side at run time and can split sides that are skewed.
 """
 
 from __future__ import annotations
@@ -18,12 +18,11 @@ MIN_STOP_SECONDS = 120
 
 
 def session_events(logs: DataFrame) -> DataFrame:
-    """Events that can take part in a session, partitioned once by ``session_id``."""
+    """Events that can take part in a session."""
     return (
         logs.filter(F.col("session_id").isNotNull() & F.col("event_type").isin("PLAY", "STOP", "RATE", "PAUSE"))
         .select("log_id", "session_id", "customer_id", "content_id", "device_code", "event_type",
                 "event_timestamp", "duration_seconds", "rating_given")
-        .repartition("session_id")
     )
 
 

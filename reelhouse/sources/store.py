@@ -95,7 +95,7 @@ class TableStore:
             repeated = repeated_id_count(written, id_column) if id_column else None
             result = LoadResult(layer, table, path, rows, repeated, "OK", time.monotonic() - start)
         except Exception as exc:
-            failed = LoadResult(layer, table, None, 0, None, "FAILED", time.monotonic() - start, str(exc)[:2000])
+            failed = LoadResult(layer, table, None, 0, None, "FAILED", time.monotonic() - start, str(exc))
             self.append_log(run_id, failed)
             raise
         self.append_log(run_id, result)

@@ -64,7 +64,8 @@ def test_bronze_keeps_values_and_sets_malformed_lines_apart(spark):
     assert bronze["CUS_000000000001"].first_name == " Ana "
     assert bronze["CUS_000000000002"].first_name == "Bo, Jr"
     assert bronze["CUS_000000000002"].last_name is None
-    bad = spark.read.parquet(f"{rejects}/{S.CUSTOMERS}").orderBy("line_number").collect()
+    X.load_bronze(spark, src, store, "run2", reject_dir=rejects)
+    bad = TableStore(spark, rejects).read("rejected", S.CUSTOMERS).orderBy("line_number").collect()
     assert [(r.line_number, r.fields) for r in bad] == [(5, 3), (6, 15)]
     summary = X.validate_exports(spark, src, tables=(S.CUSTOMERS,)).first()
     assert (summary.data_lines, summary.good_rows, summary.bad_rows, summary.header_ok) == (5, 3, 2, 1)
@@ -117,3 +118,13 @@ def test_reports_from_a_stored_refresh_match_reports_from_exports(spark, data_ro
     stored = K.plan_engagement_summary(Warehouse.from_store(spark, root).fact_viewing_sessions(keyed=False))
     direct = K.plan_engagement_summary(Warehouse.from_parquet(spark, source).fact_viewing_sessions(keyed=False))
     assert sorted(stored.collect()) == sorted(direct.collect())
+
+
+def test_missing_export_leaves_a_failed_row(spark):
+    src = write_exports(tempfile.mkdtemp(prefix="exp-"))
+    os.remove(os.path.join(src, f"{S.HISTORY}.csv"))
+    store = TableStore(spark, tempfile.mkdtemp(prefix="wh-"))
+    with pytest.raises(X.ExportError):
+        X.load_bronze(spark, src, store, "run1")
+    row = store.log().first()
+    assert (row.table_name, row.status, store.log().count()) == (S.HISTORY, "FAILED", 1) and row.error

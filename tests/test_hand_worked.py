@@ -12,9 +12,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from reelhouse.functions.parsing import parse_event_timestamp
 from reelhouse.plans import churn as C
 from reelhouse.plans import gold as G
 from reelhouse.plans import kpis as K
+from reelhouse.plans.analytics import customer_plan_intervals
 
 D = dt.date
 T = dt.datetime
@@ -201,3 +203,17 @@ def test_keyed_dimensions_and_fact(spark):
     assert [r.session_id for r in rows] == ["S1", "S2", "S3", "S7"]
     assert [r.customer_key for r in rows] == [1, 1, 1, 2]
     assert [r.content_key for r in rows] == [1, 1, 2, 1]
+
+
+def test_repeated_record_on_one_day_has_one_open_interval(spark):
+    day = dt.date(2024, 1, 1)
+    history = spark.createDataFrame(
+        [("C", "R", day, "BASIC", "NEW"), ("C", "R", day, "PREMIUM", "NEW")],
+        "customer_id string, record_id string, change_date date, new_plan string, change_reason string")
+    rows = customer_plan_intervals(history).collect()
+    assert sorted((r.plan_name, r.valid_to) for r in rows if r.valid_to != day) == [("PREMIUM", None)] and len(rows) == 2
+
+
+def test_padded_epoch_text_is_a_time(spark):
+    text = spark.createDataFrame([("0001700000000",)], "t string")
+    assert text.select(parse_event_timestamp("t")).first()[0] == dt.datetime(2023, 11, 14, 22, 13, 20)
