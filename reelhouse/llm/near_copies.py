@@ -163,7 +163,9 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
     firsts = scanned.join(nodes.select("node"), F.col("row_id") == F.col("node"))
 
     lists = firsts.select("node", "n", "need", F.posexplode("prefix").alias("at", "code")).repartition("code")
-    met = lists.groupBy("code").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1").select("code")
+    # Asking for every column lets both sides of the join read the same exchange.
+    met = lists.groupBy("code").agg(F.min("node").alias("low"), *(F.max(c).alias(c) for c in ("node", "n", "need", "at"))).where(
+        "low < node and n is not null and need is not null and at is not null").select("code")
     lists = lists.join(met.hint("shuffle_hash"), "code").checkpoint()
 
     def pair_up(heads: DataFrame, others: DataFrame) -> DataFrame:

@@ -134,8 +134,10 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     ``lines`` has ``node``, a code of the line, and ``line``; it may hold a line many times.
     """
     listed = lines.mapInArrow(_list_lines, "code long, node long, own boolean, parity long").repartition("code")
-    met = listed.groupBy("code").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.max("own").alias("any_own")).where(
-        "low < high and any_own")
+    # Asking for every column lets both sides of the join read the same exchange.
+    met = listed.groupBy("code").agg(
+        F.min("node").alias("low"), F.max("node").alias("high"), F.max("own").alias("any_own"), F.max("parity").alias("parity")
+    ).where("low < high and any_own and parity is not null")
     listed = listed.join(met.select("code").hint("shuffle_hash"), "code").groupBy("code", "node", "parity").agg(
         F.max("own").alias("own")).checkpoint()
 
