@@ -93,12 +93,15 @@ def _scan(documents: DataFrame) -> DataFrame:
 
 
 def _shingle_sets(documents: DataFrame, wanted: BitTable) -> DataFrame:
-    """The whole shingle sets of the rows that may be wanted."""
+    """The whole shingle sets of the rows that may be wanted; each task tells a repeated row once."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = WordCodes()
+        codes, sent = WordCodes(), set()
         for b in pieces_of(batches):
-            b = b.filter(pa.array(wanted.may_hold(b["row_code"].to_numpy())))
+            rows = b["row_code"].to_numpy()
+            new = {rows[k]: k for k in wanted.may_hold(rows).nonzero()[0] if rows[k] not in sent}
+            sent.update(new)
+            b = b.take(pa.array(new.values(), pa.int64()))
             yield batch(_SETS, b["row_code"], [shingle_set(codes.of(spaced_words(t)), SHINGLE_WORDS).tobytes() for t in utf8(b["text"])])
 
     return documents.select("row_code", "text").mapInArrow(read, "row_code long, shingles binary")
@@ -120,11 +123,13 @@ def _compare(pairs: DataFrame, documents: DataFrame, nodes: DataFrame) -> DataFr
     """The pairs ``(a, b)`` whose whole shingle sets are as similar as asked."""
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     wanted = nodes.join(ends, "node", "left_semi").select("node", "row_code").checkpoint()
-    sets = _shingle_sets(documents, BitTable.of(wanted, "row_code")).join(wanted, "row_code").checkpoint()
-    one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
-    other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("other"))
-    return pairs.join(other, "b").join(one, "a").select("a", "one", "b", "other").mapInArrow(
-        _similar, "a long, b long")
+    # Keyed by a code that each task can tell from its rows, sets are dealt out once and read by both joins.
+    sets = _shingle_sets(documents, BitTable.of(wanted, "row_code"))
+    return (
+        pairs.join(wanted.toDF("a", "row_a"), "a").join(wanted.toDF("b", "row_b"), "b")
+        .join(sets.toDF("row_b", "other"), "row_b").join(sets.toDF("row_a", "one"), "row_a")
+        .select("a", "one", "b", "other").mapInArrow(_similar, "a long, b long")
+    )
 
 
 def _promising(matches: DataFrame) -> DataFrame:
