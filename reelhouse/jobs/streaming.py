@@ -40,6 +40,7 @@ def stream_session_facts(spark: SparkSession, source_dir: str, out_root: str | N
     root = out_root or scratch_path(spark, "stream-sessions")
     E.run_to_end(E.session_state_stream(E.raw_event_stream(spark, event_export(source_dir)), known, root,
                                         f"{root}/_checkpoint"))
+    E.compact_session_states(spark, root)
     return E.current_session_facts(spark, root, wh.silver_history, wh.customer_rows, wh.content_rows)
 
 

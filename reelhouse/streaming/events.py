@@ -129,6 +129,9 @@ def compact_session_states(spark: SparkSession, out_root: str) -> int | None:
     upto = partials.agg(F.max("batch_id")).first()[0]
     if upto is None:
         return None
+    compacted = _compactions(spark, out_root)
+    if compacted is not None and compacted.agg(F.max("upto")).first()[0] == upto:
+        return upto  # nothing new; writing again would replace the folder that is being read
     session_states(spark, out_root).write.mode("overwrite").parquet(f"{out_root}/compacted/upto={upto}")
     return upto
 

@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from reelhouse import schemas as S
+from reelhouse.jobs.streaming import stream_session_facts
 from reelhouse.plans.context import Warehouse, read_raw_table
 from reelhouse.streaming import events as E
 from tests.compare import rows_of_spark
@@ -46,6 +47,13 @@ def test_ingest_and_sessions_survive_a_restart(spark, data_root):
     assert rows_of_spark(facts, E.SESSION_FACT_COLUMNS) == rows_of_spark(expected, E.SESSION_FACT_COLUMNS)
 
 
+def test_session_job_compacts_and_can_run_again(spark, data_root, tmp_path):
+    source, out = os.path.join(data_root, "sf0.001"), str(tmp_path / "sessions")
+    first = rows_of_spark(stream_session_facts(spark, source, out), E.SESSION_FACT_COLUMNS)
+    assert first and os.listdir(f"{out}/compacted")
+    assert rows_of_spark(stream_session_facts(spark, source, out), E.SESSION_FACT_COLUMNS) == first
+
+
 def test_hourly_counts_over_batches_equal_batch_counts(spark, data_root):
     source = os.path.join(data_root, "sf0.001")
     wh = Warehouse.from_parquet(spark, source)
