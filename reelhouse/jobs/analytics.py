@@ -82,6 +82,13 @@ def customer_revenue_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.customer_revenue_history(history, PERIOD_FIRST, PERIOD_LAST)
 
 
+def customer_lifetime_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer: months paid, total charged and sessions per paid month, to rank high-value viewers."""
+    wh = _wh(spark, source_dir)
+    ids = wh.silver_customers.select("customer_id").filter(F.col("customer_id").isNotNull()).distinct()
+    return A.customer_lifetime_value(ids, wh.silver_history, wh.fact_sessions_one(keyed=False), PERIOD_FIRST, PERIOD_LAST)
+
+
 def customer_engagement_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer: sessions, averages, paused sessions and ever-flags, each fact aggregated alone."""
     wh = _wh(spark, source_dir)

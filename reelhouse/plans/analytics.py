@@ -16,6 +16,7 @@ from reelhouse import schemas as S
 from reelhouse.functions.calendar import month_start, ratio
 from reelhouse.functions.mappings import lookup
 from reelhouse.operators.history import as_of_lookup, latest_per_key
+from reelhouse.operators.keys import with_surrogate_key
 from reelhouse.plans import kpis as K
 from reelhouse.plans import sessions as SX
 from reelhouse.plans.gold import DEVICE_CATEGORIES, device_category, device_key, plan_intervals
@@ -152,6 +153,23 @@ def customer_revenue_history(history: DataFrame, first: dt.date, last: dt.date)
         "paying_months", F.coalesce("paying_months", F.lit(0)))
 
 
+def customer_lifetime_value(customer_ids: DataFrame, history: DataFrame, sessions: DataFrame, first: dt.date,
+                            last: dt.date) -> DataFrame:
+    """Months paid, total charged, sessions per paid month and rank by total; equal totals share a rank."""
+    revenue = customer_revenue_history(history, first, last).select("customer_id", "charged", "paying_months")
+    watched = sessions.groupBy("customer_id", month_start(F.col("session_start")).alias("month")).agg(
+        F.count(F.lit(1)).alias("_sessions"))
+    in_paid_months = watched.join(K.paying_months(history, first, last), ["customer_id", "month"]).groupBy(
+        "customer_id").agg(F.sum("_sessions").alias("_sessions"))
+    values = customer_ids.join(revenue, "customer_id", "left").join(in_paid_months, "customer_id", "left").select(
+        "customer_id", F.coalesce("paying_months", F.lit(0)).alias("months_paid"),
+        F.coalesce("charged", F.lit(0)).cast(DECIMAL_SUM).alias("total_charged"),
+        ratio(F.coalesce("_sessions", F.lit(0)), F.coalesce("paying_months", F.lit(0))).alias("sessions_per_paid_month"))
+    placed = with_surrogate_key(values, [F.desc("total_charged")], "_place")
+    ranks = placed.groupBy("total_charged").agg(F.min("_place").alias("value_rank"))
+    return placed.join(ranks, "total_charged").select(*values.columns, "value_rank")
+
+
 def customer_engagement_summary(customer_ids: DataFrame, sessions: DataFrame, subscriptions: DataFrame) -> DataFrame:
     watch = sessions.groupBy("customer_id").agg(
         F.count_distinct("session_id").alias("sessions"),
@@ -266,6 +284,6 @@ __all__ = [
     "plan_transition_matrix", "payment_failure_rates", "revenue_by_month", "top_titles_by_month",
     "genre_watch_share", "watch_time_by_country", "daily_active_viewers", "hot_title_viewing_profile",
     "signup_cohort_retention", "rating_summary_by_content", "customer_revenue_history",
-    "customer_engagement_summary", "session_funnel", "latest_plan_per_customer", "customer_plan_intervals",
+    "customer_lifetime_value", "customer_engagement_summary", "session_funnel", "latest_plan_per_customer", "customer_plan_intervals",
     "plan_as_of_sessions", "title_engagement_summary", "stream_quality_mix",
 ]

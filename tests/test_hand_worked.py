@@ -16,7 +16,7 @@ from reelhouse.functions.parsing import parse_event_timestamp
 from reelhouse.plans import churn as C
 from reelhouse.plans import gold as G
 from reelhouse.plans import kpis as K
-from reelhouse.plans.analytics import customer_plan_intervals
+from reelhouse.plans.analytics import customer_lifetime_value, customer_plan_intervals
 
 D = dt.date
 T = dt.datetime
@@ -217,3 +217,17 @@ def test_repeated_record_on_one_day_has_one_open_interval(spark):
 def test_padded_epoch_text_is_a_time(spark):
     text = spark.createDataFrame([("0001700000000",)], "t string")
     assert text.select(parse_event_timestamp("t")).first()[0] == dt.datetime(2023, 11, 14, 22, 13, 20)
+
+
+def test_lifetime_value_counts_sessions_of_paid_months(spark):
+    ids = spark.createDataFrame([("U1",), ("U2",), ("U3",), ("U4",)], "customer_id string")
+    starts = [("U1", T(2024, 1, 7)), ("U1", T(2024, 2, 1)), ("U1", T(2024, 2, 2)), ("U3", T(2024, 1, 9)), ("U3", T(2024, 2, 9)),
+              ("U4", T(2024, 1, 1))]
+    sessions = spark.createDataFrame(starts, "customer_id string, session_start timestamp_ntz")
+    got = customer_lifetime_value(ids, history(spark), sessions, D(2024, 1, 1), D(2024, 3, 1)).collect()
+    assert sorted(map(tuple, got)) == [
+        ("U1", 3, Decimal("7.99"), 1.0, 2),  # the failed upgrade is not charged
+        ("U2", 3, Decimal("13.99"), 0.0, 1),
+        ("U3", 1, Decimal("7.99"), 1.0, 2),
+        ("U4", 0, Decimal("0.00"), None, 4),
+    ]
