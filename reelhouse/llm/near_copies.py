@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -150,7 +150,13 @@ def _promising(matches: DataFrame) -> DataFrame:
 
 
 def _side(lists: DataFrame, name: str) -> DataFrame:
-    return lists.select("code", F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("n", "need", "at", "root")))
+    return lists.select("code", F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("n", "need", "at", "earlier", "root")))
+
+
+def _can_share_enough() -> Column:
+    """Whether what two nodes may share before a common shingle, and from it on, is enough to be similar."""
+    most = F.least("earlier_a", "earlier_b") + F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+    return most * (100 + SIMILAR_PERCENT) >= (F.col("n_a") + F.col("n_b")) * SIMILAR_PERCENT
 
 
 def near_copy_groups(documents: DataFrame) -> DataFrame:
@@ -171,11 +177,13 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
     # Asking for every column lets both sides of the join read the same exchange.
     met = lists.groupBy("code").agg(F.min("node").alias("low"), *(F.max(c).alias(c) for c in ("node", "n", "need", "at"))).where(
         "low < node and n is not null and need is not null and at is not null").select("code")
-    lists = lists.join(met.hint("shuffle_hash"), "code").checkpoint()
+    # What two nodes share before a common shingle stands in both prefixes, so in these lists.
+    earlier = F.row_number().over(Window.partitionBy("node").orderBy("at")) - 1
+    lists = lists.join(met.hint("shuffle_hash"), "code").withColumn("earlier", earlier).checkpoint()
 
     def pair_up(heads: DataFrame, others: DataFrame) -> DataFrame:
         return _promising(_side(heads, "a").join(_side(others, "b"), "code").where(
-            (turn("a") < turn("b")) & (F.col("root_a") != F.col("root_b"))))
+            (turn("a") < turn("b")) & (F.col("root_a") != F.col("root_b")) & _can_share_enough()))
 
     groups = grouped_by_lists(lists, pair_up, lambda pairs: _compare(pairs, documents, firsts))
 
