@@ -9,14 +9,10 @@ from ahocorasick import Automaton
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.llm.url_terms import SITE_TERMS, SOFT_TERMS, STRICT_TERMS
 from reelhouse.llm.words import batch
 
-# One of these words is enough to reject a URL.
-STRICT_TERMS = ("camgirl", "escorts", "hentai", "porn", "porno", "sexcam", "warez", "xxx")
-# These words also stand in harmless URLs; only several different ones reject.
-SOFT_TERMS = ("adult", "bet", "bonus", "casino", "cheap", "crack", "dating", "jackpot", "keygen", "loan", "nude",
-              "pills", "poker", "sex", "torrent", "viagra")
-SOFT_NEEDED = 2
+SOFT_NEEDED = 2  # different terms, as each also stands in harmless URLs
 
 _JUDGED = pa.schema([("page_id", pa.int64()), ("host", pa.string()), ("path", pa.string()), ("rule", pa.string()),
                      ("verdict", pa.string()), ("strict_terms", pa.list_(pa.string())), ("soft_terms", pa.list_(pa.string()))])
@@ -50,31 +46,41 @@ class SiteRules:
         return max(fitting)[2] if fitting else None
 
 
+def _vocabulary(strict: Sequence[str], site: Sequence[str], soft: Sequence[str]) -> Automaton:
+    """Finds every form of the terms, with the term's name, whether it is strict in a host name, and elsewhere."""
+    automaton = Automaton()
+    for terms, in_host, elsewhere in ((soft, False, False), (site, True, False), (strict, True, True)):
+        for forms in (term.lower().split() for term in terms):
+            for form in forms:
+                automaton.add_word(form, (form, forms[0], in_host, elsewhere))
+    automaton.make_automaton()
+    return automaton
+
+
 def _words_in(url: str, automaton: Automaton) -> tuple[set[str], set[str]]:
-    """The distinct strict and soft terms that stand in the URL as whole words."""
-    found: tuple[set[str], set[str]] = set(), set()
-    for end, (term, soft) in automaton.iter(url):
-        start = end + 1 - len(term)
+    """The distinct strict and soft terms of which a form stands in the URL as a whole word."""
+    hard: set[str] = set()
+    mild: set[str] = set()
+    host_end = url.find("://") + 3 + len(split_url(url)[0])
+    for end, (form, term, in_host, elsewhere) in automaton.iter(url):
+        start = end + 1 - len(form)
         if not url[end + 1:end + 2].isalnum() and not (start and url[start - 1].isalnum()):
-            found[soft].add(term)
-    return found
+            (hard if (in_host if end < host_end else elsewhere) else mild).add(term)
+    return hard, mild - hard
 
 
 def judge_urls(pages: DataFrame, rules: Mapping[str, str], strict: Sequence[str] = STRICT_TERMS,
-               soft: Sequence[str] = SOFT_TERMS, soft_needed: int = SOFT_NEEDED) -> DataFrame:
+               site: Sequence[str] = SITE_TERMS, soft: Sequence[str] = SOFT_TERMS, soft_needed: int = SOFT_NEEDED) -> DataFrame:
     """For each row of ``pages(page_id, url)``: host, path, rule, verdict and the terms found.
 
     ``rules`` maps ``host/path`` to ``allow`` or ``block``; the longest one that fits decides. Without
-    one, the vocabulary blocks a URL with any strict term or ``soft_needed`` different soft terms. A
-    missing URL has an empty host and path and is allowed.
+    one, the vocabulary blocks a URL with any strict term or ``soft_needed`` different soft terms. Site
+    terms are strict in the host and soft elsewhere. A term is a word and its other forms, with spaces
+    between; it is reported by the first. A missing URL has an empty host and path and is allowed.
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sites, automaton = SiteRules(rules), Automaton()
-        for terms, is_soft in ((soft, True), (strict, False)):
-            for term in terms:
-                automaton.add_word(term.lower(), (term.lower(), is_soft))
-        automaton.make_automaton()
+        sites, automaton = SiteRules(rules), _vocabulary(strict, site, soft)
         for b in batches:
             rows = []
             for page, url in zip(b["page_id"].to_pylist(), b["url"].to_pylist(), strict=True):

@@ -135,6 +135,16 @@ def test_urls_by_rule_then_by_words(spark):
     assert split_url(urls[2]) == ("a.org", "/x")
 
 
+def test_words_count_in_all_forms_and_more_in_host_names(spark):
+    # Addresses made up for the test.
+    blocked = ["http://x.net/sportsbooks", "http://royal-roulette.net/", "http://lucky-wagers.net/a", "http://x.net/cheapest/steroids"]
+    allowed = ["http://x.net/wagers-of-war", "http://x.net/pill/pills", "http://x.net/cheap-discounts", "http://essex.net/cocktails"]
+    frame = spark.createDataFrame(list(enumerate(blocked + allowed)), "page_id long, url string")
+    rows = {r.page_id: r for r in judge_urls(frame, {}).collect()}
+    assert [rows[k].verdict for k in range(8)] == ["block"] * 4 + ["allow"] * 4
+    assert rows[2].strict_terms == ["wager"] and rows[3].soft_terms == ["cheap", "steroid"]
+
+
 def test_shards_are_even_and_stable(spark):
     few, more = (fill_slots([f"s{k}" for k in range(n)], 5003) for n in (10, 11))
     shares = np.bincount(few)
