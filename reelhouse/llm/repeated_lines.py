@@ -1,37 +1,55 @@
-"""Drop lines that repeat earlier ones, also with a few characters changed, by a segment-partition join.
+"""Drop lines that repeat earlier ones, also with a few characters or, in long lines, words changed.
 
-A line is cut into one segment more than the edits allowed, so a line within that distance keeps one
-segment whole, near its place. Lines are listed under their segments, by length and number, and look for
-others under the few substrings that can match. Each line also carries the parity of its character pairs, of which an edit
-changes four at most; pairs of lines that agree in it are compared last, with a banded bit-parallel edit
-distance.
+A short line is cut into one segment more than the character edits allowed, so a line within that distance
+keeps one segment whole, near its place. Lines are listed under their segments, by length and number, and
+look for others under the few substrings that can match. Each line also carries the parity of its character
+pairs, of which an edit changes four at most.
+
+In a long line, the number of words that may change grows with its length, so between the changes two
+similar lines share a run of SHARED_WORDS words. Of each SHARED_WORDS words in a row, the phrase with the
+least code is listed, which is the same phrase in both lines. Pairs of lines that agree in place and length
+are compared last, with a banded bit-parallel edit distance.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from reelhouse.llm.bits import BitTable
 from reelhouse.llm.links import grouped_by_lists, turn
-from reelhouse.llm.words import batch, signed, utf8
+from reelhouse.llm.words import WordCodes, batch, pieces_of, runs, signed
 
-MOST_EDITS = 2
+MOST_EDITS = 2  # characters, in lines of any length
+WORDS_AN_EDIT = 16  # one word in so many may also change
+SHARED_WORDS = 8  # in a row, by any two lines with so few words changed
+PHRASE_WORDS = 5
+LONG_WORDS = 26  # from here on, lines within MOST_EDITS characters share SHARED_WORDS words in a row, too
 LEAST_CHARACTERS = 30  # shorter lines, such as headings, repeat without being copies
 
 _SPARED = np.uint64(16)  # bits of a list's code; if two lists meet, they only have more pairs to compare
-_LISTED = pa.schema([("code", pa.int64()), ("node", pa.int64()), ("own", pa.bool_()), ("parity", pa.int64())])
+_LISTED = pa.schema([("code", pa.int64()), ("node", pa.int64()), ("own", pa.bool_()), ("parity", pa.int64()),
+                     ("words", pa.int32()), ("first", pa.int32()), ("last", pa.int32())])
 _LINES = pa.schema([("node", pa.int64()), ("line", pa.string())])
 _PAIR = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+# Scripts written without spaces: Thai to Tibetan, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = r"\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+_WORD = re.compile(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+")
+
+
+def words_of(line: str) -> list[str]:
+    """Words between white space; in scripts without spaces, each character."""
+    return _WORD.findall(line)
 
 
-def within_edits(one: str, other: str, most: int) -> bool:
-    """Whether ``most`` insertions, deletions and replacements can turn one text into the other.
+def within_edits(one: Sequence[str], other: Sequence[str], most: int) -> bool:
+    """Whether ``most`` insertions, deletions and replacements can turn one text, or list of words, into the other.
 
     Bits hold the steps between neighbouring cells of the distance table, only for the band of cells
     around the diagonal that a short enough path can visit. The band moves down with each character.
@@ -99,54 +117,100 @@ def _parities(lines: list[str]) -> np.ndarray:
     return np.bitwise_xor.reduceat(marks, np.r_[0, ends[:-1]]).view(np.int64)
 
 
+def _list_phrases(lines: dict[int, list[str]]) -> pa.RecordBatch:
+    """List lines, given by their words, under the least phrase of each SHARED_WORDS words in a row.
+
+    A phrase that a line has several times is listed once, with its first and last place.
+    """
+    sizes = np.array([len(words) for words in lines.values()])
+    starts, line = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+    found = runs(WordCodes().of([w.encode() for words in lines.values() for w in words]), PHRASE_WORDS)
+    least = np.lib.stride_tricks.sliding_window_view(found, SHARED_WORDS - PHRASE_WORDS + 1).argmin(1) + np.arange(len(line) - SHARED_WORDS + 1)
+    at = np.unique(least[line[:len(least)] == line[SHARED_WORDS - 1:]])
+    at = at[np.lexsort((at, found[at], line[at]))]
+    new = np.r_[True, (found[at[1:]] != found[at[:-1]]) | (line[at[1:]] != line[at[:-1]])]
+    first, last = at[new], at[np.r_[new[1:], True]]
+    owner = line[first]
+    return batch(_LISTED, signed(found[first] >> _SPARED), np.fromiter(lines, np.int64, len(lines))[owner], np.ones(len(first), bool),
+                 np.zeros(len(first), np.int64), sizes[owner], first - starts[owner], last - starts[owner])
+
+
+def _list_segments(lines: dict[int, str], plans: dict[int, list[tuple[int, bool, int, int]]]) -> pa.RecordBatch:
+    """List lines under their segments, ``own``, and under the substrings that can match others'."""
+    codes, own, repeats = [], [], []
+    for line in lines.values():
+        length = len(line)
+        if length not in plans:
+            mine = {(k, start) for k, (start, _) in enumerate(_segments(length))}
+            plans[length] = [(other << 8 | k, other == length and (k, at) in mine, at, at + size)
+                             for other, k, at, size in _places(length)]
+        for seed, is_own, start, end in plans[length]:
+            codes.append(xxh3_64_intdigest(line[start:end], seed))
+            own.append(is_own)
+        repeats.append(len(plans[length]))
+    nodes, none = np.repeat(np.fromiter(lines, np.int64, len(lines)), repeats), np.zeros(len(codes), np.int32)
+    return batch(_LISTED, signed(np.array(codes, np.uint64) >> _SPARED), nodes, own,
+                 np.repeat(_parities([*lines.values()]), repeats), none, none, none)
+
+
 def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """List each line under its segments, ``own``, and under the substrings that can match others'."""
     plans: dict[int, list[tuple[int, bool, int, int]]] = {}
-    for b in batches:
-        codes, nodes, own, repeats = [], [], [], []
-        lines = dict(zip(b["node"].to_pylist(), b["line"].to_pylist(), strict=True))
-        if not lines:
-            continue
-        for node, line in lines.items():
-            length = len(line)
-            if length not in plans:
-                mine = {(k, start) for k, (start, _) in enumerate(_segments(length))}
-                plans[length] = [(other << 8 | k, other == length and (k, at) in mine, at, at + size)
-                                 for other, k, at, size in _places(length)]
-            for seed, is_own, start, end in plans[length]:
-                codes.append(xxh3_64_intdigest(line[start:end], seed))
-                own.append(is_own)
-            repeats.append(len(plans[length]))
-        nodes = np.repeat(np.fromiter(lines, np.int64, len(lines)), repeats)
-        yield batch(_LISTED, signed(np.array(codes, np.uint64) >> _SPARED), nodes, own, np.repeat(_parities([*lines.values()]), repeats))
+    for b in pieces_of(batches, 4000):
+        short, long = {}, {}
+        for node, line in dict(zip(b["node"].to_pylist(), b["line"].to_pylist(), strict=True)).items():
+            words = words_of(line)
+            if len(words) < LONG_WORDS:
+                short[node] = line
+            if len(words) >= WORDS_AN_EDIT - 1:
+                long[node] = words
+        if short:
+            yield _list_segments(short, plans)
+        if long:
+            yield _list_phrases(long)
+
+
+def similar(one: str, other: str) -> bool:
+    """Whether MOST_EDITS characters, or one word in WORDS_AN_EDIT of the longer line, turn one line into the other."""
+    if within_edits(one, other, MOST_EDITS):
+        return True
+    words, others = words_of(one), words_of(other)
+    most = max(len(words), len(others)) // WORDS_AN_EDIT
+    return most > 0 and within_edits(words, others, most)
 
 
 def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
         kept = [(a, c) for a, one, c, other in zip(*(b[x].to_pylist() for x in ("a", "one", "b", "other")), strict=True)
-                if within_edits(one, other, MOST_EDITS)]
+                if similar(one, other)]
         yield batch(_PAIR, *(zip(*kept, strict=True) if kept else ([], [])))
 
 
+def _may_be_similar() -> Column:
+    """Whether two lines of a list agree in what an edit changes little: parity, or length and place in words."""
+    most = F.greatest(F.lit(2 * MOST_EDITS), F.floor(F.greatest("words_a", "words_b") / WORDS_AN_EDIT))
+    in_place = (F.abs(F.col("words_a") - F.col("words_b")) <= most) & (
+        F.col("first_a") - F.col("last_b") <= most) & (F.col("first_b") - F.col("last_a") <= most)
+    alike = F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= 4 * MOST_EDITS
+    return (F.col("own_a") | F.col("own_b")) & alike & in_place
+
+
 def similar_lines(lines: DataFrame) -> DataFrame:
-    """``(node, root)`` of groups of different lines that links of MOST_EDITS edits or fewer connect.
+    """``(node, root)`` of groups of different lines that links between similar ones connect.
 
     ``lines`` has ``node``, a code of the line, and ``line``; it may hold a line many times.
     """
-    listed = lines.mapInArrow(_list_lines, "code long, node long, own boolean, parity long").repartition("code")
+    listed = lines.mapInArrow(_list_lines, "code long, node long, own boolean, parity long, words int, first int, last int").repartition("code")
     # Asking for every column lets both sides of the join read the same exchange.
     met = listed.groupBy("code").agg(
-        F.min("node").alias("low"), F.max("node").alias("high"), F.max("own").alias("any_own"), F.max("parity").alias("parity")
-    ).where("low < high and any_own and parity is not null")
-    listed = listed.join(met.select("code").hint("shuffle_hash"), "code").groupBy("code", "node", "parity").agg(
+        F.min("node").alias("low"), F.max("node").alias("high"), F.max("own").alias("any_own"), *(F.max(c).alias(c) for c in ("parity", "words", "first", "last"))
+    ).where("low < high and any_own and parity is not null and words is not null and first is not null and last is not null")
+    listed = listed.join(met.select("code").hint("shuffle_hash"), "code").groupBy("code", "node", "parity", "words", "first", "last").agg(
         F.max("own").alias("own")).checkpoint()
 
     def pair_up(heads: DataFrame, others: DataFrame) -> DataFrame:
-        one, other = (side.select("code", F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("own", "parity", "root")))
+        one, other = (side.select("code", F.col("node").alias(name), *(F.col(c).alias(f"{c}_{name}") for c in ("own", "parity", "words", "first", "last", "root")))
                       for side, name in ((heads, "a"), (others, "b")))
-        return one.join(other, "code").where((turn("a") < turn("b")) & (F.col("root_a") != F.col("root_b"))).where(
-            (F.col("own_a") | F.col("own_b")) & (F.bit_count(F.col("parity_a").bitwiseXOR(F.col("parity_b"))) <= 4 * MOST_EDITS)
-        ).select("a", "b").distinct()
+        return one.join(other, "code").where((turn("a") < turn("b")) & (F.col("root_a") != F.col("root_b")) & _may_be_similar()).select("a", "b").distinct()
 
     def compare(pairs: DataFrame) -> DataFrame:
         wanted = BitTable.of(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node")

@@ -16,7 +16,7 @@ from reelhouse.llm.language_model import learn_language_model, score_texts
 from reelhouse.llm.near_copies import near_copy_groups
 from reelhouse.llm.nearest import top_by_inner_product
 from reelhouse.llm.pieces import PieceVocabulary, encode_documents
-from reelhouse.llm.repeated_lines import drop_repeated_lines, within_edits
+from reelhouse.llm.repeated_lines import drop_repeated_lines, similar, similar_lines, within_edits
 from reelhouse.llm.sharding import fill_slots, place_rows
 from reelhouse.llm.toxicity import fit_toxic_words, score_toxicity
 from reelhouse.llm.url_filter import judge_urls, split_url
@@ -96,6 +96,34 @@ def test_repeated_lines_go_but_the_first(spark):
     assert [rows[k].text for k in range(3, len(texts))] == ODD
 
 
+def test_more_words_may_change_in_longer_lines(spark):
+    pick = random.Random(11)
+    lines = []
+    for k in range(60):
+        words = prose(300 + k, pick.randrange(10, 150)).split()
+        lines.append(" ".join(words))
+        for _ in range(2):
+            copy = list(words)
+            for _ in range(pick.randrange(1, 3 + len(words) // 14)):
+                at = pick.randrange(len(copy))
+                copy[at:at + pick.randrange(2)] = [pick.choice(WORDS)] * pick.randrange(2)
+            lines.append(" ".join(copy))
+    lines += ["ado " * 400, "ado " * 390, "".join(chr(0x4E00 + 7 * k) for k in range(40)), "".join(chr(0x4E00 + 7 * k) for k in range(1, 41))]
+    lines = sorted({line for line in lines if len(line) >= 30})
+    root = list(range(len(lines)))
+    for a, one in enumerate(lines):
+        for b in range(a):
+            if root[a] != root[b] and similar(one, lines[b]):
+                root = [root[b] if r == root[a] else r for r in root]
+    found = {r.node: r.root for r in similar_lines(spark.createDataFrame(list(enumerate(lines)), "node long, line string")).collect()}
+    assert [found.get(k, k) for k in range(len(lines))] == [root.index(r) for r in root]
+    assert len(set(root)) < len(lines) - 40
+
+    text = prose(12, 40)
+    rows = drop_repeated_lines(documents(spark, [text, text.replace(text.split()[20], "entirely")])).collect()
+    assert sorted(r.text for r in rows) == ["", text]
+
+
 def test_search_equals_brute_force(spark):
     draw = np.random.default_rng(0)
     vectors = [v.tolist() for v in draw.normal(size=(300, 8))] + [[0.5] * 8] * 40
