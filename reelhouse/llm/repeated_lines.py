@@ -31,7 +31,8 @@ WORDS_AN_EDIT = 16  # one word in so many may also change
 SHARED_WORDS = 8  # in a row, by any two lines with so few words changed
 PHRASE_WORDS = 5
 LONG_WORDS = 26  # from here on, lines within MOST_EDITS characters share SHARED_WORDS words in a row, too
-LEAST_CHARACTERS = 30  # shorter lines, such as headings, repeat without being copies
+LEAST_CHARACTERS = 30  # shorter lines are copies only if they are equal
+LEAST_WORDS = 3  # shorter lines of fewer words, such as headings, repeat without being copies
 
 _SPARED = np.uint64(16)  # bits of a list's code; if two lists meet, they only have more pairs to compare
 _LISTED = pa.schema([("code", pa.int64()), ("node", pa.int64()), ("own", pa.bool_()), ("parity", pa.int64()),
@@ -40,6 +41,7 @@ _LINES = pa.schema([("node", pa.int64()), ("line", pa.string())])
 _PAIR = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 # Scripts written without spaces: Thai to Tibetan, Burmese, Khmer, Japanese and Chinese.
 _UNSPACED = r"\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff"
+_SHORT_WORD = rf"[{_UNSPACED}]{{1,2}}|[^\s{_UNSPACED}]+"  # a word of these scripts has about two characters
 _WORD = re.compile(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+")
 
 
@@ -234,15 +236,16 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` with a new ``text`` that leaves out lines seen before, and ``dropped_lines``, their numbers from 0.
 
     Of similar lines, the first in the order of doc_id and line number stays. Lines shorter than
-    LEAST_CHARACTERS always stay. Missing texts stay missing; a text whose every line is repeated becomes
+    LEAST_CHARACTERS go only if they equal an earlier one and have LEAST_WORDS words. Missing texts stay missing; a text whose every line is repeated becomes
     empty. Rows with equal doc_id and text are one document and lose the same lines. A column named
     ``dropped_lines`` is replaced.
     """
     named = documents.drop("dropped_lines").withColumn("_row", F.xxhash64("doc_id", "text"))
     lines = named.select("_row", "doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(
-        F.length("line") >= LEAST_CHARACTERS).withColumn("node", F.xxhash64("line"))
+        (F.length("line") >= LEAST_CHARACTERS) | (F.size(F.regexp_extract_all("line", F.lit(_SHORT_WORD), F.lit(0))) >= LEAST_WORDS)
+    ).withColumn("node", F.xxhash64("line"))
     places = lines.select("_row", "node", F.struct("doc_id", "_row", "at").alias("place"))
-    groups = similar_lines(lines.select("node", "line"))
+    groups = similar_lines(lines.where(F.length("line") >= LEAST_CHARACTERS).select("node", "line"))
     places = places.join(groups, "node", "left").select("_row", "place", F.coalesce("root", "node").alias("root"))
     first = places.groupBy("root").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
     dropped = places.join(first, "root").where("place > first").groupBy("_row").agg(

@@ -96,6 +96,13 @@ def test_repeated_lines_go_but_the_first(spark):
     assert [rows[k].text for k in range(3, len(texts))] == ODD
 
 
+def test_short_lines_go_if_equal_but_headings_stay(spark):
+    chinese = "".join(map(chr, range(0x4E00, 0x4E0C)))
+    texts = [f"See also\nAll rights kept.\n{chinese}\n{chinese[:4]}", f"See also\nAll rights kept.\nAll rights kept!\n{chinese}\n{chinese[:4]}"]
+    rows = {r.doc_id: r.text for r in drop_repeated_lines(documents(spark, texts)).collect()}
+    assert rows == {0: texts[0], 1: f"See also\nAll rights kept!\n{chinese[:4]}"}
+
+
 def test_more_words_may_change_in_longer_lines(spark):
     pick = random.Random(11)
     lines = []
