@@ -1,7 +1,8 @@
 """From raw documents to training tokens, in stages that each work on what the one before kept.
 
 ``run`` applies all stages to ``documents.parquet`` of a folder and returns the tokens of every document
-that stays.
+that stays. The first stage gives each row an id of its own, ``row_id``, by which later stages keep or drop
+it: a doc_id can be missing or stand in several rows.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ from reelhouse.session import checkpoint_root
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that a tagger trained on the labelled ones finds no toxic words in."""
-    return without_toxic(docs, learn_toxic_words(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    """Keep documents that a tagger trained on the labelled ones finds no toxic words in, and number their rows."""
+    kept = without_toxic(docs, learn_toxic_words(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
+    return kept.withColumn("row_id", F.monotonically_increasing_id())
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,15 +34,18 @@ def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; those without an id stay."""
-    copies = near_copy_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies: that with the smallest doc_id, if any has one."""
+    groups = near_copy_groups(docs.select(F.col("row_id").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row_id"), "component_id")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")
+    kept = docs.select("row_id", "doc_id").join(groups, "row_id").groupBy("component_id").agg(F.min(place).alias("first"))
+    return docs.join(kept.select("first.row_id"), "row_id", "left_semi").select(docs.columns)
 
 
 def reject_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold passages of the benchmark; those without an id stay."""
-    report = contamination_report(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(report.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop the rows that hold passages of the benchmark."""
+    report = contamination_report(docs.select(F.col("row_id").alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return docs.join(report.where("contaminated").select(F.col("doc_id").alias("row_id")), "row_id", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
