@@ -1,12 +1,13 @@
 """Score texts with an n-gram trie in compact, memory-mapped levels.
 
-The trie has a level of words and a level of their successors. A word's successors lie together, in
-order, and an Elias-Fano sequence holds where each word's end: one bit for each successor and one for each
-word. A pair is found by its word's range and a search for the successor within it. Probabilities are
-smoothed by Witten and Bell's rule, so that a word with many different successors leaves more to others,
-and kept as 16-bit logarithms.
-
-Words are spread over parts by their 64-bit codes. Each part is counted, built and written to the shared
+For each length of context up to one word less than the model's order, the trie has a level of contexts and
+a level of their successors. A context's successors lie together, in order, and an Elias-Fano sequence
+holds where each context's end: one bit for each successor and one for each context. A successor is found
+by its context's range and a search within it. Probabilities are smoothed by Witten and Bell's rule: a
+context with many different successors leaves more to the context one word shorter, and one never seen
+leaves all to it. They are kept as 16-bit logarithms.
+
+Contexts are spread over parts by length and by their 64-bit codes. Each part is counted, built and written to the shared
 folder by one task, and scoring tasks map the files they need into memory.
 """
 
@@ -26,9 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelhouse.llm.toxicity import is_held_out
-from reelhouse.llm.words import WordCodes, batch, pieces_of, spaced_words, utf8
+from reelhouse.llm.words import WordCodes, batch, pieces_of, runs, spaced_words, utf8
 
-LEAST_PARTS = 64
+ORDER = 3  # a word's chance depends on the two before it
+LEAST_PARTS = 64  # for each length of context
 BATCH_TEXTS = 4000
 _END = b""  # ends every text; no word is empty
 _STEPS = 3000  # of the logarithm, for each unit
@@ -45,6 +47,13 @@ def _tokens(column: pa.Array, codes: WordCodes) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(texts) if texts else np.zeros(0, np.uint64), np.array([len(t) for t in texts], np.int64)
 
 
+def _contexts(tokens: np.ndarray, sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the contexts of this length, and the places of the tokens that follow them in the same text."""
+    place = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    now = np.flatnonzero(place >= length)
+    return (tokens if length == 1 else runs(tokens, length))[now - length], now
+
+
 def _add_up(keys: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys, sorted, with the sums of their uses."""
     order = np.argsort(keys, kind="stable")
@@ -53,8 +62,8 @@ def _add_up(keys: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[first], np.add.reduceat(uses, first) if len(keys) else uses
 
 
-def _count(parts: int):
-    """Count words and successors of each batch, one row for each part."""
+def _count(parts: int, order: int):
+    """Count contexts and successors of each batch, one row for each part."""
     shift = np.uint64(64 - (parts.bit_length() - 1))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,20 +72,20 @@ def _count(parts: int):
             tokens, sizes = _tokens(b["text"], codes)
             if not len(tokens):
                 continue
-            words, place, uses = np.unique(tokens, return_inverse=True, return_counts=True)
-            inner = np.ones(len(tokens), bool)
-            inner[np.cumsum(sizes) - 1] = False  # nothing follows an end
-            inner = np.flatnonzero(inner)
-            pairs, pair_uses = np.unique(place[inner].astype(np.uint64) << np.uint64(32) | tokens[inner + 1] & np.uint64(0xFFFFFFFF),
-                                         return_counts=True)
-            followers = np.bincount((pairs >> np.uint64(32)).astype(np.int64), minlength=len(words))
-            cuts = np.searchsorted((words >> shift).astype(np.int64), np.arange(parts + 1))
-            pair_cuts = np.r_[0, np.cumsum(followers)][cuts]
-            for part in np.flatnonzero(np.diff(cuts)):
-                own, next_own = slice(*cuts[part:part + 2]), slice(*pair_cuts[part:part + 2])
-                yield batch(_COUNTED, [part], [words[own].tobytes()], [uses[own].astype(np.uint32).tobytes()],
-                            [followers[own].astype(np.uint32).tobytes()], [pairs[next_own].astype(np.uint32).tobytes()],
-                            [pair_uses[next_own].astype(np.uint32).tobytes()])
+            for length in range(1, order):
+                context, now = _contexts(tokens, sizes, length)
+                # Single words are counted at the end of a text, too.
+                words, uses = np.unique(tokens if length == 1 else context, return_counts=True)
+                pairs, pair_uses = np.unique(np.searchsorted(words, context).astype(np.uint64) << np.uint64(32)
+                                             | tokens[now] & np.uint64(0xFFFFFFFF), return_counts=True)
+                followers = np.bincount((pairs >> np.uint64(32)).astype(np.int64), minlength=len(words))
+                cuts = np.searchsorted((words >> shift).astype(np.int64), np.arange(parts + 1))
+                pair_cuts = np.r_[0, np.cumsum(followers)][cuts]
+                for part in np.flatnonzero(np.diff(cuts)):
+                    own, next_own = slice(*cuts[part:part + 2]), slice(*pair_cuts[part:part + 2])
+                    yield batch(_COUNTED, [part + (length - 1) * parts], [words[own].tobytes()], [uses[own].astype(np.uint32).tobytes()],
+                                [followers[own].astype(np.uint32).tobytes()], [pairs[next_own].astype(np.uint32).tobytes()],
+                                [pair_uses[next_own].astype(np.uint32).tobytes()])
 
     return count
 
@@ -102,7 +111,7 @@ def _build(folder: str):
         bits[ends] = 1
         pointers = np.packbits(bits, bitorder="little").view(np.uint64)
         before = np.r_[0, np.cumsum(np.bitwise_count(pointers), dtype=np.int64)[:-1]]
-        levels = {"words": words, "uses": word_uses, "pointers": pointers, "before": before.astype(np.uint32),
+        levels = {"words": words, "uses": word_uses.astype(np.min_scalar_type(word_uses.max())), "pointers": pointers, "before": before.astype(np.uint32),
                   "next": pairs.astype(np.uint32), "chances": np.round(-np.log(chance) * _STEPS).astype(np.uint16)}
         layout, at, part = {}, 0, counts["part"][0].as_py()
         file = f"{folder}/{part}-{uuid4().hex}"  # a task that runs again writes another file
@@ -174,55 +183,60 @@ class TriePart:
 
 @dataclass
 class LanguageModel:
-    """The parts of a trie with the number of tokens and of different ones that it was built from."""
+    """The parts of a trie, the number of tokens and of different ones that it was built from, and its order."""
 
     parts: dict[int, TriePart]
     n_parts: int
     tokens: int
     words: int
+    order: int
 
-    def _by_part(self, codes: np.ndarray) -> Iterator[tuple[TriePart | None, np.ndarray]]:
+    def _by_part(self, codes: np.ndarray, length: int) -> Iterator[tuple[TriePart | None, np.ndarray]]:
         part = (codes >> np.uint64(64 - (self.n_parts.bit_length() - 1))).astype(np.uint16)
         order = np.argsort(part, kind="stable")
         cuts = np.searchsorted(part[order], np.arange(self.n_parts + 1))
         for k in np.flatnonzero(np.diff(cuts)):
-            yield self.parts.get(int(k)), order[cuts[k]:cuts[k + 1]]
+            yield self.parts.get(int(k) + (length - 1) * self.n_parts), order[cuts[k]:cuts[k + 1]]
 
-    def chances(self, tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token: its uses in training, its chance by itself, and after the token before it."""
+    def chances(self, tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each token of texts of these sizes: its uses in training, its chance by itself, and after those before it."""
         words, place = np.unique(tokens, return_inverse=True)
         uses = np.zeros(len(words), np.int64)
-        spot = np.full(len(words), -1)
-        for part, own in self._by_part(words):
+        for part, own in self._by_part(words, 1):
             if part:
                 at, there = part.find(words[own])
-                uses[own], spot[own] = np.where(there, part.levels["uses"][at], 0), np.where(there, at, -1)
+                uses[own] = np.where(there, part.levels["uses"][at], 0)
         alone = ((uses + 0.1) / (self.tokens + 0.1 * (self.words + 1)))[place]
         chance = alone.copy()
-        inner = np.ones(len(tokens), bool)
-        inner[starts] = False
-        inner = np.flatnonzero(inner)
-        inner = inner[spot[place[inner - 1]] >= 0]
-        for part, own in self._by_part(tokens[inner - 1]):
-            now = inner[own]
-            before = place[now - 1]
-            seen, followers = part.follow(spot[before], tokens[now])
-            total = uses[before] + followers
-            chance[now] = np.where(total > 0, seen + followers / np.maximum(total, 1) * alone[now], alone[now])
+        for length in range(1, self.order):
+            context, now = _contexts(tokens, sizes, length)
+            for part, own in self._by_part(context, length):
+                if not part:
+                    continue
+                at, there = part.find(context[own])
+                at, after = at[there], now[own[there]]
+                seen, followers = part.follow(at, tokens[after])
+                total = part.levels["uses"][at].astype(np.int64) + followers
+                chance[after] = np.where(followers > 0, seen + followers / total * chance[after], chance[after])
         return uses[place], alone, chance
 
 
-def learn_language_model(texts: DataFrame, folder: str) -> LanguageModel:
+def learn_language_model(texts: DataFrame, folder: str, order: int = ORDER) -> LanguageModel:
     """Count all of ``texts(text)`` and write the trie to ``folder``, which all executors must reach.
 
-    There are as many parts as shuffle partitions, rounded up to a power of two.
+    A word's chance depends on the ``order - 1`` words before it; ``order`` is 2 or more. For each length of
+    context there are as many parts as shuffle partitions, rounded up to a power of two.
     """
+    if order < 2:
+        raise ValueError(f"order is {order}, but must be 2 or more")
     wanted = max(LEAST_PARTS, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     parts = min(1 << 16, 1 << (wanted - 1).bit_length())
     built = texts.select(F.col("text").cast("string")).mapInArrow(
-        _count(parts), "part int, words binary, uses binary, followers binary, next binary, next_uses binary"
+        _count(parts, order), "part int, words binary, uses binary, followers binary, next binary, next_uses binary"
     ).groupBy("part").applyInArrow(_build(folder), "part int, file string, layout string, tokens long, words long").collect()
-    return LanguageModel({r.part: TriePart(r.file, r.layout) for r in built}, parts, sum(r.tokens for r in built), sum(r.words for r in built))
+    words = [r for r in built if r.part < parts]
+    return LanguageModel({r.part: TriePart(r.file, r.layout) for r in built}, parts, sum(r.tokens for r in words),
+                         sum(r.words for r in words), order)
 
 
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -239,7 +253,7 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
             if not len(sizes):
                 continue
             starts = np.cumsum(sizes) - sizes
-            uses, alone, chance = model.chances(tokens, starts)
+            uses, alone, chance = model.chances(tokens, sizes)
             add = lambda values: np.add.reduceat(values, starts)
             yield batch(_SCORED, b["doc_id"], sizes, add((uses > 0).astype(np.int64)), add(np.log10(alone)), add(np.log10(chance)))
 

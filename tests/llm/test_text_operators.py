@@ -228,3 +228,17 @@ def test_model_prefers_word_order_it_has_seen(spark, tmp_path):
     assert model.tokens == sum(len((t or "").encode().split()) + 1 for t in seen)
     assert rows[0].score > rows[1].score and abs(rows[0].base_score - rows[1].base_score) < 1e-6
     assert rows[2].n_tokens == rows[2].n_known == 1 and rows[3].n_known == 1
+
+
+def test_longer_contexts_count_up_to_the_order(spark, tmp_path):
+    seen = ["ado belo cimi doru", "funa belo goru doru"] * 5 + ["cimi", "goru"]
+    texts = ["ado belo cimi doru", "ado belo goru doru", "muna belo cimi doru", "muna belo goru doru"]
+    scores = {}
+    for order in (2, 3, 4):
+        model = learn_language_model(documents(spark, seen), str(tmp_path / f"model-{order}"), order)
+        scores[order] = [r.score for r in sorted(score_texts(documents(spark, texts), model).collect())]
+    assert abs(scores[2][0] - scores[2][1]) < 1e-6
+    for order in (3, 4):
+        assert scores[order][0] > scores[order][1] + 0.5
+        assert abs(scores[order][2] - scores[order][3]) < 1e-6  # an unseen context leaves all to the shorter one
+    assert scores[4][0] > scores[3][0]
