@@ -8,11 +8,14 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse.llm.alignment import Tokenizer, alignment_report
 from reelhouse.llm.archives import assemble_captures, capture_report, read_records, write_archives
 from reelhouse.llm.contamination import contamination_report
+from reelhouse.llm.fingerprints import fingerprint_groups
 from reelhouse.llm.language_model import held_out_scores
 from reelhouse.llm.near_copies import near_copy_groups
 from reelhouse.llm.nearest import top_by_inner_product
+from reelhouse.llm.phrases import collocations
 from reelhouse.llm.pieces import PieceVocabulary, encode_documents
 from reelhouse.llm.repeated_lines import drop_repeated_lines
 from reelhouse.llm.sharding import place_rows
@@ -20,7 +23,8 @@ from reelhouse.llm.toxicity import toxicity_report
 from reelhouse.llm.url_filter import judge_urls
 from reelhouse.session import checkpoint_root
 
-PIECE_MODEL = "piece_bpe_32k.model"  # in the folder that TOKENIZER_DIR names
+PIECE_MODEL = "piece_bpe_32k.model"  # in the folder that TOKENIZER_DIR names, like the next
+BYTE_MODEL = "byte_bpe_50k.json"
 SHARDS = tuple(f"shard-{k:03}" for k in range(64))
 SITE_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
@@ -84,3 +88,20 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each text is under a model of the others, to find text that reads unlike the corpus."""
     return held_out_scores(_table(spark, folder, "documents"), f"{checkpoint_root(spark)}/language-model-{uuid4().hex}")
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest fixed phrases of each language, to find boilerplate and terms by."""
+    return collocations(_table(spark, folder, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public vocabularies match in each document, to move models from one to the other."""
+    models = os.environ["TOKENIZER_DIR"]
+    return alignment_report(_table(spark, folder, "documents"), Tokenizer.byte_pairs(os.path.join(models, BYTE_MODEL)),
+                            Tokenizer.pieces(os.path.join(models, PIECE_MODEL)))
+
+
+def fingerprint_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to by its fingerprint."""
+    return fingerprint_groups(_table(spark, folder, "documents"))
