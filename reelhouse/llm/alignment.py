@@ -8,9 +8,10 @@ it aligned a window, by the ids of its tokens.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from uuid import uuid4
 
 import numpy as np
@@ -63,10 +64,13 @@ class Tokenizer:
         return cls(model, tuple(bytes([int(t[3:5], 16)]) if model.is_byte(i) else b"" if model.is_control(i) or model.is_unknown(i)
                                 else t.replace("▁", " ").encode() for i, t in enumerate(texts)))
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Ids of all tokens; none if their bytes are not the text's."""
-        ids = self.model.encode_ordinary(" " + text) if isinstance(self.model, Encoding) else self.model.encode(text, num_threads=1)
-        return ids if b"".join(map(self.raw.__getitem__, ids)) == b" " + text.encode() else []
+        if isinstance(self.model, Encoding):
+            ids = self.model.encode_to_numpy(" " + text, disallowed_special=())
+            return ids if self.model.decode_bytes(ids) == b" " + text.encode() else ids[:0]
+        ids = self.model.encode(text, num_threads=1)
+        return np.array(ids if b"".join(map(self.raw.__getitem__, ids)) == b" " + text.encode() else [], np.uint32)
 
 
 class _Windows(dict):
@@ -74,28 +78,31 @@ class _Windows(dict):
 
     def __init__(self, a: Tokenizer, b: Tokenizer):
         super().__init__()
-        self.a, self.b = a, b
-
-    def __missing__(self, ids: tuple[bytes, bytes]) -> tuple[str, bytes]:
-        one, other = (np.frombuffer(x, np.uint32).tolist() for x in ids)
-        groups, links = [], []
-        i = j = first_i = first_j = 0
-        end_i, end_j = len(self.a.raw[one[0]]), len(self.b.raw[other[0]])
-        while True:
-            links.append(one[i] * len(self.b.raw) + other[j])
-            step_i, step_j = end_i <= end_j, end_j <= end_i
-            i, j = i + step_i, j + step_j
-            if step_i and step_j:
-                groups.append(f"{','.join(map(str, one[first_i:i]))}|{','.join(map(str, other[first_j:j]))}")
-                first_i, first_j = i, j
-                if i == len(one):
-                    break
-            if step_i:
-                end_i += len(self.a.raw[one[i]])
-            if step_j:
-                end_j += len(self.b.raw[other[j]])
-        found = self[ids] = ";".join(groups), np.array(links, np.uint64).tobytes()
-        return found
+        self.sizes = [np.array([len(x) for x in t.raw], np.int64) for t in (a, b)]
+        self.names = np.array([[f"{i}{end}" for i in range(max(map(len, self.sizes)))] for end in ",|;\n"], object)
+
+    def learn(self, windows: Iterable[tuple[bytes, bytes]]) -> None:
+        """Align all windows that are new, in one go."""
+        new = [w for w in dict.fromkeys(windows) if w not in self]
+        if not new:
+            return
+        ids = [np.frombuffer(b"".join([w[side] for w in new]), np.uint32).astype(np.int64) for side in (0, 1)]
+        ends = [size[own].cumsum() for size, own in zip(self.sizes, ids, strict=True)]
+        # A link covers the bytes from one end, of either tokenizer, to the next.
+        either = np.union1d(*ends)
+        first, second = (own[np.searchsorted(end, either)] for own, end in zip(ids, ends, strict=True))
+        links = (first * len(self.sizes[1]) + second).astype(np.uint64).tobytes()
+        last = ends[0][np.cumsum([len(w[0]) // 4 for w in new]) - 1]
+        cuts = [0, *(8 * np.searchsorted(either, last, "right")).tolist()]
+
+        shared = np.intersect1d(*ends, assume_unique=True)
+        group = np.concatenate([np.searchsorted(shared, end) for end in ends])
+        closes = np.concatenate([shared[np.searchsorted(shared, end)] == end for end in ends])
+        is_b = np.repeat([0, 1], [*map(len, ids)])
+        mark = np.where(closes, 1 + is_b, 0)
+        mark[len(ids[0]) + np.searchsorted(ends[1], last)] = 3
+        texts = "".join(self.names[mark, np.concatenate(ids)][np.argsort(2 * group + is_b, kind="stable")]).split("\n")
+        self.update(zip(new, zip(texts, map(links.__getitem__, map(slice, cuts, cuts[1:])), strict=False), strict=False))
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -127,27 +134,30 @@ def align(documents: DataFrame, a: Tokenizer, b: Tokenizer) -> DataFrame:
         for own, place in zip(ids, places, strict=True):
             yield [0, *(4 * place[anchor]).tolist(), 4 * len(own)]
 
-    def aligned(text: str | None, known: _Windows) -> tuple:
-        one = a.encode(text) if text else []
-        other = b.encode(text) if one else []
-        if not other:
-            return 0, 0, 0, 0, "", b"", b""
-        ids = np.array(one, np.uint32), np.array(other, np.uint32)
-        own, their = (x.tobytes() for x in ids)
-        cut_a, cut_b = cuts(ids)
-        windows = [known[own[i:k], their[j:m]] for i, k, j, m in zip(cut_a, cut_a[1:], cut_b, cut_b[1:], strict=False)]
-        groups = ";".join([w[0] for w in windows])
-        links = np.frombuffer(b"".join([w[1] for w in windows]), np.uint64)
+    def windows(text: str | None) -> tuple[int, int, list[tuple[bytes, bytes]]]:
+        """Numbers of tokens, and the windows that they make."""
+        ids = (a.encode(text), b.encode(text)) if text else ((), ())
+        if not (len(ids[0]) and len(ids[1])):
+            return 0, 0, []
+        parts = (map(own.tobytes().__getitem__, map(slice, cut, cut[1:])) for own, cut in zip(ids, cuts(ids), strict=True))
+        return *map(len, ids), [*zip(*parts, strict=True)]
+
+    def aligned(n_a: int, n_b: int, own: list[tuple[bytes, bytes]], known: _Windows) -> tuple:
+        found = [*map(known.__getitem__, own)]
+        groups = ";".join([w[0] for w in found])
+        links = np.frombuffer(b"".join([w[1] for w in found]), np.uint64)
         pairs, times = np.unique(links, return_counts=True)
-        return len(one), len(other), groups.count(";") + 1, len(links), groups, _packed(np.diff(pairs, prepend=np.uint64(0))), _packed(times)
+        return n_a, n_b, groups.count(";") + (n_a > 0), len(links), groups, _packed(np.diff(pairs, prepend=np.uint64(0))), _packed(times)
 
     def align_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Windows(a, b)
-        for rows in pieces_of(batches, 200):
-            found = [aligned(text.as_py(), known) for text in rows["text"]]
-            yield batch(_ALIGNED, rows["doc_id"], *(zip(*found, strict=True) if found else [[]] * 7))
+        for rows in pieces_of(batches, 100):
+            found = [windows(text.as_py()) for text in rows["text"]]
             if len(known) > _REMEMBERED:
                 known.clear()
+            known.learn(chain.from_iterable(own for _, _, own in found))
+            found = [aligned(*own, known) for own in found]
+            yield batch(_ALIGNED, rows["doc_id"], *(zip(*found, strict=True) if found else [[]] * 7))
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         align_all, "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, pairs binary, times binary")
