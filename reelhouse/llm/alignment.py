@@ -8,7 +8,7 @@ it aligned a window, by the ids of its tokens.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import chain
@@ -73,36 +73,69 @@ class Tokenizer:
         return np.array(ids if b"".join(map(self.raw.__getitem__, ids)) == b" " + text.encode() else [], np.uint32)
 
 
+def _shared_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token, whether one of the other tokenizer ends at the same byte; the last ones do."""
+    at = np.searchsorted(ends_b, ends_a)
+    in_a, in_b = ends_b[at] == ends_a, np.zeros(len(ends_b), bool)
+    in_b[at[in_a]] = True
+    return in_a, in_b
+
+
 class _Windows(dict):
-    """Remembers windows by the ids of both tokenizers: the groups as text and the code of each linked pair."""
+    """Remembers windows by the ids of both tokenizers: the groups as text and the code of each linked pair.
+
+    A window is known by its ids of the first tokenizer and then those of the second, which are marked by a bit.
+    """
+
+    MARK = np.uint32(1 << 31)
 
     def __init__(self, a: Tokenizer, b: Tokenizer):
         super().__init__()
         self.sizes = [np.array([len(x) for x in t.raw], np.int64) for t in (a, b)]
+        self.spaced = [np.array([x[:1] == b" " for x in t.raw]) for t in (a, b)]
         self.names = np.array([[f"{i}{end}" for i in range(max(map(len, self.sizes)))] for end in ",|;\n"], object)
 
-    def learn(self, windows: Iterable[tuple[bytes, bytes]]) -> None:
+    def cut(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> list[list[bytes]]:
+        """The windows of each text, given its ids: they begin where tokens of both begin with a space."""
+        ids = [np.concatenate(own) for own in zip(*texts, strict=True)]
+        last = [np.cumsum([*map(len, own)]) - 1 for own in zip(*texts, strict=True)]
+        shared = _shared_ends(*(size[own].cumsum() for size, own in zip(self.sizes, ids, strict=True)))
+        places = [np.flatnonzero(own) for own in shared]
+        anchor = np.logical_and(*(np.append(spaced[own[place[:-1] + 1]], True) for spaced, own, place in zip(self.spaced, ids, places, strict=True)))
+        anchor[np.searchsorted(places[0], last[0])] = True
+        stops = [place[anchor] + 1 for place in places]
+        window = [np.repeat(np.arange(len(stop)), np.diff(stop, prepend=0)) for stop in stops]
+        both = np.empty(len(ids[0]) + len(ids[1]), np.uint32)
+        both[np.arange(len(ids[0])) + np.append(0, stops[1])[window[0]]] = ids[0]
+        both[np.arange(len(ids[1])) + stops[0][window[1]]] = ids[1] | self.MARK
+        stop = (4 * (stops[0] + stops[1])).tolist()
+        windows = [*map(both.tobytes().__getitem__, map(slice, [0, *stop], stop))]
+        text_ends = (np.searchsorted(stops[0], last[0] + 1) + 1).tolist()
+        return [windows[start:end] for start, end in zip([0, *text_ends], text_ends, strict=False)]
+
+    def learn(self, windows: set[bytes]) -> None:
         """Align all windows that are new, in one go."""
-        new = [w for w in dict.fromkeys(windows) if w not in self]
+        new = [*(windows - self.keys())]
         if not new:
             return
-        ids = [np.frombuffer(b"".join([w[side] for w in new]), np.uint32).astype(np.int64) for side in (0, 1)]
+        both = np.frombuffer(b"".join(new), np.uint32)
+        is_b = both >= self.MARK
+        ids = [both[~is_b].astype(np.int64), (both[is_b] ^ self.MARK).astype(np.int64)]
         ends = [size[own].cumsum() for size, own in zip(self.sizes, ids, strict=True)]
+        shared = _shared_ends(*ends)
         # A link covers the bytes from one end, of either tokenizer, to the next.
-        either = np.union1d(*ends)
+        either = np.sort(np.concatenate([ends[0], ends[1][~shared[1]]]), kind="stable")
         first, second = (own[np.searchsorted(end, either)] for own, end in zip(ids, ends, strict=True))
         links = (first * len(self.sizes[1]) + second).astype(np.uint64).tobytes()
-        last = ends[0][np.cumsum([len(w[0]) // 4 for w in new]) - 1]
-        cuts = [0, *(8 * np.searchsorted(either, last, "right")).tolist()]
+        tokens_b = np.cumsum(is_b)[np.cumsum([len(w) for w in new]) // 4 - 1]
+        last = ends[1][tokens_b - 1]
+        stops = (8 * np.searchsorted(either, last, "right")).tolist()
 
-        shared = np.intersect1d(*ends, assume_unique=True)
-        group = np.concatenate([np.searchsorted(shared, end) for end in ends])
-        closes = np.concatenate([shared[np.searchsorted(shared, end)] == end for end in ends])
-        is_b = np.repeat([0, 1], [*map(len, ids)])
-        mark = np.where(closes, 1 + is_b, 0)
-        mark[len(ids[0]) + np.searchsorted(ends[1], last)] = 3
-        texts = "".join(self.names[mark, np.concatenate(ids)][np.argsort(2 * group + is_b, kind="stable")]).split("\n")
-        self.update(zip(new, zip(texts, map(links.__getitem__, map(slice, cuts, cuts[1:])), strict=False), strict=False))
+        group = np.concatenate([2 * (np.cumsum(own) - own) + k for k, own in enumerate(shared)])
+        mark = np.concatenate([shared[0].astype(np.int8), 2 * shared[1].astype(np.int8)])
+        mark[len(ids[0]) + tokens_b - 1] = 3
+        texts = "".join(self.names[mark, np.concatenate(ids)][np.argsort(group, kind="stable")]).split("\n")
+        self.update(zip(new, zip(texts, map(links.__getitem__, map(slice, [0, *stops], stops)), strict=False), strict=True))
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -121,42 +154,26 @@ def align(documents: DataFrame, a: Tokenizer, b: Tokenizer) -> DataFrame:
     bytes are linked; ``pairs`` has the linked pairs of ids, packed, and ``times`` how often each is linked. Missing
     and empty texts, and texts that a tokenizer alters, have no tokens.
     """
-    sizes = [np.array([len(x) for x in t.raw], np.int64) for t in (a, b)]
-    spaced = [np.array([x[:1] == b" " for x in t.raw]) for t in (a, b)]
-
-    def cuts(ids: tuple[np.ndarray, np.ndarray]) -> Iterator[list[int]]:
-        """Where windows start and end, in bytes of both lists of ids."""
-        ends = [size[own].cumsum() for size, own in zip(sizes, ids, strict=True)]
-        at = np.searchsorted(ends[1], ends[0])
-        both = np.flatnonzero(ends[1][at] == ends[0])[:-1]
-        places = both + 1, at[both] + 1
-        anchor = spaced[0][ids[0][places[0]]] & spaced[1][ids[1][places[1]]]
-        for own, place in zip(ids, places, strict=True):
-            yield [0, *(4 * place[anchor]).tolist(), 4 * len(own)]
-
-    def windows(text: str | None) -> tuple[int, int, list[tuple[bytes, bytes]]]:
-        """Numbers of tokens, and the windows that they make."""
-        ids = (a.encode(text), b.encode(text)) if text else ((), ())
-        if not (len(ids[0]) and len(ids[1])):
-            return 0, 0, []
-        parts = (map(own.tobytes().__getitem__, map(slice, cut, cut[1:])) for own, cut in zip(ids, cuts(ids), strict=True))
-        return *map(len, ids), [*zip(*parts, strict=True)]
-
-    def aligned(n_a: int, n_b: int, own: list[tuple[bytes, bytes]], known: _Windows) -> tuple:
-        found = [*map(known.__getitem__, own)]
+    def aligned(ids: tuple[np.ndarray, np.ndarray], windows: list[bytes], known: _Windows) -> tuple:
+        found = [*map(known.__getitem__, windows)]
         groups = ";".join([w[0] for w in found])
         links = np.frombuffer(b"".join([w[1] for w in found]), np.uint64)
         pairs, times = np.unique(links, return_counts=True)
-        return n_a, n_b, groups.count(";") + (n_a > 0), len(links), groups, _packed(np.diff(pairs, prepend=np.uint64(0))), _packed(times)
+        return *map(len, ids), groups.count(";") + 1, len(links), groups, _packed(np.diff(pairs, prepend=np.uint64(0))), _packed(times)
 
     def align_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Windows(a, b)
         for rows in pieces_of(batches, 100):
-            found = [windows(text.as_py()) for text in rows["text"]]
-            if len(known) > _REMEMBERED:
-                known.clear()
-            known.learn(chain.from_iterable(own for _, _, own in found))
-            found = [aligned(*own, known) for own in found]
+            found = [(0, 0, 0, 0, "", b"", b"")] * len(rows)
+            ids = {k: (a.encode(text), b.encode(text)) for k, text in enumerate(rows["text"].to_pylist()) if text}
+            ids = {k: own for k, own in ids.items() if len(own[0]) and len(own[1])}
+            if ids:
+                windows = known.cut([*ids.values()])
+                if len(known) > _REMEMBERED:
+                    known.clear()
+                known.learn(set(chain.from_iterable(windows)))
+                for (k, own), parts in zip(ids.items(), windows, strict=True):
+                    found[k] = aligned(own, parts, known)
             yield batch(_ALIGNED, rows["doc_id"], *(zip(*found, strict=True) if found else [[]] * 7))
 
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(

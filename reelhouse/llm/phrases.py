@@ -29,6 +29,7 @@ LEAST_USES = 10
 FIRST = 2000
 TRIE_PHRASES = 1 << 23
 NO_LANGUAGE = "und"
+MARKS = 1 << 24  # bytes
 
 _BREAK = b"."  # between pieces of text; no word has it
 _BYTES = bytes(_BREAK[0] if c in b".,;:!?\n\v\f\r" else 32 if c == 9 else c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -138,15 +139,21 @@ class PhraseTrie:
 
 
 class _Numbers(dict):
-    """Numbers the words of a language as they come; ``codes`` has the codes of all numbers."""
+    """Numbers the words of a language as they come; ``codes`` has the codes of all numbers.
 
-    def __init__(self, lang: str, codes: list[int]):
+    Words that no frequent phrase can hold, by ``marks``, are like breaks and not remembered.
+    """
+
+    def __init__(self, lang: str, codes: list[int], marks: bytes):
         super().__init__({_BREAK: 0})
-        self.seed, self.codes = xxh64_intdigest(lang.encode(), _SEED), codes
+        self.seed, self.codes, self.marks = xxh64_intdigest(lang.encode(), _SEED), codes, marks
 
     def __missing__(self, word: bytes) -> int:
+        code = xxh64_intdigest(word, self.seed)
+        if not self.marks[code % len(self.marks)]:
+            return 0
         self[word] = n = len(self.codes)
-        self.codes.append(xxh64_intdigest(word, self.seed))
+        self.codes.append(code)
         return n
 
 
@@ -160,6 +167,11 @@ def _count_phrases(trie: PhraseTrie, whole: bool):
     length = trie.length + 1
     shifts = [np.uint64(21 * k) for k in range(length)]
     schema = pa.schema([(f"w{k}", pa.int64()) for k in range(length)] + [("uses", pa.int64())])
+    marks = b"\1"
+    if whole:
+        table = np.zeros(MARKS, np.uint8)
+        table[trie.words % np.uint64(MARKS)] = 1
+        marks = table.tobytes()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, numbers, words, keys, uses = [0], {}, [], [], []
@@ -192,7 +204,7 @@ def _count_phrases(trie: PhraseTrie, whole: bool):
             for lang, text in zip(b["lang"].to_pylist(), utf8(b["text"]), strict=True):
                 own = numbers.get(lang)
                 if own is None:
-                    own = numbers[lang] = _Numbers(lang, codes)
+                    own = numbers[lang] = _Numbers(lang, codes, marks)
                 tokens = _tokens(text)
                 for start in range(0, len(tokens), _TOGETHER // 2):
                     part = tokens[start:start + _TOGETHER // 2 + length - 1]
@@ -200,7 +212,7 @@ def _count_phrases(trie: PhraseTrie, whole: bool):
                     if len(codes) > _TOGETHER or sum(map(len, keys)) > _TOGETHER:
                         yield from counted()
                         codes, numbers, keys, uses = [0], {}, [], []
-                        own = numbers[lang] = _Numbers(lang, codes)
+                        own = numbers[lang] = _Numbers(lang, codes, marks)
             if words:
                 look_up()
         yield from counted()
