@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from reelhouse.plans import analytics as A
 from reelhouse.plans import sessions as SX
+from reelhouse.plans.concurrency import peak_concurrency, play_spans
 from reelhouse.plans.context import Warehouse
+from reelhouse.plans.recommendations import recommend_titles as recommend
 
 LATEST_AS_OF = dt.date(2024, 12, 31)
 PERIOD_FIRST = dt.date(2021, 1, 1)
@@ -149,3 +151,19 @@ def title_engagement_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_quality_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of PLAY events per stream quality by month and device category."""
     return A.stream_quality_mix(_wh(spark, source_dir, persist_silver=False).silver_logs)
+
+
+def recommend_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to ten titles for each viewer that they have not watched, from what viewers of the same titles watched."""
+    return recommend(session_play_stop_pairs(spark, source_dir))
+
+
+def peak_concurrent_streams(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per date: streams, the most that played at one moment, and that moment, to size delivery capacity."""
+    return peak_concurrency(play_spans(_wh(spark, source_dir, persist_silver=False).silver_logs))
+
+
+def account_plan_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts whose plan or price disagrees with their latest plan change, for the billing team to settle."""
+    wh = _wh(spark, source_dir)
+    return A.account_plan_mismatches(wh.silver_customers, wh.silver_history, LATEST_AS_OF)

@@ -39,11 +39,10 @@ def _write_silver(spark: SparkSession, source_dir: str, table: str, layer: str =
     wh = Warehouse.from_parquet(spark, source_dir, persist_silver=False)
     store, run_id = TableStore(spark, scratch_path(spark, "cleansed")), new_run_id()
     if table in (S.HISTORY, S.LOGS):
-        clean, orphans = wh.history_split if table == S.HISTORY else wh.logs_split
-        store.write(run_id, "quarantine", table, orphans)
+        flagged = wh.flagged_history if table == S.HISTORY else wh.flagged_logs
+        SV.write_flagged(store, run_id, table, flagged, S.RAW_COLUMNS[table][0])
     else:
-        clean = wh.silver_customers if table == S.CUSTOMERS else wh.silver_catalog
-    store.write(run_id, "silver", table, clean)
+        store.write(run_id, "silver", table, wh.silver_customers if table == S.CUSTOMERS else wh.silver_catalog)
     return store.read(layer, table)
 
 

@@ -22,19 +22,6 @@ FROM latest
 WHERE new_plan IN ('BASIC', 'STANDARD', 'PREMIUM') AND coalesce(change_reason, '') <> 'CANCEL'
   AND customer_id IN (SELECT customer_id FROM s_customers WHERE is_active = 1)""")
 
-DIM_DATE_SQL = with_silver("""
-, d AS (
-  SELECT CAST(event_timestamp AS DATE) AS full_date FROM s_logs WHERE event_timestamp IS NOT NULL
-  UNION SELECT change_date FROM s_history WHERE change_date IS NOT NULL
-  UNION SELECT signup_date FROM s_customers WHERE signup_date IS NOT NULL
-  UNION SELECT plan_start_date FROM s_customers WHERE plan_start_date IS NOT NULL
-)
-SELECT (year(full_date) * 10000 + month(full_date) * 100 + day(full_date))::INTEGER AS date_key, full_date,
-       day(full_date) AS day, month(full_date) AS month, monthname(full_date) AS month_name,
-       quarter(full_date) AS quarter, year(full_date) AS year, (dayofweek(full_date) + 1) AS day_of_week,
-       dayname(full_date) AS day_name, CASE WHEN dayofweek(full_date) IN (0, 6) THEN 1 ELSE 0 END AS is_weekend
-FROM d""")
-
 PLAN_AS_OF_SESSIONS_SQL = with_silver("""
 , p AS (SELECT log_id, session_id, customer_id, CAST(event_timestamp AS DATE) AS play_date FROM s_logs
         WHERE event_type = 'PLAY' AND session_id IS NOT NULL AND customer_id IS NOT NULL AND event_timestamp IS NOT NULL)
@@ -133,12 +120,13 @@ CUSTOMER_PLAN_INTERVALS_SQL = with_silver("""
 , c AS (SELECT DISTINCT customer_id, record_id, new_plan, change_reason, change_date FROM s_history
         WHERE customer_id IS NOT NULL AND change_date IS NOT NULL),
 w AS (
-  SELECT customer_id, change_date, record_id FROM (
-    SELECT *, row_number() OVER (PARTITION BY customer_id, change_date
-                                 ORDER BY record_id DESC, new_plan DESC, change_reason DESC) AS rn FROM c) WHERE rn = 1
+  SELECT customer_id, change_date, record_id, new_plan, change_reason FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, change_date ORDER BY record_id DESC NULLS LAST,
+                                 new_plan DESC NULLS LAST, change_reason DESC NULLS LAST) AS rn FROM c) WHERE rn = 1
 )
 SELECT c.customer_id, c.record_id, c.new_plan AS plan_name, c.change_reason, c.change_date AS valid_from,
-       CASE WHEN c.record_id = w.record_id
+       CASE WHEN c.record_id IS NOT DISTINCT FROM w.record_id AND c.new_plan IS NOT DISTINCT FROM w.new_plan
+                 AND c.change_reason IS NOT DISTINCT FROM w.change_reason
             THEN (SELECT min(x.change_date) FROM c x WHERE x.customer_id = c.customer_id AND x.change_date > c.change_date)
             ELSE c.change_date END AS valid_to
 FROM c JOIN w ON w.customer_id = c.customer_id AND w.change_date = c.change_date""")
@@ -148,3 +136,32 @@ SELECT date_trunc('hour', event_timestamp) AS hour_start, event_type, count(*) A
        count(DISTINCT session_id) AS sessions, count(DISTINCT customer_id) AS customers
 FROM s_logs WHERE event_timestamp IS NOT NULL AND event_type IS NOT NULL GROUP BY 1, 2""")
 
+ACCOUNT_PLAN_MISMATCHES_SQL = with_silver("""
+, prices(plan, price) AS (VALUES ('FREE', 0.00), ('BASIC', 7.99), ('STANDARD', 13.99), ('PREMIUM', 17.99)),
+latest AS (
+  SELECT customer_id, new_plan AS history_plan FROM s_history WHERE change_date <= DATE '2024-12-31' AND customer_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY change_date DESC, record_id DESC, new_plan DESC NULLS LAST) = 1),
+compared AS (
+  SELECT DISTINCT c.customer_id, c.plan_name AS account_plan, c.monthly_price AS account_price, history_plan,
+         price::DECIMAL(10,2) AS history_price
+  FROM s_customers c LEFT JOIN latest USING (customer_id) LEFT JOIN prices ON plan = history_plan WHERE c.customer_id IS NOT NULL)
+SELECT *, (account_plan IS DISTINCT FROM history_plan)::INTEGER AS plan_differs,
+       (account_price IS DISTINCT FROM history_price)::INTEGER AS price_differs
+FROM compared WHERE account_plan IS DISTINCT FROM history_plan OR account_price IS DISTINCT FROM history_price""")
+
+# One row for each second at which something plays would be long; starts of streams and dates are enough for the peak.
+PEAK_CONCURRENT_STREAMS_SQL = with_silver("""
+, streams AS (
+  SELECT session_id, min(event_timestamp) FILTER (WHERE event_type = 'PLAY') AS started,
+         max(duration_seconds) FILTER (WHERE event_type = 'STOP') AS seconds
+  FROM s_logs WHERE session_id IS NOT NULL GROUP BY session_id),
+spans AS (SELECT session_id, started, started + to_seconds(seconds) AS ended FROM streams WHERE started IS NOT NULL AND seconds > 0),
+days AS (
+  SELECT s.*, unnest(generate_series(started::DATE, (ended - INTERVAL 1 SECOND)::DATE, INTERVAL 1 DAY))::DATE AS date FROM spans s),
+moments AS (SELECT DISTINCT date, greatest(started, date::TIMESTAMP) AS moment FROM days),
+counted AS (
+  SELECT m.date, m.moment, count(*) AS playing FROM moments m JOIN days d ON d.date = m.date AND d.started <= m.moment AND d.ended > m.moment
+  GROUP BY ALL)
+SELECT date, (SELECT count(*) FROM days d WHERE d.date = c.date) AS streams, max(playing) AS peak,
+       arg_min(moment, (-playing, moment)) AS peak_at
+FROM counted c GROUP BY date""")

@@ -9,12 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhouse import schemas as S
 from reelhouse.functions.calendar import month_start, ratio
-from reelhouse.functions.mappings import lookup
+from reelhouse.functions.mappings import lookup, plan_price
 from reelhouse.operators.history import as_of_lookup, latest_per_key
 from reelhouse.operators.keys import with_surrogate_key
 from reelhouse.plans import kpis as K
@@ -218,6 +218,22 @@ def latest_plan_per_customer(history: DataFrame, as_of: dt.date) -> DataFrame:
                          "change_date", "payment_status")
 
 
+def account_plan_mismatches(customers: DataFrame, history: DataFrame, as_of: dt.date) -> DataFrame:
+    """Accounts whose plan or price is not that of their latest plan change; a missing value only equals another one."""
+    accounts = customers.filter(F.col("customer_id").isNotNull()).select(
+        "customer_id", F.col("plan_name").alias("account_plan"), F.col("monthly_price").alias("account_price")).distinct()
+    latest = latest_plan_per_customer(history, as_of).select("customer_id", F.col("plan_name").alias("history_plan"))
+
+    def differs(name: str) -> Column:
+        return F.when(F.col(f"account_{name}").eqNullSafe(F.col(f"history_{name}")), 0).otherwise(1).alias(f"{name}_differs")
+
+    return (
+        accounts.join(latest, "customer_id", "left").withColumn("history_price", plan_price(F.col("history_plan")))
+        .select("customer_id", "account_plan", "account_price", "history_plan", "history_price", differs("plan"), differs("price"))
+        .filter("plan_differs = 1 or price_differs = 1")
+    )
+
+
 def customer_plan_intervals(history: DataFrame) -> DataFrame:
     """One interval per distinct change; same-day losers get an empty interval."""
     changes = history.filter(F.col("customer_id").isNotNull() & F.col("change_date").isNotNull()).select(

@@ -81,20 +81,20 @@ class Warehouse:
         return self._keep(SV.silver_content_catalog(self.raw[S.CATALOG], self.at), S.CATALOG)
 
     @cached_property
-    def history_split(self) -> tuple[DataFrame, DataFrame]:
-        return SV.silver_subscription_history_split(self.raw[S.HISTORY], self.silver_customers, self.at)
+    def flagged_history(self) -> DataFrame:
+        return SV.flagged_subscription_history(self.raw[S.HISTORY], self.silver_customers, self.at)
 
     @cached_property
     def silver_history(self) -> DataFrame:
-        return self._keep(self.history_split[0], S.HISTORY)
+        return self._keep(SV.kept_rows(self.flagged_history), S.HISTORY)
 
     @cached_property
-    def logs_split(self) -> tuple[DataFrame, DataFrame]:
-        return SV.silver_viewing_logs_split(self.raw[S.LOGS], self.silver_customers, self.silver_catalog, self.at)
+    def flagged_logs(self) -> DataFrame:
+        return SV.flagged_viewing_logs(self.raw[S.LOGS], self.silver_customers, self.silver_catalog, self.at)
 
     @cached_property
     def silver_logs(self) -> DataFrame:
-        return self._keep(self.logs_split[0], S.LOGS)
+        return self._keep(SV.kept_rows(self.flagged_logs), S.LOGS)
 
     # dimensions -----------------------------------------------------------------------------
     @cached_property

@@ -9,6 +9,7 @@ expression; an invalid value becomes NULL and its row stays.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +21,14 @@ from reelhouse.functions.parsing import (
     parse_mixed_date, plain_decimal, positive, signed_int,
 )
 from reelhouse.functions.text import clean_text, clean_upper, title_case, within_width
+from reelhouse.sources.store import TableStore
 
 # Reference date for ages and for rejecting future logins.
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 VALID_PRICES = ("0", "7.99", "13.99", "17.99")
 RELEASE_YEARS = (1920, 2025)
 EPISODE_MINUTES = (5, 240)
+ORPHAN = "orphan"
 TEST_ACCOUNT_PATTERN = r"(?i)^test($|[^\p{L}])"
 
 
@@ -183,49 +186,68 @@ def flag_known(child: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
     return child
 
 
-def split_orphans(cleansed: DataFrame, parents: dict[str, DataFrame], columns: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(rows whose foreign keys all have a parent, rows with some orphan key and the reason)."""
-    flagged = flag_known(cleansed, parents)
+def flag_orphans(cleansed: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """The rows with ``orphan``: 1 when one of their foreign keys has no parent, otherwise 0, and the keys' flags."""
     known = [F.col(f"_known_{c}").isNotNull() for c in parents]
-    all_known = known[0]
-    for k in known[1:]:
-        all_known = all_known & k
-    kept = flagged.filter(all_known).select(*columns)
-    orphans = flagged.filter(~all_known)
-    return kept, orphans
+    return flag_known(cleansed, parents).withColumn(ORPHAN, F.when(reduce(Column.__and__, known), 0).otherwise(1))
+
+
+def split_orphans(cleansed: DataFrame, parents: dict[str, DataFrame], columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(rows whose foreign keys all have a parent, rows with some orphan key and the keys' flags)."""
+    flagged = flag_orphans(cleansed, parents)
+    return flagged.filter(F.col(ORPHAN) == 0).select(*columns), flagged.filter(F.col(ORPHAN) == 1)
 
 
-def silver_subscription_history_split(raw: DataFrame, customers: DataFrame,
-                                      at: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
-    """(silver history, quarantined changes whose customer is NULL or unknown)."""
+def orphan_reason() -> Column:
+    """Which parent an orphan event lacks: 'customer', 'content' or 'both'."""
+    no_customer, no_content = F.col("_known_customer_id").isNull(), F.col("_known_content_id").isNull()
+    return F.when(no_customer & no_content, "both").when(no_customer, "customer").when(no_content, "content")
+
+
+def flagged_subscription_history(raw: DataFrame, customers: DataFrame, at: dt.datetime | None = None) -> DataFrame:
+    """All cleansed plan changes; ``orphan`` is 1 where the customer is missing or unknown."""
     cleansed = apply_rules(raw, history_rules(), at)
-    kept, orphans = split_orphans(cleansed, {"customer_id": known_ids(customers, "customer_id")},
-                                  list(cleansed.columns))
-    return kept, orphans.select("record_id", "customer_id")
+    return flag_orphans(cleansed, {"customer_id": known_ids(customers, "customer_id")}).select(*cleansed.columns, ORPHAN)
 
 
 def silver_subscription_history(raw: DataFrame, customers: DataFrame, at: dt.datetime | None = None) -> DataFrame:
-    return silver_subscription_history_split(raw, customers, at)[0]
+    return kept_rows(flagged_subscription_history(raw, customers, at))
 
 
-def silver_viewing_logs_split(raw: DataFrame, customers: DataFrame, catalog: DataFrame,
-                              at: dt.datetime | None = None, stamp: bool = True) -> tuple[DataFrame, DataFrame]:
-    """(silver events, quarantined events with reason 'customer', 'content' or 'both')."""
-    cleansed = apply_rules(raw, log_rules(), at, stamp=stamp)
-    kept, orphans = split_orphans(
-        cleansed,
-        {"customer_id": known_ids(customers, "customer_id"), "content_id": known_ids(catalog, "content_id")},
-        list(cleansed.columns),
-    )
-    bad_customer = F.col("_known_customer_id").isNull()
-    bad_content = F.col("_known_content_id").isNull()
-    reason = F.when(bad_customer & bad_content, "both").when(bad_customer, "customer").otherwise("content")
-    return kept, orphans.select("log_id", "customer_id", "content_id", reason.alias("reason"))
+def flagged_viewing_logs(raw: DataFrame, customers: DataFrame, catalog: DataFrame, at: dt.datetime | None = None) -> DataFrame:
+    """All cleansed player events; ``orphan`` is 1 where the customer or title is unknown, and ``reason`` says which."""
+    cleansed = apply_rules(raw, log_rules(), at)
+    parents = {"customer_id": known_ids(customers, "customer_id"), "content_id": known_ids(catalog, "content_id")}
+    return flag_orphans(cleansed, parents).select(*cleansed.columns, ORPHAN, orphan_reason().alias("reason"))
 
 
 def silver_viewing_logs(raw: DataFrame, customers: DataFrame, catalog: DataFrame,
                         at: dt.datetime | None = None) -> DataFrame:
-    return silver_viewing_logs_split(raw, customers, catalog, at)[0]
+    return kept_rows(flagged_viewing_logs(raw, customers, catalog, at))
+
+
+def write_flagged(store: TableStore, run_id: str, table: str, flagged: DataFrame, id_column: str) -> None:
+    """Write flagged rows once, as ``checked``; the silver and quarantine tables are views of its parts.
+
+    Events also lie apart by type, so that a query for some types reads no others.
+    """
+    parts = (ORPHAN, "event_type") if "event_type" in flagged.columns else (ORPHAN,)
+    store.write(run_id, "checked", table, flagged, partition_by=parts)
+    source = store.name("checked", table)
+    views = (("silver", 0, kept_rows(flagged), id_column), ("quarantine", 1, quarantined_rows(flagged), None))
+    for layer, orphan, rows, ids in views:
+        store.write_view(run_id, layer, table, f"SELECT {', '.join(rows.columns)} FROM {source} WHERE {ORPHAN} = {orphan}", ids)
+
+
+def kept_rows(flagged: DataFrame) -> DataFrame:
+    """The silver table: flagged rows that are no orphans."""
+    return flagged.filter(F.col(ORPHAN) == 0).drop(ORPHAN, "reason")
+
+
+def quarantined_rows(flagged: DataFrame) -> DataFrame:
+    """The ids of flagged rows that are orphans, with the reason where there is more than one."""
+    ids = [c for c in ("record_id", "log_id", "customer_id", "content_id", "reason") if c in flagged.columns]
+    return flagged.filter(F.col(ORPHAN) == 1).select(*ids)
 
 
 def test_accounts(raw_customers: DataFrame) -> DataFrame:

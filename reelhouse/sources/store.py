@@ -1,15 +1,17 @@
-"""A small versioned table store on a shared file system.
+"""Warehouse tables in Spark's catalog, with an audit log of their loads.
 
-Each write of a table goes to a fresh version folder, ``<root>/<layer>/<table>/v=<version>``,
-and becomes current only when a row naming it is appended to the load log
-(``<root>/_load_log``). Appending is atomic per write job, so a failed or interrupted load never
-replaces the current version: readers keep seeing the last committed one. Nothing is deleted;
-old versions can be expired by retention outside the jobs.
+A load writes its table to a new folder first. Only when all of it is there does the catalog's table move to that
+folder, so a failed or interrupted load leaves the table as it was. The log says what each load did; it takes no part
+in finding tables. Nothing is deleted: old folders can be expired by retention outside the jobs.
+
+Tables are external Parquet tables in one database for each layer, named after the warehouse's root folder. They
+outlive the session where the cluster has a lasting catalog, such as a Hive metastore.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
 import time
 import uuid
 from dataclasses import dataclass
@@ -18,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOG_SCHEMA = (
-    "run_id string, layer string, table_name string, version string, path string, rows_written bigint, "
-    "repeated_ids bigint, status string, error string, seconds double, written_at timestamp"
+    "run_id string, layer string, table_name string, path string, rows_written bigint, repeated_ids bigint, "
+    "status string, error string, seconds double, written_at timestamp"
 )
 
 
@@ -35,7 +37,9 @@ class LoadResult:
     error: str | None = None
 
 
-class TableStore:
+class LoadLog:
+    """An append-only table of loads: one row for each attempt."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -51,56 +55,78 @@ class TableStore:
             raise
 
     def append_log(self, run_id: str, result: LoadResult) -> None:
-        row = [(run_id, result.layer, result.table_name, result.path.rsplit("v=", 1)[-1] if result.path else None,
-                result.path, result.rows_written, result.repeated_ids, result.status, result.error,
-                result.seconds, dt.datetime.now())]
+        row = [(run_id, result.layer, result.table_name, result.path, result.rows_written, result.repeated_ids,
+                result.status, result.error, result.seconds, dt.datetime.now())]
         self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
 
-    def current_path(self, layer: str, table: str) -> str | None:
-        """Folder of the latest committed version of a table, or None."""
-        row = (self.log().filter((F.col("layer") == layer) & (F.col("table_name") == table)
-                                 & (F.col("status") == "OK"))
-               .orderBy(F.desc("written_at"), F.desc("version")).select("path").first())
-        return row["path"] if row else None
+
+class TableStore(LoadLog):
+    def database(self, layer: str) -> str:
+        return re.sub(r"\W", "_", f"{self.root.rsplit('/', 1)[-1]}_{layer}").lower()
+
+    def name(self, layer: str, table: str) -> str:
+        """The table's name in the catalog."""
+        return f"`{self.database(layer)}`.`{table}`"
+
+    def exists(self, layer: str, table: str) -> bool:
+        return self.spark.catalog.tableExists(self.name(layer, table))
 
     def read(self, layer: str, table: str) -> DataFrame:
-        path = self.current_path(layer, table)
-        if path is None:
-            raise FileNotFoundError(f"no committed version of {layer}.{table} under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.spark.table(self.name(layer, table))
 
     def committed_in_run(self, run_id: str) -> set[tuple[str, str]]:
+        """Tables that this run has loaded and that the catalog still knows."""
         rows = (self.log().filter((F.col("run_id") == run_id) & (F.col("status") == "OK"))
                 .select("layer", "table_name").distinct().collect())
-        return {(r["layer"], r["table_name"]) for r in rows}
+        return {(r["layer"], r["table_name"]) for r in rows if self.exists(r["layer"], r["table_name"])}
 
-    def write(self, run_id: str, layer: str, table: str, df: DataFrame, id_column: str | None = None,
-              partition_by: list[str] | None = None) -> LoadResult:
-        """Write a new version, count its committed rows, and commit it in the log.
-
-        On failure the error is logged with status FAILED and re-raised; the current version
-        stays as it was.
-        """
-        version = f"{dt.datetime.now():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/{layer}/{table}/v={version}"
+    def _logged(self, run_id: str, layer: str, table: str, path: str | None, id_column: str | None, load) -> LoadResult:
+        """Run ``load`` and log its outcome; a failure is logged and raised."""
         start = time.monotonic()
         try:
-            writer = df.write.mode("errorifexists")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(path)
-            written = self.spark.read.parquet(path)
+            written = load()
             # A count with no columns reads only the Parquet footers.
-            rows = written.count()
-            repeated = repeated_id_count(written, id_column) if id_column else None
-            result = LoadResult(layer, table, path, rows, repeated, "OK", time.monotonic() - start)
+            rows, repeated = written.count(), repeated_id_count(written, id_column) if id_column else None
         except Exception as exc:
-            failed = LoadResult(layer, table, None, 0, None, "FAILED", time.monotonic() - start, str(exc))
-            self.append_log(run_id, failed)
+            self.append_log(run_id, LoadResult(layer, table, None, 0, None, "FAILED", time.monotonic() - start, str(exc)))
             raise
+        result = LoadResult(layer, table, path, rows, repeated, "OK", time.monotonic() - start)
         self.append_log(run_id, result)
         return result
 
+    def write(self, run_id: str, layer: str, table: str, df: DataFrame, id_column: str | None = None,
+              partition_by: tuple[str, ...] = ()) -> LoadResult:
+        """Replace a table by ``df``; on failure it stays as it was."""
+        path = f"{self.root}/{layer}/{table}/{dt.datetime.now():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+        def load() -> DataFrame:
+            df.write.partitionBy(*partition_by).parquet(path)
+            self._attach(layer, table, df, path, partition_by)
+            return self.read(layer, table)
+
+        return self._logged(run_id, layer, table, path, id_column, load)
+
+    def _attach(self, layer: str, table: str, df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
+        """Point the catalog's table at the folder that holds ``df``."""
+        name = self.name(layer, table)
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
+        parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` LOCATION '{self.root}/{layer}'")
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {parts} LOCATION '{path}'")
+        if partition_by:
+            self.spark.catalog.recoverPartitions(name)
+
+    def write_view(self, run_id: str, layer: str, table: str, query: str, id_column: str | None = None) -> LoadResult:
+        """Replace a table by a view of others; ``query`` is its SQL."""
+
+        def load() -> DataFrame:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` LOCATION '{self.root}/{layer}'")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, table)} AS {query}")
+            return self.read(layer, table)
+
+        return self._logged(run_id, layer, table, None, id_column, load)
+
 
 def repeated_id_count(df: DataFrame, id_column: str) -> int:
     """Distinct ids (trimmed, upper-cased, NULL skipped) that occur on more than one row."""

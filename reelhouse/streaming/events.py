@@ -47,9 +47,7 @@ def cleanse_batch(batch: DataFrame, known: dict[str, DataFrame]) -> tuple[DataFr
     """(silver events, quarantined events) of one micro-batch, by the silver rules."""
     cleansed = SV.apply_rules(batch, SV.log_rules(), stamp=False)
     kept, orphans = SV.split_orphans(cleansed, known, list(cleansed.columns))
-    bad_c, bad_k = F.col("_known_customer_id").isNull(), F.col("_known_content_id").isNull()
-    reason = F.when(bad_c & bad_k, "both").when(bad_c, "customer").otherwise("content")
-    return kept, orphans.select("log_id", "customer_id", "content_id", reason.alias("reason"))
+    return kept, orphans.select("log_id", "customer_id", "content_id", SV.orphan_reason().alias("reason"))
 
 
 def hour_start(ts):

@@ -84,14 +84,20 @@ def test_missing_or_wrong_export_keeps_old_tables(spark):
     good = write_exports(tempfile.mkdtemp(prefix="exp-"))
     store = TableStore(spark, tempfile.mkdtemp(prefix="wh-"))
     X.load_bronze(spark, good, store, "run1")
-    before = store.current_path("bronze", S.CUSTOMERS)
+    before = store.read("bronze", S.CUSTOMERS).inputFiles()
     missing = write_exports(tempfile.mkdtemp(prefix="exp-"), tables=[S.CUSTOMERS, S.HISTORY, S.CATALOG])
     with pytest.raises(X.ExportError):
         X.load_bronze(spark, missing, store, "run2")
     wrong = write_exports(tempfile.mkdtemp(prefix="exp-"), bad_header=S.CATALOG)
     with pytest.raises(X.ExportError):
         X.load_bronze(spark, wrong, store, "run3")
-    assert store.current_path("bronze", S.CUSTOMERS) == before
+    both = write_exports(tempfile.mkdtemp(prefix="exp-"), tables=[S.CUSTOMERS, S.CATALOG, S.LOGS], bad_header=S.LOGS)
+    for _ in range(2):
+        with pytest.raises(X.ExportError, match=f"{S.HISTORY}.*{S.LOGS}"):
+            X.load_bronze(spark, both, store, "run4")
+    failed = {r.table_name: (r.status, r.rows_kept, bool(r.error)) for r in X.load_failures(store, "run4").collect()}
+    assert failed == {S.HISTORY: ("FAILED", 3, True), S.LOGS: ("FAILED", 2, True)}
+    assert store.read("bronze", S.CUSTOMERS).inputFiles() == before
 
 
 def test_refresh_publishes_fifteen_tables_and_resumes(spark):
@@ -106,6 +112,49 @@ def test_refresh_publishes_fifteen_tables_and_resumes(spark):
     published = {r.name: r.row_count for r in R.publish_gold(spark, TableStore(spark, root), namespace="gold_test").collect()}
     assert published["fact_viewing_sessions"] == 1 and len(published) == 7
     assert spark.table("gold_test.dim_customer").count() == 2
+    checks = {(r.fact_table, r.key_column): tuple(r)[3:] for r in R.check_gold(spark, "gold_test").collect()}
+    assert len(checks) == 9 and all(c[2] == 0 for c in checks.values())
+    assert checks["fact_viewing_sessions", "customer_key"] == (1, 0, 0, 1)
+    assert checks["fact_subscriptions", "old_plan_key"] == (2, 2, 0, 4)
+
+
+def test_check_finds_keys_without_a_dimension_row(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS gold_broken LOCATION '{tmp_path}'")
+    keys = {"fact_viewing_sessions": [(1, 2, 1, 11, 1), (9, 2, 1, 11, None)], "fact_subscriptions": [(1, 1, 1, None)]}
+    for fact, rows in keys.items():
+        names = [column for table, column, *_ in R.GOLD_KEYS if table == fact]
+        spark.createDataFrame(rows, ", ".join(f"{n} int" for n in names)).createOrReplaceTempView("made_up")
+        spark.table("made_up").write.mode("overwrite").saveAsTable(f"gold_broken.{fact}")
+    for dimension, key in {(d, k) for _, _, d, k in R.GOLD_KEYS}:
+        spark.range(1, 3).withColumnRenamed("id", key).write.mode("overwrite").saveAsTable(f"gold_broken.{dimension}")
+    found = {(r.fact_table, r.key_column): tuple(r)[3:] for r in R.check_gold(spark, "gold_broken").collect()}
+    assert found["fact_viewing_sessions", "date_key"] == (2, 0, 1, 1)
+    assert found["fact_viewing_sessions", "plan_key"] == (2, 1, 0, 1)
+    assert found["fact_viewing_sessions", "device_key"] == (2, 0, 2, 2)
+    assert found["fact_subscriptions", "old_plan_key"] == (1, 1, 0, 2)
+
+
+def test_events_lie_apart_by_type_and_orphans_by_themselves(spark):
+    src, root = write_exports(tempfile.mkdtemp(prefix="exp-")), tempfile.mkdtemp(prefix="wh-")
+    R.refresh_warehouse(spark, src, root)
+    store = TableStore(spark, root)
+    plays = store.read("silver", S.LOGS).where("event_type = 'PLAY'")
+    assert plays.count() == 1
+    plan = plays._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(orphan" in plan and "(event_type" in plan.split("PartitionFilters")[1].split("]")[0]
+    assert [r.record_id for r in store.read("quarantine", S.HISTORY).collect()] == ["SUB_000000000003"]
+    log = store.log().where("status = 'OK'")
+    assert {(r.layer, r.rows_written) for r in log.where(F.col("table_name") == S.HISTORY).collect()} == {
+        ("bronze", 3), ("checked", 3), ("silver", 2), ("quarantine", 1)}
+
+
+def test_failed_write_keeps_the_old_table(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="wh-"))
+    store.write("run1", "bronze", "numbers", spark.range(3))
+    with pytest.raises(Exception, match="made to fail"):
+        store.write("run2", "bronze", "numbers", spark.range(9).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id")))
+    assert store.read("bronze", "numbers").count() == 3
+    assert [r.status for r in store.log().orderBy("written_at").collect()] == ["OK", "FAILED"]
 
 
 def test_reports_from_a_stored_refresh_match_reports_from_exports(spark, data_root):

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
 
 from reelhouse.operators.history import as_of_lookup, latest_per_key, validity_intervals
 from reelhouse.operators.keys import with_surrogate_key
-from reelhouse.operators.lines import read_numbered_lines
+from reelhouse.operators.lines import read_records
 
 D = dt.date
 
@@ -54,9 +55,34 @@ def test_line_numbers_follow_each_file(spark):
             fh.write("".join(f"{name}:{i}\r\n" for i in range(1, n + 1)))
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        rows = read_numbered_lines(spark, folder).collect()
+        rows = read_records(spark, folder).collect()
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(rows) == 2540
     for r in rows:
         assert r.value == f"{os.path.basename(r.file_path)}:{r.line_number}"
+
+
+def test_quoted_line_breaks_stay_in_their_record_wherever_files_are_split(spark):
+    pick = random.Random(1)
+    folder = tempfile.mkdtemp(prefix="records-")
+    expected = set()
+    for name in ("a.txt", "b.txt"):
+        line, text = 1, ""
+        for k in range(600):
+            # Values made up for the test; one in fifty is longer than a split.
+            value = "".join(pick.choice(["x", "\r\n", "\n", '""', ",", "\r"]) for _ in range(3000 if k % 50 == 7 else pick.randrange(8)))
+            record = f'{k},"{value}"' if pick.random() < 0.6 else str(k)
+            expected.add((name, line, record))
+            line += record.count("\n") + 1
+            text += record + pick.choice(["\n", "\r\n"])
+        with open(os.path.join(folder, name), "w", newline="") as fh:
+            fh.write(text)
+    for size in ("700", "4096", "10m"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            rows = read_records(spark, folder).collect()
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        assert len(rows) == 1200
+        assert {(os.path.basename(r.file_path), r.line_number, r.value) for r in rows} == expected
