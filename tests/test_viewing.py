@@ -67,7 +67,8 @@ def test_peaks_equal_a_count_of_every_second(spark):
             at = start + dt.timedelta(seconds=s)
             playing[at.date()][at] += 1
             streams[at.date()].add(k)
-    expected = {(d, len(streams[d]), max(c.values()), min(t for t in c if c[t] == max(c.values()))) for d, c in playing.items()}
+    peaks = {d: max(c.values()) for d, c in playing.items()}
+    expected = {(d, len(streams[d]), peaks[d], min(t for t in c if c[t] == peaks[d])) for d, c in playing.items()}
     rows = [(start, start + dt.timedelta(seconds=seconds)) for start, seconds in spans]
     frame = spark.createDataFrame(rows, "start timestamp_ntz, end timestamp_ntz")
     assert {tuple(r) for r in peak_concurrency(frame).collect()} == expected
