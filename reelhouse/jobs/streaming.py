@@ -50,4 +50,5 @@ def stream_hourly_viewing(spark: SparkSession, source_dir: str, out_root: str |
     root = out_root or scratch_path(spark, "stream-hourly")
     E.run_to_end(E.hourly_stream(E.raw_event_stream(spark, event_export(source_dir)), known, root,
                                  f"{root}/_checkpoint"))
+    E.close_hours(spark, root)
     return E.current_hourly_viewing(spark, root)

@@ -11,7 +11,9 @@ other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,6 +22,7 @@ from reelhouse.plans import sessions as SX
 from reelhouse.plans import silver as SV
 from reelhouse.plans.gold import sessions_to_fact
 
+LATENESS_DAYS = 30  # how late an event still counts in its hour
 SILVER_EVENT_COLUMNS = list(S.RAW_COLUMNS[S.LOGS])
 SESSION_FACT_COLUMNS = [
     "session_id", "date_key", "customer_id", "device_key", "plan_key", "watch_time_minutes", "is_completed",
@@ -92,10 +95,11 @@ def session_state_stream(stream: DataFrame, known: dict[str, DataFrame], out_roo
             .trigger(availableNow=True).start())
 
 
-def _compactions(spark: SparkSession, out_root: str) -> DataFrame | None:
+def _folder(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows stored there, if any have been yet."""
     try:
-        return spark.read.parquet(f"{out_root}/compacted")
-    except Exception as exc:  # no compaction has run yet
+        return spark.read.parquet(path)
+    except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
@@ -108,7 +112,7 @@ def session_states(spark: SparkSession, out_root: str) -> DataFrame:
     K equals the merge of every batch.
     """
     partials = spark.read.parquet(f"{out_root}/partials")
-    compacted = _compactions(spark, out_root)
+    compacted = _folder(spark, f"{out_root}/compacted")
     if compacted is None:
         return SX.merge_partials(partials.drop("batch_id"))
     upto = compacted.agg(F.max("upto")).first()[0]
@@ -127,7 +131,7 @@ def compact_session_states(spark: SparkSession, out_root: str) -> int | None:
     upto = partials.agg(F.max("batch_id")).first()[0]
     if upto is None:
         return None
-    compacted = _compactions(spark, out_root)
+    compacted = _folder(spark, f"{out_root}/compacted")
     if compacted is not None and compacted.agg(F.max("upto")).first()[0] == upto:
         return upto  # nothing new; writing again would replace the folder that is being read
     session_states(spark, out_root).write.mode("overwrite").parquet(f"{out_root}/compacted/upto={upto}")
@@ -142,35 +146,82 @@ def current_session_facts(spark: SparkSession, out_root: str, history: DataFrame
     return facts.select(*SESSION_FACT_COLUMNS)
 
 
+def _instant(ts: Column) -> Column:
+    """A zone-free time as the UTC instant with the same clock reading, whatever the session's time zone."""
+    return F.timestamp_seconds(F.unix_date(F.to_date(ts)).cast("long") * 86_400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts))
+
+
 def hourly_stream(stream: DataFrame, known: dict[str, DataFrame], out_root: str, checkpoint: str) -> StreamingQuery:
-    """Per batch: event counts per (hour, type, session, customer) to ``<out_root>/hourly``.
+    """Event counts per (hour, type, session, customer), kept as streaming state until the hour closes.
 
-    The distinct sessions and customers of an hour are kept as rows on disk, not as in-memory
-    state of one task, so an hour or day holding a large share of the events is counted by
-    ordinary distributed aggregations; a late event simply adds a row to its own hour.
+    An hour closes 30 days after the latest event so far; its state is dropped, and so are events that come later
+    still. Each batch writes the new totals of the counts that it changed to ``<out_root>/hourly``. State is spread by
+    all four columns, so no hour is heavier than another.
     """
+    cleansed = SV.apply_rules(stream, SV.log_rules(), stamp=False)
+    kept, _ = SV.split_orphans(cleansed, known, list(cleansed.columns))
+    counted = (
+        kept.filter(F.col("event_timestamp").isNotNull() & F.col("event_type").isNotNull())
+        .select(_instant(F.col("event_timestamp")).alias("at"), "event_type", "session_id", "customer_id")
+        .withWatermark("at", f"{LATENESS_DAYS} days")
+        .groupBy(F.window("at", "1 hour").alias("hour"), "event_type", "session_id", "customer_id")
+        .agg(F.count(F.lit(1)).alias("events"))
+    )
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        kept, _ = cleanse_batch(batch, known)
-        counted = kept.filter(F.col("event_timestamp").isNotNull() & F.col("event_type").isNotNull()).groupBy(
-            hour_start(F.col("event_timestamp")).alias("hour_start"), "event_type",
-            "session_id", "customer_id").agg(F.count(F.lit(1)).alias("events"))
-        _write_batch(counted, f"{out_root}/hourly", batch_id)
+        seconds = F.unix_seconds(F.col("hour.start"))
+        day = F.date_from_unix_date((seconds / 86_400).cast("int")).cast("timestamp_ntz")
+        hour = day + F.make_dt_interval(F.lit(0), (seconds % 86_400 / 3600).cast("int"))
+        _write_batch(batch.select(hour.alias("hour_start"), "event_type", "session_id", "customer_id", "events"), f"{out_root}/hourly", batch_id)
 
-    return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return (counted.writeStream.foreachBatch(handle).outputMode("update").option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
+def _hourly_totals(counts: DataFrame) -> DataFrame:
+    # A count only grows, so its greatest total is the latest.
+    latest = counts.groupBy("hour_start", "event_type", "session_id", "customer_id").agg(F.max("events").alias("events"))
+    return latest.groupBy("hour_start", "event_type").agg(
+        F.sum("events").cast("bigint").alias("events"), F.count_distinct("session_id").alias("sessions"),
+        F.count_distinct("customer_id").alias("customers"))
+
+
+def _closed_hours(spark: SparkSession, out_root: str) -> tuple[DataFrame | None, dt.datetime | None]:
+    """Results of the hours closed last, and the hour before which all are closed."""
+    closed = _folder(spark, f"{out_root}/closed")
+    if closed is None:
+        return None, None
+    upto = closed.agg(F.max("upto")).first()[0]
+    return closed.filter(F.col("upto") == upto).drop("upto"), dt.datetime.strptime(upto, "h%Y%m%d%H")
+
+
+def close_hours(spark: SparkSession, out_root: str) -> dt.datetime | None:
+    """Store the results of all closed hours, so that later reads count only open ones; returns the first open hour."""
+    counts = spark.read.parquet(f"{out_root}/hourly").drop("batch_id")
+    latest = counts.agg(F.max("hour_start")).first()[0]
+    if latest is None:
+        return None
+    bound, (closed, before) = latest - dt.timedelta(days=LATENESS_DAYS, hours=1), _closed_hours(spark, out_root)
+    if before is None or before < bound:
+        since = F.lit(True) if before is None else F.col("hour_start") >= F.lit(before)
+        new = _hourly_totals(counts.filter(since & (F.col("hour_start") < F.lit(bound))))
+        if new.isEmpty():
+            return bound
+        (closed.unionByName(new) if closed is not None else new).write.mode("overwrite").parquet(f"{out_root}/closed/upto=h{bound:%Y%m%d%H}")
+    return bound
+
+
 def current_hourly_viewing(spark: SparkSession, out_root: str) -> DataFrame:
-    """Events, distinct sessions and distinct customers per (hour, event type), all batches merged."""
-    return read_batches(spark, f"{out_root}/hourly").groupBy("hour_start", "event_type").agg(
-        F.sum("events").cast("bigint").alias("events"),
-        F.count_distinct("session_id").alias("sessions"),
-        F.count_distinct("customer_id").alias("customers"),
-    )
+    """Events, distinct sessions and distinct customers per (hour, event type): closed hours as stored, open ones counted."""
+    counts = spark.read.parquet(f"{out_root}/hourly").drop("batch_id")
+    closed, before = _closed_hours(spark, out_root)
+    if closed is None:
+        return _hourly_totals(counts)
+    return closed.unionByName(_hourly_totals(counts.filter(F.col("hour_start") >= F.lit(before))))
 
 
 __all__ = [
     "raw_event_stream", "known_id_sets", "cleanse_batch", "ingest_events", "session_state_stream",
     "session_states", "compact_session_states",
-    "current_session_facts", "hourly_stream", "current_hourly_viewing", "run_to_end",
+    "current_session_facts", "hourly_stream", "close_hours", "current_hourly_viewing", "run_to_end",
 ]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -72,3 +73,33 @@ def test_hourly_counts_over_batches_equal_batch_counts(spark, data_root):
         F.count_distinct("customer_id").alias("customers"))
     cols = ["hour_start", "event_type", "events", "sessions", "customers"]
     assert rows_of_spark(got, cols) == rows_of_spark(expected, cols)
+
+
+def test_hours_take_late_events_for_thirty_days_and_then_close(spark, tmp_path):
+    known = {"customer_id": spark.createDataFrame([("C1",)], "customer_id string"), "content_id": spark.createDataFrame([("T1",)], "content_id string")}
+    out, day = str(tmp_path / "out"), dt.datetime(2024, 3, 1, 10, 30)
+
+    def send(name, *times):  # one batch of events made up for the test
+        rows = [{**dict.fromkeys(S.RAW_COLUMNS[S.LOGS]), "log_id": f"L{k}", "customer_id": "c1", "content_id": "T1", "event_type": "play",
+                 "session_id": f"{name}{k}", "event_timestamp": f"{at:%Y-%m-%d %H:%M:%S}"} for k, at in enumerate(times)]
+        spark.createDataFrame(rows, S.raw_schema(S.LOGS)).coalesce(1).write.mode("append").parquet(str(tmp_path / "in"))
+        query = E.hourly_stream(E.raw_event_stream(spark, str(tmp_path / "in")), known, out, f"{out}/_ck")
+        E.run_to_end(query)
+        E.close_hours(spark, out)
+        state = query.lastProgress and query.lastProgress["stateOperators"]
+        return {r.hour_start: (r.events, r.sessions) for r in E.current_hourly_viewing(spark, out).collect()}, state
+
+    hour, later = dt.datetime(2024, 3, 1, 10), day + dt.timedelta(days=30)
+    assert send("a", day, day)[0] == {hour: (2, 2)}
+    counts, _ = send("b", later)
+    assert counts[hour] == (2, 2)
+    counts, _ = send("c", day)  # exactly 30 days late
+    assert counts[hour] == (3, 3)
+    send("d", later + dt.timedelta(hours=3))
+    counts, state = send("e", day, later)
+    assert counts[hour] == (3, 3) and counts[dt.datetime(2024, 3, 31, 10)] == (2, 2)
+    assert state[0]["numRowsTotal"] == 3  # the closed hour has left the state
+    assert E.current_hourly_viewing(spark, out).count() == 3
+    again = E.hourly_stream(E.raw_event_stream(spark, str(tmp_path / "in")), known, out, f"{out}/_ck")
+    E.run_to_end(again)
+    assert {r.hour_start: (r.events, r.sessions) for r in E.current_hourly_viewing(spark, out).collect()} == counts
