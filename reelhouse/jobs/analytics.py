@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelhouse import schemas as S
 from reelhouse.plans import analytics as A
 from reelhouse.plans import sessions as SX
 from reelhouse.plans.concurrency import peak_concurrency, play_spans
@@ -18,9 +19,14 @@ PERIOD_FIRST = dt.date(2021, 1, 1)
 PERIOD_LAST = dt.date(2024, 12, 1)
 
 
-def _wh(spark: SparkSession, source_dir: str, persist_silver: bool = True) -> Warehouse:
+def _wh(spark: SparkSession, source_dir: str, persist_silver: bool = True, read_once: tuple[str, ...] = ()) -> Warehouse:
     """Silver tables read by several branches are written once; single-use jobs skip that."""
-    return Warehouse.from_parquet(spark, source_dir, persist_silver=persist_silver)
+    return Warehouse.from_parquet(spark, source_dir, persist_silver=persist_silver, read_once=read_once)
+
+
+def _sessions(spark: SparkSession, source_dir: str, carry: list[str] | None = None) -> DataFrame:
+    """One row per session; the player events behind it are read only once and so not stored."""
+    return _wh(spark, source_dir, read_once=(S.LOGS,)).fact_sessions_one(keyed=False, carry=carry)
 
 
 def plan_transition_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,30 +46,30 @@ def revenue_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_titles_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten most watched titles of each month by minutes."""
-    facts = _wh(spark, source_dir).fact_sessions_one(keyed=False, carry=["content_id", "title"])
+    facts = _sessions(spark, source_dir, ["content_id", "title"])
     return A.top_titles_by_month(facts)
 
 
 def genre_watch_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Minutes per genre and content type each year, with their share of the year."""
-    facts = _wh(spark, source_dir).fact_sessions_one(keyed=False, carry=["genre", "content_type"])
+    facts = _sessions(spark, source_dir, ["genre", "content_type"])
     return A.genre_watch_share(facts)
 
 
 def watch_time_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Viewers, sessions and minutes per customer country and plan."""
-    facts = _wh(spark, source_dir).fact_sessions_one(keyed=False, carry=["country"])
+    facts = _sessions(spark, source_dir, ["country"])
     return A.watch_time_by_country(facts)
 
 
 def daily_active_viewers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Viewers, sessions, minutes and completed sessions per day."""
-    return A.daily_active_viewers(_wh(spark, source_dir).fact_sessions_one(keyed=False))
+    return A.daily_active_viewers(_sessions(spark, source_dir))
 
 
 def hot_title_viewing_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sessions, minutes, completions and pauses per title, device category and hour."""
-    facts = _wh(spark, source_dir).fact_sessions_one(keyed=False, carry=["content_id"])
+    facts = _sessions(spark, source_dir, ["content_id"])
     return A.hot_title_viewing_profile(facts)
 
 
@@ -144,7 +150,7 @@ def paused_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def title_engagement_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per title: sessions, viewers, completion, minutes and ratings."""
-    facts = _wh(spark, source_dir).fact_sessions_one(keyed=False, carry=["content_id", "title"])
+    facts = _sessions(spark, source_dir, ["content_id", "title"])
     return A.title_engagement_summary(facts)
 
 

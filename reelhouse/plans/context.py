@@ -4,7 +4,7 @@ A ``Warehouse`` reads the four raw exports (or takes them as DataFrames), stamps
 table with one load time and memoizes each derived frame, so a job that needs a dimension in
 several places builds it once. With ``persist_silver`` (the default) each silver table is written
 once as Parquet under the shared work folder and read back: later branches share one cleansing
-pass and get column pruning and filter pushdown. Keyed dimensions and facts are materialized by
+pass and get column pruning and filter pushdown. Tables named in ``read_once`` are not written. Keyed dimensions and facts are materialized by
 the key operator.
 """
 
@@ -30,12 +30,13 @@ def read_raw_table(spark: SparkSession, source_dir: str, table: str) -> DataFram
 
 class Warehouse:
     def __init__(self, spark: SparkSession, raw: dict[str, DataFrame], at: dt.datetime | None = None,
-                 as_of: dt.date = SV.DEFAULT_AS_OF, persist_silver: bool = True):
+                 as_of: dt.date = SV.DEFAULT_AS_OF, persist_silver: bool = True, read_once: tuple[str, ...] = ()):
         self.spark = spark
         self.raw = raw
         self.at = at or dt.datetime.now().replace(microsecond=0)
         self.as_of = as_of
         self.persist_silver = persist_silver
+        self.read_once = read_once
 
     @classmethod
     def from_parquet(cls, spark: SparkSession, source_dir: str, **kwargs) -> "Warehouse":
@@ -65,7 +66,7 @@ class Warehouse:
         return cls.from_silver(spark, {t: store.read("silver", t) for t in S.SOURCE_TABLES}, **kwargs)
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
-        if not self.persist_silver:
+        if not self.persist_silver or name in self.read_once:
             return df
         path = scratch_path(self.spark, f"silver-{name}")
         df.write.parquet(path)

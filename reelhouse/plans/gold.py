@@ -141,10 +141,15 @@ def _finish_sessions(df: DataFrame, keyed: bool, carry: list[str] | None = None)
     return out.select(F.lit(None).cast("bigint").alias("viewing_session_key"), *cols)
 
 
-def with_plan_in_force(sessions: DataFrame, history: DataFrame) -> DataFrame:
-    """Keep sessions whose customer has a change on or before the start date with a plan."""
-    found = as_of_lookup(sessions, "customer_id", F.to_date("session_start"), plan_intervals(history),
-                         key="customer_id", keep=["new_plan"], how="inner")
+def with_customer_and_plan(sessions: DataFrame, customers: DataFrame, history: DataFrame) -> DataFrame:
+    """Keep sessions of known customers who have a change on or before the start date with a plan.
+
+    The two small tables meet first, so sessions join on their customer only once and Spark can deal a customer
+    with very many sessions to several tasks.
+    """
+    known = plan_intervals(history).join(customers, "customer_id")
+    found = as_of_lookup(sessions, "customer_id", F.to_date("session_start"), known, key="customer_id",
+                         keep=["new_plan", *(c for c in customers.columns if c != "customer_id")], how="inner")
     return found.filter(F.col("new_plan").isNotNull())
 
 
@@ -159,8 +164,7 @@ def fact_viewing_sessions(logs: DataFrame, history: DataFrame, customer_dim: Dat
     """
     sessions = SX.assemble_sessions(logs)
     customers = customer_dim.select("customer_id", "customer_key")
-    with_customer = sessions.join(customers, "customer_id", "inner")
-    with_plan = with_plan_in_force(with_customer, history)
+    with_plan = with_customer_and_plan(sessions, customers, history)
     lengths = catalog.select("content_id", "avg_episode_duration_min")
     contents = content_dim.select("content_id", "content_key").join(lengths, "content_id", "inner")
     full = with_plan.join(contents, "content_id", "inner")
@@ -202,8 +206,7 @@ def sessions_to_fact(sessions: DataFrame, history: DataFrame, customer_dim: Data
     customers = first_rows(customer_dim, "customer_id", "customer_key", cust_extra, CUSTOMER_COLUMNS)
     contents = first_rows(content_dim, "content_id", "content_key", ["avg_episode_duration_min"] + cont_extra,
                           CONTENT_COLUMNS)
-    with_customer = sessions.join(customers, "customer_id", "inner")
-    with_plan = with_plan_in_force(with_customer, history)
+    with_plan = with_customer_and_plan(sessions, customers, history)
     full = with_plan.join(contents, "content_id", "inner")
     return _finish_sessions(full, keyed, carry)
 
