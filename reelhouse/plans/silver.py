@@ -229,10 +229,13 @@ def silver_viewing_logs(raw: DataFrame, customers: DataFrame, catalog: DataFrame
 def write_flagged(store: TableStore, run_id: str, table: str, flagged: DataFrame, id_column: str) -> None:
     """Write flagged rows once, as ``checked``; the silver and quarantine tables are views of its parts.
 
-    Events also lie apart by type, so that a query for some types reads no others.
+    Events also lie apart by type, so that a query for some types reads no others, and in buckets by session, so that
+    sessions are put together without an exchange.
     """
-    parts = (ORPHAN, "event_type") if "event_type" in flagged.columns else (ORPHAN,)
-    store.write(run_id, "checked", table, flagged, partition_by=parts)
+    if "session_id" in flagged.columns:
+        store.write(run_id, "checked", table, flagged, partition_by=(ORPHAN, "event_type"), bucket_by="session_id")
+    else:
+        store.write(run_id, "checked", table, flagged, partition_by=(ORPHAN,))
     source = store.name("checked", table)
     views = (("silver", 0, kept_rows(flagged), id_column), ("quarantine", 1, quarantined_rows(flagged), None))
     for layer, orphan, rows, ids in views:

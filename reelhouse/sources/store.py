@@ -1,7 +1,7 @@
 """Warehouse tables in Spark's catalog, with an audit log of their loads.
 
-A load writes its table to a new folder first. Only when all of it is there does the catalog's table move to that
-folder, so a failed or interrupted load leaves the table as it was. The log says what each load did; it takes no part
+A load writes a new table, in a folder of its own. Only when all of it is there does it take the old one's name,
+so a failed or interrupted load leaves the table as it was. The log says what each load did; it takes no part
 in finding tables. Nothing is deleted: old folders can be expired by retention outside the jobs.
 
 Tables are external Parquet tables in one database for each layer, named after the warehouse's root folder. They
@@ -94,34 +94,40 @@ class TableStore(LoadLog):
         self.append_log(run_id, result)
         return result
 
+    def _create_database(self, layer: str) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` LOCATION '{self.root}/{layer}'")
+
     def write(self, run_id: str, layer: str, table: str, df: DataFrame, id_column: str | None = None,
-              partition_by: tuple[str, ...] = ()) -> LoadResult:
-        """Replace a table by ``df``; on failure it stays as it was."""
-        path = f"{self.root}/{layer}/{table}/{dt.datetime.now():%Y%m%d%H%M%S}-{uuid.uuid4().hex[:8]}"
+              partition_by: tuple[str, ...] = (), bucket_by: str | None = None) -> LoadResult:
+        """Replace a table by ``df``; on failure it stays as it was.
+
+        ``bucket_by`` deals rows to as many sorted buckets as there are shuffle partitions, so that joins on that
+        column need no exchange later.
+        """
+        version = f"{dt.datetime.now():%Y%m%d%H%M%S}_{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/{layer}/{table}/{version}"
 
         def load() -> DataFrame:
-            df.write.partitionBy(*partition_by).parquet(path)
-            self._attach(layer, table, df, path, partition_by)
+            self._create_database(layer)
+            writer = df.write
+            if bucket_by:
+                buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+                writer = df.repartition(buckets, bucket_by).write.bucketBy(buckets, bucket_by).sortBy(bucket_by)
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            new = self.name(layer, f"{table}_{version}")
+            writer.option("path", path).format("parquet").saveAsTable(new)
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(layer, table)}")
+            self.spark.sql(f"ALTER TABLE {new} RENAME TO {self.name(layer, table)}")
             return self.read(layer, table)
 
         return self._logged(run_id, layer, table, path, id_column, load)
 
-    def _attach(self, layer: str, table: str, df: DataFrame, path: str, partition_by: tuple[str, ...]) -> None:
-        """Point the catalog's table at the folder that holds ``df``."""
-        name = self.name(layer, table)
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)
-        parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` LOCATION '{self.root}/{layer}'")
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {parts} LOCATION '{path}'")
-        if partition_by:
-            self.spark.catalog.recoverPartitions(name)
-
     def write_view(self, run_id: str, layer: str, table: str, query: str, id_column: str | None = None) -> LoadResult:
         """Replace a table by a view of others; ``query`` is its SQL."""
 
         def load() -> DataFrame:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` LOCATION '{self.root}/{layer}'")
+            self._create_database(layer)
             self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(layer, table)} AS {query}")
             return self.read(layer, table)
 

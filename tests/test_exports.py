@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelhouse import schemas as S
 from reelhouse.plans import refresh as R
+from reelhouse.plans import sessions as SX
 from reelhouse.sources import exports as X
 from reelhouse.sources.store import TableStore
 
@@ -142,6 +143,15 @@ def test_events_lie_apart_by_type_and_orphans_by_themselves(spark):
     assert plays.count() == 1
     plan = plays._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(orphan" in plan and "(event_type" in plan.split("PartitionFilters")[1].split("]")[0]
+    events = store.read("silver", S.LOGS)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = SX.pair_play_stop(SX.play_events(events), SX.valid_stop_events(events))
+        assert pairs.count() == 1
+        plan = pairs._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
     assert [r.record_id for r in store.read("quarantine", S.HISTORY).collect()] == ["SUB_000000000003"]
     log = store.log().where("status = 'OK'")
     assert {(r.layer, r.rows_written) for r in log.where(F.col("table_name") == S.HISTORY).collect()} == {
