@@ -6,6 +6,7 @@ import gzip
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from hashlib import sha1
+from io import BytesIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from reelhouse.llm.words import batch
 
 LEAST_REPEATED_BYTES = 1000
 CAPTURES_PER_FILE = 2000
+BATCH_BYTES = 4_000_000  # of record contents that a task holds at once
 
 _END = "\r\n\r\n"
 _RECORD = "type string, record_id string, capture string, refers_to string, url string, bytes long, digest string, content binary"
@@ -74,19 +76,18 @@ def write_archives(pages: DataFrame, folder: str, written_at: datetime | None =
         "compression", "gzip").option("maxRecordsPerFile", 3 * CAPTURES_PER_FILE).text(folder)
 
 
-def _records_in(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and content of each record; lengths decide, so content may hold anything."""
-    at = 0
-    while at < len(archive):
-        head = archive.index(b"\r\n\r\n", at)
-        lines = archive[at:head].decode().split("\r\n")[1:]
-        headers = {name.lower(): value for name, _, value in (line.partition(": ") for line in lines)}
-        end = head + 4 + int(headers["content-length"])
-        yield headers, archive[head + 4:end]
-        at = end + 4
+def _records_in(archive: gzip.GzipFile) -> Iterator[tuple[dict[str, str], bytes]]:
+    """Headers and content of each record, one at a time; lengths decide, so content may hold anything."""
+    while archive.readline():
+        headers = {}
+        while line := archive.readline().decode().removesuffix("\r\n"):
+            name, _, value = line.partition(": ")
+            headers[name.lower()] = value
+        yield headers, archive.read(int(headers["content-length"]))
+        archive.read(len(_END))
 
 
-def read_records(spark: SparkSession, folder: str, with_content: bool = True) -> DataFrame:
+def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """A row for each record of the WARC files in ``folder``.
 
     ``capture`` is the id that the records of one capture share. ``bytes`` and ``digest`` describe the
@@ -97,8 +98,8 @@ def read_records(spark: SparkSession, folder: str, with_content: bool = True) ->
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for archive in b["content"]:
-                rows = []
-                for headers, content in _records_in(gzip.decompress(archive.as_py())):
+                rows, held = [], 0
+                for headers, content in _records_in(gzip.GzipFile(fileobj=BytesIO(archive.as_py()))):
                     kind, size, digest = headers["warc-type"], len(content), None
                     if kind in ("response", "revisit"):
                         http, _, content = content.partition(b"\r\n\r\n")
@@ -108,7 +109,11 @@ def read_records(spark: SparkSession, folder: str, with_content: bool = True) ->
                             digest = headers["warc-payload-digest"].removeprefix("sha1:")
                     own = headers["warc-record-id"]
                     rows.append((kind, own, headers.get("warc-concurrent-to", own), headers.get("warc-refers-to"),
-                                 headers.get("warc-target-uri"), size, digest, content if with_content or kind == "metadata" else None))
+                                 headers.get("warc-target-uri"), size, digest, content))
+                    held += len(content)
+                    if held > BATCH_BYTES:
+                        yield batch(_RECORDS, *zip(*rows, strict=True))
+                        rows, held = [], 0
                 if rows:
                     yield batch(_RECORDS, *zip(*rows, strict=True))
 

@@ -62,7 +62,7 @@ def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as WARC files in the shared folder, read them back and report each capture."""
     archive = f"{checkpoint_root(spark)}/warc-{uuid4().hex}"
     write_archives(_table(spark, folder, "pages"), archive)
-    return capture_report(assemble_captures(read_records(spark, archive, with_content=False)))
+    return capture_report(assemble_captures(read_records(spark, archive)))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from math import exp
 
 import numpy as np
 import pyarrow as pa
@@ -188,12 +189,14 @@ def _judge(texts: list[bytes | None], model: ToxicWords, known: dict[bytes, floa
             if value is None:
                 value = known[word] = model.evidence(word)
             evidence.append(value)
-        # Far from any evidence the field finds nothing, so clean texts need no pass.
+        # Far from any evidence the field adds nothing to what single words say, so clean texts need no pass.
         if not evidence or max(evidence) < model.bias / 2:
-            yield 0.0, np.zeros(0, bool)
+            odds = exp(max(evidence)) if evidence else 0.0
+            yield min(_DOUBT, odds / (1 + odds)), np.zeros(0, bool)
             continue
         toxic = model.marginals(_sequences(np.array(evidence), -np.inf))[0].ravel()[:len(evidence)]
-        yield float(1 - np.prod(1 - toxic[toxic > _DOUBT])), toxic > 0.5
+        # Many small doubts don't add up, but the greatest still ranks a text among clean ones.
+        yield float(max(toxic.max(), 1 - np.prod(1 - toxic[toxic > _DOUBT]))), toxic > 0.5
 
 
 def score_toxicity(documents: DataFrame, model: ToxicWords) -> DataFrame:
