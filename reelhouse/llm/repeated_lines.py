@@ -6,8 +6,8 @@ look for others under the few substrings that can match. Each line also carries
 pairs, of which an edit changes four at most.
 
 In a long line, the number of words that may change grows with its length, so between the changes two
-similar lines share a run of SHARED_WORDS words. Of each SHARED_WORDS words in a row, the phrase with the
-least code is listed, which is the same phrase in both lines. Pairs of lines that agree in place and length
+similar lines share a run of words, and longer lines share a longer one (SHARED_WORDS). Of so many words in a row,
+the phrase with the least code is listed, which is the same phrase in both lines. Pairs of lines that agree in place and length
 are compared last, with a banded bit-parallel edit distance.
 """
 
@@ -28,9 +28,11 @@ from reelhouse.llm.words import WordCodes, batch, pieces_of, runs, signed
 
 MOST_EDITS = 2  # characters, in lines of any length
 WORDS_AN_EDIT = 16  # one word in so many may also change
-SHARED_WORDS = 8  # in a row, by any two lines with so few words changed
+# Words in a row that two similar lines share if the longer one has fewer than ``below`` words. ``least`` is how few the
+# other one can have, if the longer one is beyond the class before: (least, below, shared).
+SHARED_WORDS = ((0, 32, 8), (30, 48, 10), (45, 1 << 31, 12))
 PHRASE_WORDS = 5
-LONG_WORDS = 26  # from here on, lines within MOST_EDITS characters share SHARED_WORDS words in a row, too
+LONG_WORDS = 26  # from here on, lines within MOST_EDITS characters share 8 words in a row, too
 LEAST_CHARACTERS = 30  # shorter lines are copies only if they are equal
 LEAST_WORDS = 3  # shorter lines of fewer words, such as headings, repeat without being copies
 
@@ -119,16 +121,16 @@ def _parities(lines: list[str]) -> np.ndarray:
     return np.bitwise_xor.reduceat(marks, np.r_[0, ends[:-1]]).view(np.int64)
 
 
-def _list_phrases(lines: dict[int, list[str]]) -> pa.RecordBatch:
-    """List lines, given by their words, under the least phrase of each SHARED_WORDS words in a row.
+def _list_phrases(lines: dict[int, list[str]], shared: int) -> pa.RecordBatch:
+    """List lines, given by their words, under the least phrase of each ``shared`` words in a row.
 
     A phrase that a line has several times is listed once, with its first and last place.
     """
     sizes = np.array([len(words) for words in lines.values()])
     starts, line = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
     found = runs(WordCodes().of([w.encode() for words in lines.values() for w in words]), PHRASE_WORDS)
-    least = np.lib.stride_tricks.sliding_window_view(found, SHARED_WORDS - PHRASE_WORDS + 1).argmin(1) + np.arange(len(line) - SHARED_WORDS + 1)
-    at = np.unique(least[line[:len(least)] == line[SHARED_WORDS - 1:]])
+    least = np.lib.stride_tricks.sliding_window_view(found, shared - PHRASE_WORDS + 1).argmin(1) + np.arange(len(line) - shared + 1)
+    at = np.unique(least[line[:len(least)] == line[shared - 1:]])
     at = at[np.lexsort((at, found[at], line[at]))]
     new = np.r_[True, (found[at[1:]] != found[at[:-1]]) | (line[at[1:]] != line[at[:-1]])]
     first, last = at[new], at[np.r_[new[1:], True]]
@@ -167,8 +169,9 @@ def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 long[node] = words
         if short:
             yield _list_segments(short, plans)
-        if long:
-            yield _list_phrases(long)
+        for least, below, shared in SHARED_WORDS:
+            if own := {node: words for node, words in long.items() if least <= len(words) < below}:
+                yield _list_phrases(own, shared)
 
 
 def similar(one: str, other: str) -> bool:
