@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 from hashlib import sha1
+from math import log10
 
 import numpy as np
 import pytest
@@ -242,3 +244,31 @@ def test_longer_contexts_count_up_to_the_order(spark, tmp_path):
         assert scores[order][0] > scores[order][1] + 0.5
         assert abs(scores[order][2] - scores[order][3]) < 1e-6  # an unseen context leaves all to the shorter one
     assert scores[4][0] > scores[3][0]
+
+
+def test_scores_equal_plain_smoothing(spark, tmp_path):
+    """Half of all words are one word here, so that its successors are spread over many parts."""
+    pick = random.Random(3)
+    often = lambda text: " ".join(w for word in text.split() for w in (["doru", word] if pick.random() < 0.8 else [word]))
+    seen = [often(prose(700 + k % 30, 60)) for k in range(60)] + ODD
+    texts = [*seen[:5], *(often(prose(900 + k, 40)) for k in range(10)), "doru", "doru doru doru never", None, ""]
+    tokens = lambda text: [*(text or "").encode().lower().split(), b""]
+    for order in (2, 3, 4):
+        model = learn_language_model(documents(spark, seen), str(tmp_path / f"smoothed-{order}"), order)
+        assert len(model.frequent.codes) > 0 and model.frequent.shares.max() > 8
+        uses = Counter(w for text in seen for w in tokens(text))
+        after = {}
+        for text in seen:
+            own = tokens(text)
+            for end in range(1, len(own)):
+                for length in range(1, min(order - 1, end) + 1):
+                    after.setdefault(tuple(own[end - length:end]), Counter())[own[end]] += 1
+        for r in score_texts(documents(spark, texts), model).collect():
+            own, total = tokens(texts[r.doc_id]), 0
+            for end, word in enumerate(own):
+                chance = (uses[word] + 0.1) / (uses.total() + 0.1 * (len(uses) + 1))
+                for length in range(1, min(order - 1, end) + 1):
+                    if found := after.get(tuple(own[end - length:end])):
+                        chance = (found[word] + len(found) * chance) / (found.total() + len(found))
+                total += log10(chance)
+            assert abs(r.score - total) < 2e-4 * len(own), (order, texts[r.doc_id])
