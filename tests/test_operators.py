@@ -86,3 +86,11 @@ def test_quoted_line_breaks_stay_in_their_record_wherever_files_are_split(spark)
             spark.conf.unset("spark.sql.files.maxPartitionBytes")
         assert len(rows) == 1200
         assert {(os.path.basename(r.file_path), r.line_number, r.value) for r in rows} == expected
+
+
+def test_records_within_a_split_take_one_scan_and_no_shuffle(spark, tmp_path):
+    (tmp_path / "a.txt").write_bytes(b'1,"made up\r\nfor the test"\r\n2,plain\r\n')
+    records = read_records(spark, str(tmp_path))
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan text") == 1 and "Aggregate" not in plan
+    assert {(r.line_number, r.value) for r in records.collect()} == {(1, '1,"made up\r\nfor the test"'), (3, "2,plain")}
