@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reelhouse.llm import repeated_lines
 from reelhouse.llm.archives import assemble_captures, capture_report, read_records, write_archives
 from reelhouse.llm.contamination import contamination_report
 from reelhouse.llm.language_model import learn_language_model, score_texts
@@ -133,6 +134,22 @@ def test_more_words_may_change_in_longer_lines(spark):
     assert sorted(r.text for r in rows) == ["", text]
 
 
+def test_lines_with_only_a_phrase_in_common_are_not_compared(spark, monkeypatch):
+    compared = []
+
+    def first_pairs(lists, pair_up, compare):
+        lists = lists.withColumn("root", F.col("node"))
+        compared.extend(map(tuple, pair_up(lists, lists).collect()))
+        return lists.select("node", "root").limit(0)
+
+    monkeypatch.setattr(repeated_lines, "grouped_by_lists", first_pairs)
+    shared = prose(40, 12)
+    lines = [f"{shared} {prose(500 + k, 28)}" for k in range(30)]
+    lines += [lines[0].replace(lines[0].split()[30], "entirely"), *(f"{shared} " + f"{word} " * 28 for word in WORDS[:10])]
+    similar_lines(spark.createDataFrame(list(enumerate(lines)), "node long, line string"))
+    assert [sorted(pair) for pair in compared] == [[0, 30]]
+
+
 def test_search_equals_brute_force(spark):
     draw = np.random.default_rng(0)
     vectors = [v.tolist() for v in draw.normal(size=(300, 8))] + [[0.5] * 8] * 40
