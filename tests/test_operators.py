@@ -94,3 +94,19 @@ def test_records_within_a_split_take_one_scan_and_no_shuffle(spark, tmp_path):
     plan = records._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan text") == 1 and "Aggregate" not in plan
     assert {(r.line_number, r.value) for r in records.collect()} == {(1, '1,"made up\r\nfor the test"'), (3, "2,plain")}
+
+
+def test_files_without_line_breaks_in_values_are_read_without_python(spark, tmp_path):
+    # Lines made up for the test: some have quotes, and one ends in two carriage returns.
+    lines = [f'{k},"a ""b"", c"' if k % 3 else f"{k},plain" for k in range(400)] + ["400,x\r"]
+    for name in ("a.txt", "b.txt"):
+        (tmp_path / name).write_bytes("".join(f"{line}\r\n" for line in lines).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
+    try:
+        records = read_records(spark, str(tmp_path))
+        rows = records.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert "MapInArrow" not in records._jdf.queryExecution().executedPlan().toString()
+    assert sorted((os.path.basename(r.file_path), r.line_number, r.value) for r in rows) == sorted(
+        (name, number, line) for name in ("a.txt", "b.txt") for number, line in enumerate(lines, 1))
